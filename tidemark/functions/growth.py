@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 def pct_change(current: Column, prior: Column, scale: int | None = 2) -> Column:
     """``100 * (current - prior) / prior``; NULL when either side is NULL or prior is 0."""
+    if scale is None:
+        ratio = F.try_divide(((current - prior) * F.lit(100)).cast("double"), prior.cast("double"))
+        return F.when(prior != 0, ratio)
     ratio = F.try_divide((current - prior) * F.lit(100), prior)
-    value = F.round(ratio, scale) if scale is not None else ratio
-    return F.when(prior != 0, value).cast("double")
+    return F.when(prior != 0, F.round(ratio, scale)).cast("double")
 
 
 def abs_change(current: Column, prior: Column, scale: int | None = 2) -> Column:
