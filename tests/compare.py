@@ -18,6 +18,8 @@ def _norm(v):
         return v.replace(tzinfo=None)
     if hasattr(v, "item") and not isinstance(v, (list, tuple, str)):
         return v.item()
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
