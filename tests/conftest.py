@@ -12,9 +12,9 @@ import tempfile
 import duckdb
 import pytest
 
-os.environ.setdefault("TZ", "UTC")
+from tidemark.session import build_session
 
-from tidemark.session import build_session  # noqa: E402
+os.environ.setdefault("TZ", "UTC")
 
 WAREHOUSE = ("providers", "series_meta", "observations", "payloads", "ingestion_log",
              "state_shapes", "province_shapes", "county_shapes", "ontology_terms",

@@ -142,6 +142,17 @@ def series_map_data(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.series_map_data(wh.series_meta, wh.observations)
 
 
+def prepare_boundaries(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Counties of the 50 states and DC: four id columns, outlines simplified at 0.01
+    degrees, exported as GeoJSON features (one per line)."""
+    from tidemark.operators.boundaries import prepare_boundaries as prepare
+    wh = Warehouse(spark, base_dir)
+    out = prepare(wh.county_shapes, wh.state_shapes, 0.01)
+    path = target or f"{shared_dir(spark, 'geojson')}/counties"
+    out.select("geojson").write.mode("overwrite").text(path)
+    return out
+
+
 # Reference SQL (DuckDB dialect) used by the tests to check the jobs above.
 
 SERIES_BY_GEOGRAPHY_SQL = """

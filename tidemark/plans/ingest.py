@@ -143,6 +143,42 @@ def ingestion_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.ingestion_history(Warehouse(spark, base_dir).ingestion_log, 10)
 
 
+def fetch_payloads(spark: SparkSession, base_dir: str, days: int = 30) -> DataFrame:
+    """One request per series and kind for the last ``days`` days, answered offline.
+
+    Requests are built from the series registry and provider URLs; without
+    network access the responses are replayed from the landed payloads (the
+    latest landed response covering each request), through a join.  Use
+    :func:`tidemark.sources.fetch.fetch_payloads` with an HTTP transport to call
+    the APIs for real.
+    """
+    from tidemark.sources import fetch as fetch_src
+    wh = Warehouse(spark, base_dir)
+    end = REPORT_AS_OF
+    start = end - dt.timedelta(days=days)
+    requests = fetch_src.build_requests(wh.series_meta, wh.providers, start, end)
+    return fetch_src.replay_responses(requests, wh.payloads)
+
+
+def ingest_custom_source(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ingest a provider described only by configuration (array, date and value field names).
+
+    The FRED observation layout is declared through the generic adapter, as a new
+    provider would be; registration and the upsert are the shared ones.  Returns
+    the provider's observations in the merged warehouse.
+    """
+    from tidemark.operators import custom
+    wh = Warehouse(spark, base_dir)
+    store = WarehouseStore.seeded(spark, base_dir)
+    adapter = custom.json_array_adapter("FRED", "observations", "date", "value", missing_marker=".",
+                                        geography="USA")
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    registry = custom.ingest_custom_source(store, wh.payloads, wh.providers, adapter, now)
+    src = registry.filter(F.upper(F.trim(F.col("source_name"))) == adapter.provider).select("source_id")
+    ids = store.series().join(src, "source_id", "left_semi").select("series_id")
+    return store.observations().join(ids, "series_id", "left_semi")
+
+
 def write_observations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store the fact table by year (sorted by key) and read it back."""
     path = f"{shared_dir(spark, 'observations')}/observations"

@@ -81,7 +81,10 @@ def merge_with_provenance(current: DataFrame, winners: DataFrame) -> DataFrame:
     b_key = F.struct(F.col("b.fetched_at"), F.col("b.payload_id"), F.col("b.item_index"))
     take_b = F.col("b.series_id").isNotNull() & (
         F.col("c.series_id").isNull() | F.col("c.src_payload_id").isNull() | (b_key > c_key))
-    pick = lambda bc, cc: F.when(take_b, bc).otherwise(cc)
+
+    def pick(from_batch: F.Column, stored: F.Column) -> F.Column:
+        return F.when(take_b, from_batch).otherwise(stored)
+
     return joined.select(
         F.coalesce(F.col("c.series_id"), F.col("b.series_id")).alias("series_id"),
         F.coalesce(F.col("c.observation_date"), F.col("b.observation_date")).alias("observation_date"),
