@@ -126,3 +126,79 @@ def test_register_series_adds_only_missing_keys(spark):
     assert more.count() == 0
     assert {(r.source_id, r.source_series_id): r.series_id for r in again.collect()} == \
         {k: v[0] for k, v in reg.items()}
+
+
+def _python_parse(rows):
+    """Straightforward per-payload parse of the observation rules, for comparison."""
+    import json
+    import re
+    from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
+    seen, kept, rejected = set(), set(), {}
+    for r in rows:
+        if r.kind != "observations" or r.payload_id in seen:
+            continue
+        seen.add(r.payload_id)
+        prov = (r.source_name or "").strip().upper()
+        if r.http_status != 200:
+            rejected[(r.payload_id, None)] = "http_error"
+            continue
+        try:
+            body = json.loads(r.body) if r.body is not None else None
+        except ValueError:
+            body = None
+        if not isinstance(body, dict):
+            rejected[(r.payload_id, None)] = "bad_json"
+            continue
+        arr = body.get("observations")
+        if not isinstance(arr, list) or not arr:
+            rejected[(r.payload_id, None)] = "no_observations"
+            continue
+        for i, item in enumerate(arr):
+            if prov == "FRED":
+                d, raw = item.get("date"), item.get("value")
+                missing = raw is None or raw == "."
+            else:
+                sid = r.source_series_id
+                if sid in item:
+                    inner = item[sid]
+                    raw = inner.get("v") if isinstance(inner, dict) else inner
+                else:
+                    raw = item.get("v")
+                d = item.get("d")
+                missing = raw is None
+            if d is None:
+                rejected[(r.payload_id, i)] = "missing_date"
+                continue
+            try:
+                day = dt.date.fromisoformat(d) if re.fullmatch(r"\d{4}-\d{2}-\d{2}", str(d)) else None
+            except ValueError:
+                day = None
+            if day is None:
+                rejected[(r.payload_id, i)] = "bad_date"
+                continue
+            if missing:
+                rejected[(r.payload_id, i)] = "missing_value"
+                continue
+            try:
+                value = Decimal(str(raw).strip()).quantize(Decimal("0.000001"), rounding=ROUND_HALF_UP)
+                if not value.is_finite():
+                    raise InvalidOperation
+            except (InvalidOperation, ValueError):
+                rejected[(r.payload_id, i)] = "non_numeric"
+                continue
+            if (r.range_start and day < r.range_start) or (r.range_end and day > r.range_end):
+                rejected[(r.payload_id, i)] = "out_of_range"
+                continue
+            kept.add((r.payload_id, i, day, value))
+    return kept, rejected
+
+
+def test_parsers_match_plain_python_on_landed_payloads(spark, sf_dir):
+    from tidemark.sources.tables import Warehouse
+    payloads = Warehouse(spark, sf_dir).payloads
+    want_kept, want_rejected = _python_parse(payloads.collect())
+    got_kept = {(r.payload_id, r.item_index, r.observation_date, r.value)
+                for r in P.parse_fred_observations(payloads).unionByName(P.parse_valet_observations(payloads)).collect()}
+    got_rejected = {(r.payload_id, r.item_index): r.reason for r in P.ingest_rejects(payloads).collect()}
+    assert got_kept == want_kept
+    assert got_rejected == want_rejected

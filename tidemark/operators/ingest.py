@@ -108,11 +108,11 @@ def register_series(series: DataFrame, incoming: DataFrame, now=None) -> tuple[D
     return registry, new_rows
 
 
-def batch_items(payloads: DataFrame, providers: DataFrame, series: DataFrame) -> DataFrame:
-    """Valid parsed items joined to their series by (provider, native id)."""
-    items = P.parse_all_observations(payloads).join(provider_ids(providers), "provider")
-    return items.join(series.select("series_id", "source_id", "source_series_id"),
-                      ["source_id", "source_series_id"])
+def batch_items(items: DataFrame, providers: DataFrame, series: DataFrame) -> DataFrame:
+    """Valid parsed items (from :func:`payloads.observation_items`) joined to their series."""
+    ok = P.valid_items(items).select(*P.PARSED_COLUMNS, "provider").join(provider_ids(providers), "provider")
+    return ok.join(series.select("series_id", "source_id", "source_series_id"),
+                   ["source_id", "source_series_id"])
 
 
 def latest_per_key(items: DataFrame) -> DataFrame:
@@ -152,40 +152,39 @@ def merge_observations(obs: DataFrame, winners: DataFrame, run_ts=None) -> DataF
 
 
 def run_log(payloads: DataFrame, providers: DataFrame, series: DataFrame, items: DataFrame,
-            existing_keys: DataFrame, rejects: DataFrame) -> DataFrame:
+            existing_keys: DataFrame) -> DataFrame:
     """One run row per registered series named by a payload: status and record counts.
 
-    failed: no usable metadata payload, or no observation payload that succeeded
-    (status 200 with a parsable body); partial: some observation payload failed or
-    something was rejected; success otherwise.
+    ``items`` is the output of :func:`payloads.observation_items` (valid and
+    rejected items).  failed: no usable metadata payload, or no observation
+    payload that succeeded (status 200 with a parsable body); partial: some
+    observation payload failed or something was rejected; success otherwise.
     """
-    pl = P.unique_payloads(payloads).withColumn("provider", P.provider_name()) \
-        .join(provider_ids(providers), "provider")
-    named = pl.select("source_id", "source_series_id").distinct()
-    ok_body = (F.col("http_status") == 200) & P.is_json_object(F.col("body"))
-    obs_pl = pl.filter(F.col("kind") == "observations")
-    pl_stats = (obs_pl.groupBy("source_id", "source_series_id")
-                .agg(F.count_if(ok_body).alias("ok_payloads"),
-                     F.count_if(~ok_body).alias("failed_payloads")))
-    meta_ok = (P.parse_all_metadata(payloads).join(provider_ids(providers), "provider")
+    ids = provider_ids(providers)
+    named = (payloads.select(P.provider_name().alias("provider"), "source_series_id").distinct()
+             .join(ids, "provider").select("source_id", "source_series_id"))
+    pl_stats = (items.groupBy("provider", "source_series_id")
+                .agg(F.count_distinct(F.when(~F.col("payload_failed"), F.col("payload_id"))).alias("ok_payloads"),
+                     F.count_distinct(F.when(F.col("payload_failed"), F.col("payload_id"))).alias("failed_payloads"),
+                     F.count_if(F.col("reason").isNotNull()).alias("records_rejected"))
+                .join(ids, "provider").drop("provider"))
+    meta_ok = (P.parse_all_metadata(payloads).join(ids, "provider")
                .select("source_id", "source_series_id").distinct()
                .withColumn("has_meta", F.lit(True)))
-    keys = items.select("series_id", "observation_date").distinct()
+    valid = batch_items(items, providers, series)
+    keys = valid.select("series_id", "observation_date").distinct()
     marked = keys.join(existing_keys.withColumn("present", F.lit(True)),
                        ["series_id", "observation_date"], "left")
     key_stats = (marked.groupBy("series_id")
                  .agg(F.count_if(F.col("present").isNull()).alias("records_inserted"),
                       F.count_if(F.col("present").isNotNull()).alias("records_updated")))
-    fetched = items.groupBy("series_id").agg(F.count("*").alias("records_fetched"))
-    rej = (rejects.join(provider_ids(providers).withColumnRenamed("provider", "source_name"), "source_name")
-           .groupBy("source_id", "source_series_id").agg(F.count("*").alias("records_rejected")))
+    fetched = valid.groupBy("series_id").agg(F.count("*").alias("records_fetched"))
     names = providers.select("source_id", "source_name")
     zero = F.lit(0).cast("bigint")
     rows = (named.join(series.select("series_id", "source_id", "source_series_id"),
                        ["source_id", "source_series_id"])
             .join(pl_stats, ["source_id", "source_series_id"], "left")
             .join(meta_ok, ["source_id", "source_series_id"], "left")
-            .join(rej, ["source_id", "source_series_id"], "left")
             .join(fetched, "series_id", "left")
             .join(key_stats, "series_id", "left")
             .join(names, "source_id", "left"))

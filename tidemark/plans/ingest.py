@@ -82,7 +82,8 @@ def upsert_observations(spark: SparkSession, base_dir: str, store: WarehouseStor
     """Merge every parsed observation into the warehouse; the latest fetch wins."""
     wh = Warehouse(spark, base_dir)
     store = store or WarehouseStore.seeded(spark, base_dir)
-    items = stage(ops.batch_items(wh.payloads, wh.providers, store.series()), "batch-items")
+    parsed = P.observation_items(wh.payloads)
+    items = stage(ops.batch_items(parsed, wh.providers, store.series()), "batch-items")
     log.info("upsert batch input: %d items", items.count())
     store.upsert(ops.latest_per_key(items))
     return store.observations()
@@ -101,20 +102,22 @@ def daily_ingest_run(spark: SparkSession, base_dir: str, store: WarehouseStore |
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     wh = Warehouse(spark, base_dir)
     store = store or WarehouseStore.seeded(spark, base_dir)
-    landed = stage(P.unique_payloads(payloads if payloads is not None else wh.payloads), "landed")
+    landed = payloads if payloads is not None else wh.payloads
     providers = wh.providers
 
-    rejects = stage(P.ingest_rejects(landed), "rejects")
-    store.quarantine(rejects, started)
+    # One parse of every observation payload, staged: rejects, run counts and the
+    # upsert all read it.
+    parsed = stage(P.observation_items(landed), "parsed-items")
+    store.quarantine(P.rejects_of(parsed), started)
 
     incoming = ops.incoming_series(landed, providers)
     _, new_rows = ops.register_series(store.series(), incoming)
     store.append_series(stage(new_rows, "new-series"))
     series = store.series()
 
-    items = stage(ops.batch_items(landed, providers, series), "batch-items")
+    items = stage(ops.batch_items(parsed, providers, series), "batch-items")
     existing = store.observations().select("series_id", "observation_date")
-    run = stage(ops.run_log(landed, providers, series, items, existing, rejects), "run-log")
+    run = stage(ops.run_log(landed, providers, series, parsed, existing), "run-log")
     store.upsert(ops.latest_per_key(items))
 
     ended = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)

@@ -21,8 +21,6 @@ FRED = "FRED"
 VALET = "VALET"
 FRED_MISSING_MARKER = "."
 
-FRED_OBS_SCHEMA = "struct<observations: array<struct<date: string, value: string>>>"
-VALET_OBS_SCHEMA = "struct<observations: array<map<string, string>>>"
 FRED_META_SCHEMA = ("struct<seriess: array<struct<id: string, title: string, notes: string, "
                     "frequency_short: string, units: string, seasonal_adjustment_short: string>>>")
 VALET_META_SCHEMA = ("struct<seriesDetail: map<string, struct<label: string, description: string, "
@@ -41,8 +39,14 @@ def provider_name(col: Column | None = None) -> Column:
     return F.upper(F.trim(F.col("source_name") if col is None else col))
 
 
-def unique_payloads(payloads: DataFrame) -> DataFrame:
-    """One row per payload_id (re-landed copies are identical rows)."""
+def unique_payloads(payloads: DataFrame, kind: str | None = None) -> DataFrame:
+    """One row per payload_id (re-landed copies are identical rows).
+
+    With ``kind`` the filter runs before the de-duplication, so only payloads
+    of that kind are shuffled.
+    """
+    if kind is not None:
+        payloads = payloads.filter(F.col("kind") == kind)
     return payloads.dropDuplicates(["payload_id"])
 
 
@@ -60,50 +64,70 @@ def _in_range(d: Column) -> Column:
     return (lo.isNull() | (d >= lo)) & (hi.isNull() | (d <= hi))
 
 
-def _observation_payloads(payloads: DataFrame, provider: str | None) -> DataFrame:
-    df = unique_payloads(payloads).filter(F.col("kind") == "observations") \
-        .withColumn("provider", provider_name())
-    if provider is not None:
-        df = df.filter(F.col("provider") == provider)
-    return df
-
-
-def _item_rows(payloads: DataFrame, provider: str) -> DataFrame:
-    """Every observation item of one provider's usable payloads, with its reason (NULL = kept)."""
-    base = _observation_payloads(payloads, provider).filter(
-        (F.col("http_status") == 200) & is_json_object(F.col("body")))
-    schema = FRED_OBS_SCHEMA if provider == FRED else VALET_OBS_SCHEMA
-    items = (base.select("payload_id", "provider", "source_series_id", "fetched_at", "range_start",
-                         "range_end", F.from_json("body", schema)["observations"].alias("arr"))
-             .select("*", F.posexplode("arr").alias("item_index", "item")).drop("arr"))
-    if provider == FRED:
-        date_text = F.col("item")["date"]
-        raw = F.col("item")["value"]
-        missing_value = raw.isNull() | (raw == FRED_MISSING_MARKER)
-    else:
-        item = F.col("item")
-        sid = F.col("source_series_id")
-        has_key = F.map_contains_key(item, sid)
-        keyed = F.element_at(item, sid)
-        nested = F.when(F.ltrim(keyed).startswith("{"), F.get_json_object(keyed, "$.v")).otherwise(keyed)
-        raw = F.when(has_key, nested).otherwise(F.element_at(item, F.lit("v")))
-        date_text = F.element_at(item, F.lit("d"))
-        missing_value = raw.isNull()
+# Both providers' observation arrays parse as arrays of string maps: nested
+# objects survive as JSON text, numbers as their text.  A body that is not
+# valid JSON of this shape is captured in _corrupt_record instead of failing.
+OBS_JSON_SCHEMA = "struct<observations: array<map<string, string>>, _corrupt_record: string>"
+PAYLOAD_FAILURES = ("http_error", "bad_json")
+
+ITEM_COLUMNS = ("payload_id", "item_index", "provider", "source_series_id", "fetched_at",
+                "observation_date", "value", "reason", "payload_failed")
+
+
+def observation_items(payloads: DataFrame) -> DataFrame:
+    """Every observation item of every observation payload, with its rejection reason.
+
+    One JSON parse per payload.  Payloads that yield no item at all appear once
+    with a NULL item_index and a payload-level reason (http_error, bad_json,
+    no_observations).  Item reasons, first that applies: missing_date, bad_date,
+    missing_value, non_numeric, out_of_range.  NULL reason = a valid item.
+    """
+    base = unique_payloads(payloads, "observations").withColumn("provider", provider_name())
+    j = F.from_json(F.col("body"), OBS_JSON_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
+    parsed = base.select("payload_id", "provider", "source_series_id", "fetched_at", "range_start", "range_end",
+                         "http_status", "body", j.alias("j"))
+    arr = F.col("j.observations")
+    payload_reason = (F.when(F.col("http_status") != 200, F.lit("http_error"))
+                      .when(F.col("body").isNull(), F.lit("bad_json"))
+                      .when(F.col("j._corrupt_record").isNotNull() & ~is_json_object(F.col("body")),
+                            F.lit("bad_json"))
+                      .when(arr.isNull() | (F.size(arr) == 0), F.lit("no_observations")))
+    rows = (parsed.withColumn("payload_reason", payload_reason)
+            .select("payload_id", "provider", "source_series_id", "fetched_at", "range_start", "range_end",
+                    "payload_reason",
+                    F.posexplode_outer(F.when(F.col("payload_reason").isNull(), arr)).alias("pos", "item")))
+    item = F.col("item")
+    is_fred = F.col("provider") == FRED
+    sid = F.col("source_series_id")
+    keyed = F.element_at(item, sid)
+    nested = F.when(F.ltrim(keyed).startswith("{"), F.get_json_object(keyed, "$.v")).otherwise(keyed)
+    valet_raw = F.when(F.map_contains_key(item, sid), nested).otherwise(F.element_at(item, F.lit("v")))
+    fred_raw = F.element_at(item, F.lit("value"))
+    raw = F.when(is_fred, fred_raw).otherwise(valet_raw)
+    date_text = F.when(is_fred, F.element_at(item, F.lit("date"))).otherwise(F.element_at(item, F.lit("d")))
+    missing_value = raw.isNull() | (is_fred & (raw == FRED_MISSING_MARKER))
     value = raw.try_cast("decimal(20,6)")
     d = _iso_date(date_text)
-    reason = (F.when(date_text.isNull(), F.lit("missing_date"))
-              .when(d.isNull(), F.lit("bad_date"))
-              .when(missing_value, F.lit("missing_value"))
-              .when(value.isNull(), F.lit("non_numeric"))
-              .when(~_in_range(d), F.lit("out_of_range")))
-    return items.select("payload_id", F.col("item_index").cast("int").alias("item_index"),
-                        "provider", "source_series_id", "fetched_at",
-                        d.alias("observation_date"), value.alias("value"), reason.alias("reason"))
+    item_reason = (F.when(date_text.isNull(), F.lit("missing_date"))
+                   .when(d.isNull(), F.lit("bad_date"))
+                   .when(missing_value, F.lit("missing_value"))
+                   .when(value.isNull(), F.lit("non_numeric"))
+                   .when(~_in_range(d), F.lit("out_of_range")))
+    return rows.select(
+        "payload_id", F.col("pos").cast("int").alias("item_index"), "provider", "source_series_id",
+        "fetched_at", d.alias("observation_date"), value.alias("value"),
+        F.coalesce(F.col("payload_reason"), item_reason).alias("reason"),
+        F.coalesce(F.col("payload_reason").isin(list(PAYLOAD_FAILURES)), F.lit(False)).alias("payload_failed"))
+
+
+def valid_items(items: DataFrame, provider: str | None = None) -> DataFrame:
+    ok = items.filter(F.col("reason").isNull())
+    return ok if provider is None else ok.filter(F.col("provider") == provider)
 
 
 def parse_observations(payloads: DataFrame, provider: str) -> DataFrame:
     """Valid observation items of one provider: (payload_id, item_index, id, fetched_at, date, value)."""
-    return _item_rows(payloads, provider).filter(F.col("reason").isNull()).select(*PARSED_COLUMNS)
+    return valid_items(observation_items(payloads), provider).select(*PARSED_COLUMNS)
 
 
 def parse_fred_observations(payloads: DataFrame) -> DataFrame:
@@ -116,37 +140,18 @@ def parse_valet_observations(payloads: DataFrame) -> DataFrame:
 
 def parse_all_observations(payloads: DataFrame) -> DataFrame:
     """Valid items of both providers, with the provider name."""
-    cols = list(PARSED_COLUMNS) + ["provider"]
-    return (_item_rows(payloads, FRED).filter(F.col("reason").isNull()).select(*cols)
-            .unionByName(_item_rows(payloads, VALET).filter(F.col("reason").isNull()).select(*cols)))
+    return valid_items(observation_items(payloads)).select(*PARSED_COLUMNS, "provider")
 
 
-def ingest_rejects(payloads: DataFrame) -> DataFrame:
-    """Dropped observation payloads (item_index NULL) and dropped items, with the reason.
+def rejects_of(items: DataFrame) -> DataFrame:
+    return (items.filter(F.col("reason").isNotNull())
+            .select("payload_id", "item_index", F.col("provider").alias("source_name"), "source_series_id",
+                    "reason"))
 
-    Payload reasons: http_error (status not 200), bad_json (NULL or unparsable
-    body), no_observations (array missing or empty).  Item reasons, first that
-    applies: missing_date, bad_date, missing_value, non_numeric, out_of_range.
-    """
-    obs_payloads = _observation_payloads(payloads, None)
-    body = F.col("body")
-    fred_arr = F.from_json(body, FRED_OBS_SCHEMA)["observations"]
-    valet_arr = F.from_json(body, VALET_OBS_SCHEMA)["observations"]
-    arr_size = F.when(F.col("provider") == FRED, F.size(fred_arr)).otherwise(F.size(valet_arr))
-    payload_reason = (F.when(F.col("http_status") != 200, F.lit("http_error"))
-                      .when(body.isNull() | ~is_json_object(body), F.lit("bad_json"))
-                      .when(F.coalesce(arr_size, F.lit(-1)) <= 0, F.lit("no_observations")))
-    payload_level = (obs_payloads.select("payload_id", F.lit(None).cast("int").alias("item_index"),
-                                         F.col("provider").alias("source_name"), "source_series_id",
-                                         payload_reason.alias("reason"))
-                     .filter(F.col("reason").isNotNull()))
-    item_level = None
-    for provider in (FRED, VALET):
-        rows = (_item_rows(payloads, provider).filter(F.col("reason").isNotNull())
-                .select("payload_id", "item_index", F.col("provider").alias("source_name"),
-                        "source_series_id", "reason"))
-        item_level = rows if item_level is None else item_level.unionByName(rows)
-    return payload_level.unionByName(item_level)
+
+def ingest_rejects(payloads: DataFrame) -> DataFrame:
+    """Dropped observation payloads (item_index NULL) and dropped items, with the reason."""
+    return rejects_of(observation_items(payloads))
 
 
 def infer_units(source_series_id: Column) -> Column:
@@ -163,8 +168,8 @@ def infer_units(source_series_id: Column) -> Column:
 
 
 def _metadata_payloads(payloads: DataFrame, provider: str) -> DataFrame:
-    return (unique_payloads(payloads).withColumn("provider", provider_name())
-            .filter((F.col("provider") == provider) & (F.col("kind") == "metadata")
+    return (unique_payloads(payloads, "metadata").withColumn("provider", provider_name())
+            .filter((F.col("provider") == provider)
                     & (F.col("http_status") == 200) & is_json_object(F.col("body"))))
 
 

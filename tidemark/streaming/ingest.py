@@ -116,10 +116,11 @@ class IngestBatchWriter:
         fresh = stage(_new_payloads(batch, self.path("applied_payloads")), "stream-batch")
         if fresh.limit(1).count() == 0:
             return
-        P.ingest_rejects(fresh).withColumn("batch_id", F.lit(batch_id)) \
+        parsed = stage(P.observation_items(fresh), "stream-items")
+        P.rejects_of(parsed).withColumn("batch_id", F.lit(batch_id)) \
             .write.mode("append").parquet(self.path("quarantine"))
         series = spark.read.parquet(self.path("series_meta"))
-        items = ops.batch_items(fresh, self.providers, series)
+        items = ops.batch_items(parsed, self.providers, series)
         winners = stage(ops.latest_per_key(items), "stream-winners")
         years = [r[0] for r in winners.select(F.year("observation_date")).distinct().collect()]
         if years:
