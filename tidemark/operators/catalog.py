@@ -42,8 +42,12 @@ def catalog_validate(catalog: DataFrame, ontology: DataFrame) -> DataFrame:
         F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in fields])).alias("kv")) \
         .select("asset_id", "name", "kv.field", "kv.value")
     blank = F.col("value").isNull() | (F.trim(F.col("value")) == "")
-    checked = long.filter(~(F.col("field").isin(list(OPTIONAL_FIELDS)) & blank))
-    unknown = (checked.join(active.select("field", "value"), ["field", "value"], "left_anti")
+    optional = F.col("field").isin(list(OPTIONAL_FIELDS))
+    checked = long.filter(~(optional & blank))
+    # A blank value in a required field is an issue even if the vocabulary holds a blank term.
+    not_in_vocabulary = (checked.filter(~blank)
+                         .join(active.select("field", "value"), ["field", "value"], "left_anti"))
+    unknown = (not_in_vocabulary.unionByName(checked.filter(blank))
                .select("asset_id", "name", "field", "value", F.lit("unknown_term").alias("issue")))
     id_blank = F.col("asset_id").isNull() | (F.trim(F.col("asset_id")) == "")
     blank_ids = (catalog.filter(id_blank)

@@ -262,7 +262,8 @@ act AS (SELECT DISTINCT d.field, o.term AS value FROM ontology_terms o JOIN dom
         WHERE o.is_active)
 SELECT asset_id, name, field, value, 'unknown_term' AS issue FROM fields f
 WHERE NOT (field = 'sub_category' AND (value IS NULL OR trim(value) = ''))
-  AND NOT EXISTS (SELECT 1 FROM act WHERE act.field = f.field AND act.value = f.value)
+  AND (value IS NULL OR trim(value) = ''
+       OR NOT EXISTS (SELECT 1 FROM act WHERE act.field = f.field AND act.value = f.value))
 UNION ALL
 SELECT asset_id, name, NULL, NULL, 'blank_id' FROM asset_catalog WHERE asset_id IS NULL OR trim(asset_id) = ''
 UNION ALL
