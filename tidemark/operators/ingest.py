@@ -120,12 +120,14 @@ def latest_per_key(items: DataFrame) -> DataFrame:
 
     A hash aggregation with map-side partial aggregation, so a heavily polled
     series sends one partial winner per task and key rather than every item.
+    ``n_items`` counts the items behind each key (their sum is the batch size).
     """
     order = F.struct(*[F.col(c) for c in WINNER_ORDER])
     return (items.groupBy("series_id", "observation_date")
-            .agg(F.max_by(F.struct("value", *WINNER_ORDER), order).alias("w"))
+            .agg(F.max_by(F.struct("value", *WINNER_ORDER), order).alias("w"),
+                 F.count("*").alias("n_items"))
             .select("series_id", "observation_date", "w.value",
-                    F.col("w.fetched_at").alias("fetched_at"), "w.payload_id", "w.item_index"))
+                    F.col("w.fetched_at").alias("fetched_at"), "w.payload_id", "w.item_index", "n_items"))
 
 
 def merge_observations(obs: DataFrame, winners: DataFrame, run_ts=None) -> DataFrame:

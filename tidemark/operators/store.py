@@ -9,6 +9,8 @@ prune both folders and row groups.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from tidemark.operators.storage import replace_partitions, stage, table_exists
 from tidemark.session import shared_dir
 from tidemark.sources.tables import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 class WarehouseStore:
     def __init__(self, spark: SparkSession, root: str):
@@ -79,6 +83,9 @@ class WarehouseStore:
         """
         winners = stage(winners, "upsert-batch")
         years = [r[0] for r in winners.select(F.year("observation_date")).distinct().collect()]
+        if "n_items" in winners.columns:
+            batch_size = winners.agg(F.sum("n_items")).first()[0] or 0
+            log.info("upsert batch input: %d items for %d keys", batch_size, winners.count())
         if not years:
             return 0
         current = self.observations(years)

@@ -82,10 +82,8 @@ def upsert_observations(spark: SparkSession, base_dir: str, store: WarehouseStor
     """Merge every parsed observation into the warehouse; the latest fetch wins."""
     wh = Warehouse(spark, base_dir)
     store = store or WarehouseStore.seeded(spark, base_dir)
-    parsed = P.observation_items(wh.payloads)
-    items = stage(ops.batch_items(parsed, wh.providers, store.series()), "batch-items")
-    log.info("upsert batch input: %d items", items.count())
-    store.upsert(ops.latest_per_key(items))
+    items = ops.batch_items(P.observation_items(wh.payloads), wh.providers, store.series())
+    store.upsert(ops.latest_per_key(items))  # logs the batch input count
     return store.observations()
 
 
@@ -115,7 +113,7 @@ def daily_ingest_run(spark: SparkSession, base_dir: str, store: WarehouseStore |
     store.append_series(stage(new_rows, "new-series"))
     series = store.series()
 
-    items = stage(ops.batch_items(parsed, providers, series), "batch-items")
+    items = ops.batch_items(parsed, providers, series)
     existing = store.observations().select("series_id", "observation_date")
     run = stage(ops.run_log(landed, providers, series, parsed, existing), "run-log")
     store.upsert(ops.latest_per_key(items))

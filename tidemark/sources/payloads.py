@@ -103,19 +103,27 @@ def observation_items(payloads: DataFrame) -> DataFrame:
     nested = F.when(F.ltrim(keyed).startswith("{"), F.get_json_object(keyed, "$.v")).otherwise(keyed)
     valet_raw = F.when(F.map_contains_key(item, sid), nested).otherwise(F.element_at(item, F.lit("v")))
     fred_raw = F.element_at(item, F.lit("value"))
-    raw = F.when(is_fred, fred_raw).otherwise(valet_raw)
-    date_text = F.when(is_fred, F.element_at(item, F.lit("date"))).otherwise(F.element_at(item, F.lit("d")))
-    missing_value = raw.isNull() | (is_fred & (raw == FRED_MISSING_MARKER))
-    value = raw.try_cast("decimal(20,6)")
-    d = _iso_date(date_text)
+    # Each step is its own projection so every expression is evaluated once per item.
+    extracted = rows.select(
+        "payload_id", "pos", "provider", "source_series_id", "fetched_at", "range_start", "range_end",
+        "payload_reason",
+        F.when(is_fred, fred_raw).otherwise(valet_raw).alias("raw"),
+        F.when(is_fred, F.element_at(item, F.lit("date"))).otherwise(F.element_at(item, F.lit("d")))
+        .alias("date_text"))
+    raw, date_text = F.col("raw"), F.col("date_text")
+    typed = extracted.select(
+        "*", F.col("raw").try_cast("decimal(20,6)").alias("v"),
+        F.when(F.length(date_text) == 10, F.try_to_date(date_text, "yyyy-MM-dd")).alias("d"),
+        (raw.isNull() | ((F.col("provider") == FRED) & (raw == FRED_MISSING_MARKER))).alias("missing"))
+    d = F.col("d")
     item_reason = (F.when(date_text.isNull(), F.lit("missing_date"))
                    .when(d.isNull(), F.lit("bad_date"))
-                   .when(missing_value, F.lit("missing_value"))
-                   .when(value.isNull(), F.lit("non_numeric"))
+                   .when(F.col("missing"), F.lit("missing_value"))
+                   .when(F.col("v").isNull(), F.lit("non_numeric"))
                    .when(~_in_range(d), F.lit("out_of_range")))
-    return rows.select(
+    return typed.select(
         "payload_id", F.col("pos").cast("int").alias("item_index"), "provider", "source_series_id",
-        "fetched_at", d.alias("observation_date"), value.alias("value"),
+        "fetched_at", d.alias("observation_date"), F.col("v").alias("value"),
         F.coalesce(F.col("payload_reason"), item_reason).alias("reason"),
         F.coalesce(F.col("payload_reason").isin(list(PAYLOAD_FAILURES)), F.lit(False)).alias("payload_failed"))
 
