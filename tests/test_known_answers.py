@@ -86,3 +86,18 @@ def test_dashboard_age_deadline_and_null_share(spark):
     assert dash["EMPTY"].total_observations == 0 and dash["EMPTY"].null_count == 1
     assert dash["EMPTY"].null_pct == 100.0 and dash["EMPTY"].freshness_status == quality.STATUS_NO_DATA
     assert dash["DAILY"].expected_update_by == dt.datetime(2024, 11, 1)
+
+
+def test_year_ago_across_leap_days(spark):
+    from tidemark.operators.timeseries import yoy_growth
+    rows = [(1, dt.date(2023, 2, 28), Decimal("100")), (1, dt.date(2024, 2, 28), Decimal("110")),
+            (1, dt.date(2024, 2, 29), Decimal("120")), (1, dt.date(2025, 2, 28), Decimal("121")),
+            (1, dt.date(2025, 3, 1), None), (2, dt.date(2024, 2, 29), Decimal("5"))]
+    obs = spark.createDataFrame([r + (None, T, T) for r in rows], OBS)
+    got = {(r.series_id, r.observation_date): (r.year_ago_date, r.year_ago_value, r.growth_pct)
+           for r in yoy_growth(obs).collect()}
+    assert got[(1, dt.date(2024, 2, 29))] == (dt.date(2023, 2, 28), Decimal("100.000000"), 20.0)
+    assert got[(1, dt.date(2024, 2, 28))] == (dt.date(2023, 2, 28), Decimal("100.000000"), 10.0)
+    assert got[(1, dt.date(2025, 2, 28))] == (dt.date(2024, 2, 28), Decimal("110.000000"), 10.0)
+    assert got[(1, dt.date(2025, 3, 1))] == (dt.date(2024, 3, 1), None, None)
+    assert got[(2, dt.date(2024, 2, 29))][1] is None

@@ -80,19 +80,26 @@ def macro_latest_calendar(obs: DataFrame, series: DataFrame) -> DataFrame:
                     "year_ago_date", "year_ago_value", pct_change(lv, pv, scale=None).alias("yoy_pct")))
 
 
-def yoy_growth(obs: DataFrame, probes: DataFrame | None = None) -> DataFrame:
-    """Exact-date year-on-year growth for each probe (default: every observation).
+def year_ago_value(value_col: str = "value") -> F.Column:
+    """Value of the same series on exactly the date one calendar year earlier.
 
-    An equi join on (series_id, date one year earlier); both sides are hashed by
-    series_id, so this is one shuffle of the fact table.
+    A window over the series ordered by day number: the year-ago date is 365 or
+    366 days back, so two single-day range frames cover it and the row's own
+    distance picks one.  One sort per series, no self-join of the fact table.
     """
-    probes = obs if probes is None else probes
-    cur = probes.select("series_id", "observation_date", "value") \
-        .withColumn("year_ago_date", year_ago(F.col("observation_date")))
-    prior = obs.select("series_id", F.col("observation_date").alias("year_ago_date"),
-                       F.col("value").alias("year_ago_value"))
+    w = Window.partitionBy("series_id").orderBy(F.unix_date(F.col("observation_date")))
+    back = F.datediff(F.col("observation_date"), year_ago(F.col("observation_date")))
+    v365 = F.first(value_col).over(w.rangeBetween(-365, -365))
+    v366 = F.first(value_col).over(w.rangeBetween(-366, -366))
+    return F.when(back == 365, v365).otherwise(v366)
+
+
+def yoy_growth(obs: DataFrame) -> DataFrame:
+    """Exact-date year-on-year growth for every observation."""
     v, p = F.col("value"), F.col("year_ago_value")
-    return (cur.join(prior, ["series_id", "year_ago_date"], "left")
+    return (obs.select("series_id", "observation_date", "value",
+                       year_ago(F.col("observation_date")).alias("year_ago_date"),
+                       year_ago_value().alias("year_ago_value"))
             .select("series_id", "observation_date", "value", "year_ago_date", "year_ago_value",
                     pct_change(v, p).alias("growth_pct"), abs_change(v, p).alias("change_abs")))
 
