@@ -101,3 +101,15 @@ def test_year_ago_across_leap_days(spark):
     assert got[(1, dt.date(2025, 2, 28))] == (dt.date(2024, 2, 28), Decimal("110.000000"), 10.0)
     assert got[(1, dt.date(2025, 3, 1))] == (dt.date(2024, 3, 1), None, None)
     assert got[(2, dt.date(2024, 2, 29))][1] is None
+
+
+def test_series_gaps_respect_frequency(spark):
+    series = spark.createDataFrame([
+        (1, 1, "D1", "d", None, "D", None, None, True), (2, 1, "M1", "m", None, "M", None, None, True),
+        (3, 1, "X1", "x", None, None, None, None, True)], SERIES)
+    dates = {1: [dt.date(2024, 1, 5), dt.date(2024, 1, 8), dt.date(2024, 1, 15)],  # Fri, Mon, next Mon
+             2: [dt.date(2024, 1, 1), dt.date(2024, 2, 1), dt.date(2024, 5, 1)],
+             3: [dt.date(2020, 1, 1), dt.date(2024, 1, 1)]}
+    obs = spark.createDataFrame([(sid, d, None, None, T, T) for sid, ds in dates.items() for d in ds], OBS)
+    got = {(r.series_id, r.gap_start, r.gap_days) for r in quality.series_gaps(obs, series).collect()}
+    assert got == {(1, dt.date(2024, 1, 8), 7), (2, dt.date(2024, 2, 1), 90)}

@@ -288,3 +288,50 @@ def constraint_violations(providers: DataFrame, series: DataFrame, obs: DataFram
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Largest spacing in days between consecutive observations that a frequency allows
+# (weekends and a holiday for daily data, the longest month, quarter and half year).
+MAX_SPACING_DAYS = {"D": 4, "B": 4, "W": 7, "BW": 14, "M": 31, "Q": 92, "SA": 184, "A": 366}
+
+
+def series_gaps(obs: DataFrame, series: DataFrame) -> DataFrame:
+    """Spans between consecutive observations longer than the series' frequency allows.
+
+    One window per series ordered by date (bounded by the calendar, as every
+    window over the fact table here).
+    """
+    freq = F.col("frequency")
+    limit = None
+    for code, days in MAX_SPACING_DAYS.items():
+        limit = F.when(freq == code, F.lit(days)) if limit is None else limit.when(freq == code, F.lit(days))
+    dims = series.filter(freq.isin(list(MAX_SPACING_DAYS))).select("series_id", "source_series_id", "frequency")
+    w = Window.partitionBy("series_id").orderBy("observation_date")
+    return (obs.select("series_id", "observation_date")
+            .join(dims.select("series_id"), "series_id", "left_semi")
+            .withColumn("gap_start", F.lag("observation_date").over(w))
+            .filter(F.col("gap_start").isNotNull())
+            .join(dims, "series_id")
+            .select("series_id", "source_series_id", "frequency", "gap_start",
+                    F.col("observation_date").alias("gap_end"),
+                    F.datediff(F.col("observation_date"), F.col("gap_start")).alias("gap_days"),
+                    limit.alias("max_spacing_days"))
+            .filter(F.col("gap_days") > F.col("max_spacing_days")))
+
+
+def ingest_lag(items: DataFrame, obs: DataFrame, series: DataFrame, providers: DataFrame) -> DataFrame:
+    """Per series: newest date landed in valid payload items against newest warehouse date.
+
+    ``items`` are the valid parsed items; a positive lag means landed data has
+    not reached the warehouse yet.
+    """
+    ids = providers.select(F.upper(F.trim(F.col("source_name"))).alias("provider"), "source_id")
+    landed = (items.join(ids, "provider")
+              .groupBy("source_id", "source_series_id")
+              .agg(F.max("observation_date").alias("landed_latest"), F.max("fetched_at").alias("last_fetched_at")))
+    stored = obs.groupBy("series_id").agg(F.max("observation_date").alias("warehouse_latest"))
+    return (series.select("series_id", "source_id", "source_series_id")
+            .join(landed, ["source_id", "source_series_id"])
+            .join(stored, "series_id", "left")
+            .select("series_id", "source_series_id", "landed_latest", "warehouse_latest", "last_fetched_at",
+                    F.datediff(F.col("landed_latest"), F.col("warehouse_latest")).alias("lag_days")))

@@ -61,6 +61,20 @@ def constraint_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.constraint_violations(wh.providers, wh.series_meta, wh.observations, wh.ingestion_log)
 
 
+def series_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gaps between consecutive observations longer than each series' frequency allows."""
+    wh = Warehouse(spark, base_dir)
+    return ops.series_gaps(wh.observations, wh.series_meta)
+
+
+def ingest_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the warehouse trails the newest landed observation of each series."""
+    from tidemark.sources import payloads as P
+    wh = Warehouse(spark, base_dir)
+    items = P.valid_items(P.observation_items(wh.payloads))
+    return ops.ingest_lag(items, wh.observations, wh.series_meta, wh.providers)
+
+
 def _controlled_lists(spark: SparkSession, base_dir: str):
     stored_schema = cat.CATALOG_SCHEMA.replace("created_timestamp timestamp",
                                                "created_timestamp timestamp_ntz")
@@ -251,6 +265,19 @@ UNION ALL
 SELECT 'invalid_status', 'ingestion_log', 'status', CAST(log_id AS VARCHAR) FROM ingestion_log
   WHERE status IS NULL OR status NOT IN ('running', 'success', 'failed', 'partial')"""
 
+SERIES_GAPS_SQL = """
+WITH s AS (SELECT series_id, source_series_id, frequency,
+             CASE frequency WHEN 'D' THEN 4 WHEN 'B' THEN 4 WHEN 'W' THEN 7 WHEN 'BW' THEN 14 WHEN 'M' THEN 31
+                            WHEN 'Q' THEN 92 WHEN 'SA' THEN 184 WHEN 'A' THEN 366 END AS max_spacing_days
+           FROM series_meta WHERE frequency IN ('D', 'B', 'W', 'BW', 'M', 'Q', 'SA', 'A')),
+g AS (SELECT series_id, observation_date AS gap_end,
+        lag(observation_date) OVER (PARTITION BY series_id ORDER BY observation_date) AS gap_start
+      FROM observations)
+SELECT g.series_id, s.source_series_id, s.frequency, g.gap_start, g.gap_end,
+  CAST(date_diff('day', g.gap_start, g.gap_end) AS INTEGER) AS gap_days, s.max_spacing_days
+FROM g JOIN s ON s.series_id = g.series_id
+WHERE g.gap_start IS NOT NULL AND date_diff('day', g.gap_start, g.gap_end) > s.max_spacing_days"""
+
 CATALOG_VALIDATE_SQL = """
 WITH fields AS (
   SELECT asset_id, name, f.field, f.value FROM asset_catalog,
