@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as that SQL on the sf0.01 tables."""
+"""Every job with expected-result SQL returns the same rows as that SQL on the sf0.01 tables."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import importlib
 import pytest
 
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
-from tidemark.plans.reference_sql import PLAN_MODULES, all_reference_sql
+from tidemark.plans.expected_sql import PLAN_MODULES, all_expected_sql
 
 
 def _job(name):
@@ -21,9 +21,9 @@ def _job(name):
     raise KeyError(name)
 
 
-@pytest.mark.parametrize("name", sorted(all_reference_sql()))
-def test_job_matches_reference_sql(name, spark, sf_dir, duck):
-    sql = all_reference_sql()[name]
+@pytest.mark.parametrize("name", sorted(all_expected_sql()))
+def test_job_matches_expected_sql(name, spark, sf_dir, duck):
+    sql = all_expected_sql()[name]
     df = _job(name)(spark, sf_dir)
     cols = df.columns
     got = rows_of_spark(df, cols)

@@ -242,7 +242,7 @@ def _row_ref(table: str) -> Column:
 
 def constraint_violations(providers: DataFrame, series: DataFrame, obs: DataFrame,
                           log: DataFrame) -> DataFrame:
-    """Rows breaking the schema's keys, references, required columns, lengths and statuses.
+    """Rows breaking the schema's keys, foreign keys, required columns, lengths and statuses.
 
     Duplicate keys are found with a count over a window partitioned by the key
     (one shuffle, every row of a repeated key reported); orphans with anti joins.

@@ -1,4 +1,4 @@
-"""Collects the reference SQL constants that sit beside each job.
+"""Collects the expected-result SQL constants that sit beside each job.
 
 A constant named ``<QUERY>_SQL`` in a plans module is the DuckDB statement
 stating what the job ``<query>`` returns; tests run both and compare.
@@ -11,7 +11,7 @@ import importlib
 PLAN_MODULES = ("fx", "timeseries", "rollups", "quality", "ingest", "geo", "search", "graph")
 
 
-def all_reference_sql() -> dict[str, str]:
+def all_expected_sql() -> dict[str, str]:
     out: dict[str, str] = {}
     for mod_name in PLAN_MODULES:
         try:

@@ -68,7 +68,7 @@ def series_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.series_crosstab(wh.observations, wh.series_meta)
 
 
-# Reference SQL (DuckDB dialect, tables registered as views under their names),
+# Expected-result SQL (DuckDB dialect, tables registered as views under their names),
 # used by the tests to check the jobs above.
 
 NORMALIZED_FX_CTE = """

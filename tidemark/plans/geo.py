@@ -153,7 +153,7 @@ def prepare_boundaries(spark: SparkSession, base_dir: str, target: str | None =
     return out
 
 
-# Reference SQL (DuckDB dialect) used by the tests to check the jobs above.
+# Expected-result SQL (DuckDB dialect) used by the tests to check the jobs above.
 
 SERIES_BY_GEOGRAPHY_SQL = """
 SELECT geography, count(*) AS series_count,

@@ -30,7 +30,7 @@ def match_edges(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.match_edges(wh.series_meta, wh.graph_links)
 
 
-# Reference SQL (DuckDB dialect) used by the tests to check the jobs above.
+# Expected-result SQL (DuckDB dialect) used by the tests to check the jobs above.
 
 BUILD_GRAPH_SQL = """
 SELECT 'Indicator' AS src_label, CAST(s.series_id AS VARCHAR) AS src_id, 'PUBLISHED_BY' AS edge_type,

@@ -194,7 +194,7 @@ def export_series(spark: SparkSession, base_dir: str) -> DataFrame:
     return export_op(wh.observations, wh.series_meta, path)
 
 
-# Reference SQL (DuckDB dialect) used by the tests to check the jobs above.
+# Expected-result SQL (DuckDB dialect) used by the tests to check the jobs above.
 
 INFER_UNITS_SQL = """
 SELECT s.series_id, s.source_series_id,

@@ -56,7 +56,7 @@ def red_flags(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def constraint_violations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Key, reference, required-column, length and status violations."""
+    """Key, foreign-key, required-column, length and status violations."""
     wh = Warehouse(spark, base_dir)
     return ops.constraint_violations(wh.providers, wh.series_meta, wh.observations, wh.ingestion_log)
 
@@ -96,7 +96,7 @@ def catalog_worklist(spark: SparkSession, base_dir: str) -> DataFrame:
     return cat.catalog_worklist(catalog, ontology, Warehouse(spark, base_dir).series_meta)
 
 
-# Reference SQL (DuckDB dialect) used by the tests to check the jobs above.
+# Expected-result SQL (DuckDB dialect) used by the tests to check the jobs above.
 
 _PROFILE_CTE = """
 prof AS (

@@ -59,7 +59,7 @@ def refresh_monthly_rollup(spark: SparkSession, base_dir: str, rollup_path: str
     return ops.refresh_monthly_rollup(obs, path, lo, hi)
 
 
-# Reference SQL (DuckDB dialect) used by the tests to check the jobs above.
+# Expected-result SQL (DuckDB dialect) used by the tests to check the jobs above.
 
 FX_DAILY_SUMMARY_SQL = """
 WITH r AS (

@@ -61,7 +61,7 @@ def series_range(spark: SparkSession, base_dir: str) -> DataFrame:
                             ("DGS10", "FEDFUNDS", "FXUSDCAD", "CPIAUCSL"), "2020-01-01", "2025-12-31")
 
 
-# Reference SQL (DuckDB dialect) used by the tests to check the jobs above.
+# Expected-result SQL (DuckDB dialect) used by the tests to check the jobs above.
 
 MACRO_INDICATORS_LATEST_SQL = """
 WITH a AS (SELECT * FROM series_meta WHERE is_active),
