@@ -103,9 +103,8 @@ def adapter_batch(payloads: DataFrame, adapter: ProviderAdapter, providers: Data
 
 
 def _attach_source(df: DataFrame, src: DataFrame) -> DataFrame:
-    """Add the adapter's source_id (``src`` is a one-row frame) through a constant-key join."""
-    one = F.lit(1).alias("_one")
-    return df.select("*", one).join(F.broadcast(src.select("*", one)), "_one").drop("_one")
+    """Add the adapter's source_id (``src`` holds one row) as a scalar subquery value."""
+    return df.select("*", src.select("source_id").scalar().alias("source_id"))
 
 
 def ingest_custom_source(store, payloads: DataFrame, providers: DataFrame, adapter: ProviderAdapter,

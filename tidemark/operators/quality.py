@@ -142,12 +142,10 @@ def check_staleness(obs: DataFrame, series: DataFrame, as_of,
 def attach_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
     """Repeat the columns of a one-row aggregate on every row of ``rows``.
 
-    An equi join on a constant key against a global aggregate: the right side is
-    one row by construction, so broadcasting it is safe.
+    Each total is a scalar subquery: computed once, then used as a constant, so
+    no join (and no cross join) is involved.
     """
-    one = F.lit(1).alias("_one")
-    return (rows.select("*", one).join(F.broadcast(totals.select("*", one)), "_one")
-            .drop("_one"))
+    return rows.select("*", *[totals.select(c).scalar().alias(c) for c in totals.columns])
 
 
 def freshness_summary(dashboard: DataFrame) -> DataFrame:

@@ -43,9 +43,7 @@ def build_requests(series: DataFrame, providers: DataFrame, start, end,
     """One request per series, kind and date range, with the provider's URL."""
     s = series.select("source_id", "source_series_id").join(
         providers.select("source_id", "source_name", "base_url", "rate_limit_per_minute"), "source_id")
-    kinds_df = series.sparkSession.createDataFrame([(k,) for k in kinds], "kind string")
-    one = F.lit(1).alias("_one")
-    req = (s.select("*", one).join(F.broadcast(kinds_df.select("*", one)), "_one").drop("_one")
+    req = (s.withColumn("kind", F.explode(F.array(*[F.lit(k) for k in kinds])))
            .withColumn("range_start", F.when(F.col("kind") == "observations", F.lit(start).cast("date")))
            .withColumn("range_end", F.when(F.col("kind") == "observations", F.lit(end).cast("date"))))
     return req.withColumn("url", request_url(F.col("source_name"), F.col("base_url"), F.col("source_series_id"),
