@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.fx import is_fx_id
-from tidemark.operators.storage import replace_partitions, stage, table_exists
+from tidemark.operators.storage import replace_partitions, stage, table_exists, write_partitioned
 
 ROLLUP_ORIGIN = "2000-01-03"  # a Monday; fixed-width buckets are aligned to it
 
@@ -127,8 +127,7 @@ def refresh_monthly_rollup(obs: DataFrame, path: str, start=None, end=None) -> D
     year = F.year("month").alias("year")
     if not table_exists(spark, path) or (start is None and end is None):
         full = macro_monthly_summary(obs).select(*MONTHLY_COLUMNS, year)
-        (full.repartition("year").sortWithinPartitions("year", "series_id", "month")
-         .write.mode("overwrite").partitionBy("year").parquet(path))
+        write_partitioned(full, path, "year", ("series_id", "month"))
         return spark.read.parquet(path).select(*MONTHLY_COLUMNS)
 
     m_start = F.trunc(F.lit(start).cast("date"), "month") if start is not None else None

@@ -21,22 +21,34 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def clustered(df: DataFrame, partition_col: str, sort_cols: tuple[str, ...] = ()) -> DataFrame:
+    """Range-partition rows by (partition column, sort columns) and sort within tasks.
+
+    A partition value (a year, say) is spread over as many tasks as its size
+    needs instead of landing in one task, and each file then covers a narrow,
+    non-overlapping key range, so min/max statistics prune well on reads.
+    """
+    keys = (partition_col, *sort_cols)
+    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+
+
+def write_partitioned(df: DataFrame, path: str, partition_col: str, sort_cols: tuple[str, ...] = ()) -> None:
+    """Replace the whole table at ``path``, one folder per partition value."""
+    clustered(df, partition_col, sort_cols).write.mode("overwrite").partitionBy(partition_col).parquet(path)
+
+
 def replace_partitions(df: DataFrame, path: str, partition_col: str,
                        sort_cols: tuple[str, ...] = ()) -> None:
     """Overwrite only the partitions of ``path`` that ``df`` has rows for.
 
     Uses dynamic partition overwrite: other partitions stay untouched.  Rows are
-    clustered by partition and sorted within files by ``sort_cols`` so min/max
-    statistics make key-range filters selective.
+    range-clustered by partition and ``sort_cols`` (see :func:`clustered`).
     """
     spark = df.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", None)
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        out = df.repartition(partition_col)
-        if sort_cols:
-            out = out.sortWithinPartitions(partition_col, *sort_cols)
-        out.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+        clustered(df, partition_col, sort_cols).write.mode("overwrite").partitionBy(partition_col).parquet(path)
     finally:
         if previous is not None:
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
@@ -61,8 +73,7 @@ def write_observations(obs: DataFrame, path: str, touched_only: bool = True) ->
     if touched_only and table_exists(spark, path):
         replace_partitions(with_year, path, "year", ("series_id", "observation_date"))
     else:
-        (with_year.repartition("year").sortWithinPartitions("year", "series_id", "observation_date")
-         .write.mode("overwrite").partitionBy("year").parquet(path))
+        write_partitioned(with_year, path, "year", ("series_id", "observation_date"))
     return spark.read.parquet(path)
 
 
@@ -71,7 +82,9 @@ def export_series(obs: DataFrame, series: DataFrame, path: str) -> DataFrame:
 
     The extract is partitioned by native id: Spark writes one folder per series,
     and since each series' rows go to a single task after the repartition, each
-    folder holds one file sorted by date.  Statistics come from one aggregation.
+    folder holds one file sorted by date.  A series has at most one row per
+    date, so no task receives more than one history.  Statistics come from one
+    aggregation.
     """
     dims = series.select("series_id", "source_series_id")
     rows = obs.select("series_id", "observation_date", "value").join(dims, "series_id")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.ingest import OBSERVATION_COLUMNS, merge_observations
-from tidemark.operators.storage import replace_partitions, stage, table_exists
+from tidemark.operators.storage import replace_partitions, stage, table_exists, write_partitioned
 from tidemark.session import shared_dir
 from tidemark.sources.tables import Warehouse
 
@@ -42,9 +42,8 @@ class WarehouseStore:
         wh = Warehouse(spark, snapshot_dir)
         wh.series_meta.write.mode("overwrite").parquet(store.path("series_meta"))
         wh.ingestion_log.write.mode("overwrite").parquet(store.path("ingestion_log"))
-        (wh.observations.select(*OBSERVATION_COLUMNS).withColumn("year", F.year("observation_date"))
-         .repartition("year").sortWithinPartitions("year", "series_id", "observation_date")
-         .write.mode("overwrite").partitionBy("year").parquet(store.path("observations")))
+        write_partitioned(wh.observations.select(*OBSERVATION_COLUMNS).withColumn("year", F.year("observation_date")),
+                          store.path("observations"), "year", ("series_id", "observation_date"))
         return store
 
     # Reads -----------------------------------------------------------------

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from tidemark.operators import ingest as ops
 from tidemark.operators.rollups import refresh_monthly_rollup
-from tidemark.operators.storage import replace_partitions, stage, table_exists
+from tidemark.operators.storage import replace_partitions, stage, table_exists, write_partitioned
 from tidemark.sources import payloads as P
 
 PAYLOAD_SCHEMA = T.StructType([
@@ -143,9 +143,8 @@ def seed_stream_tables(spark: SparkSession, root: str, series: DataFrame, observ
     prov = [F.lit(None).cast("timestamp").alias("src_fetched_at"),
             F.lit(None).cast("bigint").alias("src_payload_id"),
             F.lit(None).cast("int").alias("src_item_index")]
-    (observations.select(*ops.OBSERVATION_COLUMNS, *prov).withColumn("year", F.year("observation_date"))
-     .repartition("year").sortWithinPartitions("year", "series_id", "observation_date")
-     .write.mode("overwrite").partitionBy("year").parquet(f"{root}/observations"))
+    write_partitioned(observations.select(*ops.OBSERVATION_COLUMNS, *prov).withColumn("year", F.year("observation_date")),
+                      f"{root}/observations", "year", ("series_id", "observation_date"))
     refresh_monthly_rollup(observations, f"{root}/monthly_rollup")
 
 
