@@ -114,7 +114,9 @@ def daily_ingest_run(spark: SparkSession, base_dir: str, store: WarehouseStore |
     series = store.series()
 
     items = ops.batch_items(parsed, providers, series)
-    existing = store.observations().select("series_id", "observation_date")
+    # Only the years the batch touches can hold its keys: read just those partitions.
+    years = [r[0] for r in items.select(F.year("observation_date")).distinct().collect()]
+    existing = store.observations(years).select("series_id", "observation_date")
     run = stage(ops.run_log(landed, providers, series, parsed, existing), "run-log")
     store.upsert(ops.latest_per_key(items))
 
