@@ -202,3 +202,20 @@ def test_parsers_match_plain_python_on_landed_payloads(spark, sf_dir):
     got_rejected = {(r.payload_id, r.item_index): r.reason for r in P.ingest_rejects(payloads).collect()}
     assert got_kept == want_kept
     assert got_rejected == want_rejected
+
+
+def test_daily_run_replay_leaves_warehouse_unchanged(spark, small_dir):
+    from tidemark.operators.store import WarehouseStore
+    from tidemark.plans import ingest as plans
+    store = WarehouseStore.seeded(spark, small_dir)
+    first = {r.series_id: r for r in plans.daily_ingest_run(spark, small_dir, store=store).collect()}
+    after_first = sorted(tuple(r) for r in store.observations().collect())
+    series_after_first = store.series().count()
+    second = {r.series_id: r for r in plans.daily_ingest_run(spark, small_dir, store=store).collect()}
+    assert sorted(tuple(r) for r in store.observations().collect()) == after_first
+    assert store.series().count() == series_after_first
+    assert all(r.records_inserted == 0 for r in second.values())
+    assert {k: (v.records_fetched, v.status) for k, v in first.items()} == \
+        {k: (v.records_fetched, v.status) for k, v in second.items()}
+    assert store.quarantined().count() > 0
+    assert store.ingestion_log().count() >= 2 * len(first)
