@@ -8,7 +8,6 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from tidemark.operators import ingest as ops
 from tidemark.sources import payloads as P

@@ -6,7 +6,6 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from tidemark.operators import ingest as ops
 from tidemark.plans import ingest as ingest_plans
 from tidemark.plans import streams
 from tidemark.sources.tables import Warehouse
