@@ -140,34 +140,55 @@ def region_value_summary(series: DataFrame, obs: DataFrame, admin1: DataFrame) -
                  F.avg(F.col("latest_value").cast("double")).alias("avg_latest_value")))
 
 
-def intersects_join(left: DataFrame, right: DataFrame, cell_deg: float = 1.0) -> DataFrame:
+def _edge_cells(regions: DataFrame, code: str, cell_deg: float) -> DataFrame:
+    """Every ring edge of every region, placed in each grid cell its box covers."""
+    c = F.lit(cell_deg)
+    e = (regions.select(F.col("region_code").alias(code), F.explode(F.expr(G.edges_sql("geom"))).alias("e"))
+         .select(code, "e", F.least("e.x1", "e.x2").alias("min_x"), F.greatest("e.x1", "e.x2").alias("max_x"),
+                 F.least("e.y1", "e.y2").alias("min_y"), F.greatest("e.y1", "e.y2").alias("max_y")))
+    return (e.withColumn("cx", F.explode(F.sequence(F.floor(F.col("min_x") / c).cast("long"),
+                                                      F.floor(F.col("max_x") / c).cast("long"))))
+            .withColumn("cy", F.explode(F.sequence(F.floor(F.col("min_y") / c).cast("long"),
+                                                     F.floor(F.col("max_y") / c).cast("long"))))
+            .select(code, "e", "cx", "cy"))
+
+
+def intersects_join(left: DataFrame, right: DataFrame, cell_deg: float = 0.5) -> DataFrame:
     """Pairs of regions whose areas share at least one point (boundaries included).
 
-    Candidates come from a grid join of bounding boxes, deduplicated per pair;
-    the exact test looks for touching edges, then for a vertex of one polygon
-    inside the other (one inside the other without touching).
+    Boundaries that touch or cross are found edge by edge: every edge is placed
+    in the grid cells its box covers, edges of both sides meeting in a cell are
+    tested, so the work follows the edges near each other rather than the
+    product of two outlines.  Pairs whose boxes overlap but whose boundaries
+    never meet are then tested for containment with one vertex per polygon.
     """
-    lb = _cells_of_boxes(left.select("region_code", "min_x", "max_x", "min_y", "max_y"), cell_deg) \
+    le = _edge_cells(left, "l_code", cell_deg)
+    re_ = _edge_cells(right, "r_code", cell_deg).withColumnRenamed("e", "f")
+    touching = (le.join(re_, ["cx", "cy"])
+                .filter(F.expr(G.segments_touch_sql("e", "f")))
+                .select("l_code", "r_code").distinct())
+
+    lb = _cells_of_boxes(left.select("region_code", "min_x", "max_x", "min_y", "max_y"), 1.0) \
         .select(F.col("region_code").alias("l_code"), "cx", "cy")
-    rb = _cells_of_boxes(right.select("region_code", "min_x", "max_x", "min_y", "max_y"), cell_deg) \
+    rb = _cells_of_boxes(right.select("region_code", "min_x", "max_x", "min_y", "max_y"), 1.0) \
         .select(F.col("region_code").alias("r_code"), "cx", "cy")
-    pairs = lb.join(rb, ["cx", "cy"]).select("l_code", "r_code").distinct()
+    boxes = lb.join(rb, ["cx", "cy"]).select("l_code", "r_code").distinct()
     l = left.select(F.col("region_code").alias("l_code"), F.col("geom").alias("lg"),
                     F.col("min_x").alias("lx0"), F.col("max_x").alias("lx1"),
                     F.col("min_y").alias("ly0"), F.col("max_y").alias("ly1"))
     r = right.select(F.col("region_code").alias("r_code"), F.col("geom").alias("rg"),
                      F.col("min_x").alias("rx0"), F.col("max_x").alias("rx1"),
                      F.col("min_y").alias("ry0"), F.col("max_y").alias("ry1"))
-    boxes = (F.col("lx1") >= F.col("rx0")) & (F.col("rx1") >= F.col("lx0")) \
+    overlap = (F.col("lx1") >= F.col("rx0")) & (F.col("rx1") >= F.col("lx0")) \
         & (F.col("ly1") >= F.col("ry0")) & (F.col("ry1") >= F.col("ly0"))
-    touch = F.expr(f"exists({G.edges_sql('lg')}, a -> exists({G.edges_sql('rg')}, b -> "
-                   f"{G.segments_touch_sql('a', 'b')}))")
     l_in_r = F.expr(f"exists(lg, p -> size(p) > 0 AND size(p[0]) > 0 AND "
                     f"{G.strictly_inside_sql('rg', 'p[0][0].x', 'p[0][0].y')})")
     r_in_l = F.expr(f"exists(rg, p -> size(p) > 0 AND size(p[0]) > 0 AND "
                     f"{G.strictly_inside_sql('lg', 'p[0][0].x', 'p[0][0].y')})")
-    return (pairs.join(l, "l_code").join(r, "r_code").filter(boxes)
-            .filter(touch | l_in_r | r_in_l).select("l_code", "r_code"))
+    nested = (boxes.join(touching, ["l_code", "r_code"], "left_anti")
+              .join(l, "l_code").join(r, "r_code").filter(overlap)
+              .filter(l_in_r | r_in_l).select("l_code", "r_code"))
+    return touching.unionByName(nested)
 
 
 def _disc_cells(probes: DataFrame, km: float, cell_deg: float) -> DataFrame:
