@@ -198,6 +198,44 @@ def export_series(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Expected-result SQL (DuckDB dialect) used by the tests to check the jobs above.
 
+PARSE_FRED_OBSERVATIONS_SQL = """
+WITH p AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY payload_id) AS rn
+                          FROM payloads WHERE kind = 'observations') WHERE rn = 1),
+ok AS (SELECT * FROM p
+       WHERE upper(trim(source_name)) = 'FRED' AND http_status = 200 AND body IS NOT NULL
+         AND json_valid(body) AND json_type(body) = 'OBJECT'
+         AND json_type(json_extract(body, '$.observations')) = 'ARRAY'),
+a AS (SELECT payload_id, source_series_id, fetched_at, range_start, range_end,
+             CAST(json_extract(body, '$.observations') AS JSON[]) AS arr FROM ok),
+i AS (SELECT payload_id, source_series_id, fetched_at, range_start, range_end,
+             generate_subscripts(arr, 1) - 1 AS item_index, unnest(arr) AS item FROM a),
+v AS (SELECT *, json_extract_string(item, '$.date') AS d, json_extract_string(item, '$.value') AS raw,
+             try_cast(json_extract_string(item, '$.date') AS DATE) AS dd FROM i)
+SELECT payload_id, CAST(item_index AS INTEGER) AS item_index, source_series_id, fetched_at,
+  dd AS observation_date, CAST(raw AS DECIMAL(20,6)) AS value
+FROM v
+WHERE regexp_full_match(d, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND dd IS NOT NULL
+  AND raw IS NOT NULL AND raw <> '.' AND try_cast(raw AS DECIMAL(20,6)) IS NOT NULL
+  AND (range_start IS NULL OR dd >= range_start) AND (range_end IS NULL OR dd <= range_end)"""
+
+PARSE_FRED_METADATA_SQL = """
+WITH p AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY payload_id) AS rn
+                          FROM payloads WHERE kind = 'metadata') WHERE rn = 1),
+ok AS (SELECT * FROM p
+       WHERE upper(trim(source_name)) = 'FRED' AND http_status = 200 AND body IS NOT NULL
+         AND json_valid(body) AND json_type(body) = 'OBJECT'
+         AND json_type(json_extract(body, '$.seriess')) = 'ARRAY'
+         AND json_array_length(json_extract(body, '$.seriess')) > 0
+         AND json_type(json_extract(body, '$.seriess[0]')) = 'OBJECT')
+SELECT payload_id, source_series_id, fetched_at,
+  json_extract_string(body, '$.seriess[0].title') AS series_name,
+  json_extract_string(body, '$.seriess[0].notes') AS series_description,
+  json_extract_string(body, '$.seriess[0].frequency_short') AS frequency,
+  json_extract_string(body, '$.seriess[0].units') AS units,
+  json_extract_string(body, '$.seriess[0].seasonal_adjustment_short') AS seasonal_adjustment,
+  'USA' AS geography
+FROM ok"""
+
 INFER_UNITS_SQL = """
 SELECT s.series_id, s.source_series_id,
   CASE WHEN upper(s.source_series_id) LIKE 'FX%' AND length(s.source_series_id) >= 8
