@@ -218,6 +218,34 @@ WHERE regexp_full_match(d, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND dd IS NOT NULL
   AND raw IS NOT NULL AND raw <> '.' AND try_cast(raw AS DECIMAL(20,6)) IS NOT NULL
   AND (range_start IS NULL OR dd >= range_start) AND (range_end IS NULL OR dd <= range_end)"""
 
+PARSE_VALET_OBSERVATIONS_SQL = """
+WITH p AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY payload_id) AS rn
+                          FROM payloads WHERE kind = 'observations') WHERE rn = 1),
+ok AS (SELECT * FROM p
+       WHERE upper(trim(source_name)) = 'VALET' AND http_status = 200 AND body IS NOT NULL
+         AND json_valid(body) AND json_type(body) = 'OBJECT'
+         AND json_type(json_extract(body, '$.observations')) = 'ARRAY'),
+a AS (SELECT payload_id, source_series_id, fetched_at, range_start, range_end,
+             CAST(json_extract(body, '$.observations') AS JSON[]) AS arr FROM ok),
+i AS (SELECT payload_id, source_series_id, fetched_at, range_start, range_end,
+             generate_subscripts(arr, 1) - 1 AS item_index, unnest(arr) AS item FROM a),
+k AS (SELECT *, '$."' || source_series_id || '"' AS key_path FROM i),
+v AS (SELECT *,
+        json_extract_string(item, '$.d') AS d,
+        CASE WHEN json_exists(item, key_path) THEN
+               CASE WHEN json_type(json_extract(item, key_path)) = 'OBJECT'
+                    THEN json_extract_string(json_extract(item, key_path), '$.v')
+                    ELSE json_extract_string(item, key_path) END
+             ELSE json_extract_string(item, '$.v') END AS raw,
+        try_cast(json_extract_string(item, '$.d') AS DATE) AS dd
+      FROM k)
+SELECT payload_id, CAST(item_index AS INTEGER) AS item_index, source_series_id, fetched_at,
+  dd AS observation_date, CAST(raw AS DECIMAL(20,6)) AS value
+FROM v
+WHERE regexp_full_match(d, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND dd IS NOT NULL
+  AND raw IS NOT NULL AND try_cast(raw AS DECIMAL(20,6)) IS NOT NULL
+  AND (range_start IS NULL OR dd >= range_start) AND (range_end IS NULL OR dd <= range_end)"""
+
 PARSE_FRED_METADATA_SQL = """
 WITH p AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY payload_id) AS rn
                           FROM payloads WHERE kind = 'metadata') WHERE rn = 1),
