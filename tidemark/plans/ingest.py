@@ -264,6 +264,26 @@ SELECT payload_id, source_series_id, fetched_at,
   'USA' AS geography
 FROM ok"""
 
+PARSE_VALET_METADATA_SQL = """
+WITH p AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY payload_id) AS rn
+                          FROM payloads WHERE kind = 'metadata') WHERE rn = 1),
+ok AS (SELECT * FROM p
+       WHERE upper(trim(source_name)) = 'VALET' AND http_status = 200 AND body IS NOT NULL
+         AND json_valid(body) AND json_type(body) = 'OBJECT'),
+x AS (SELECT *, json_extract(body, '$.seriesDetail."' || source_series_id || '"') AS info,
+             upper(source_series_id) AS u FROM ok)
+SELECT payload_id, source_series_id, fetched_at,
+  coalesce(json_extract_string(info, '$.label'), source_series_id) AS series_name,
+  json_extract_string(info, '$.description') AS series_description,
+  CASE lower(coalesce(json_extract_string(info, '$.frequency'), 'daily'))
+       WHEN 'daily' THEN 'D' WHEN 'business' THEN 'B' WHEN 'weekly' THEN 'W' WHEN 'monthly' THEN 'M'
+       WHEN 'quarterly' THEN 'Q' WHEN 'annual' THEN 'A' ELSE 'D' END AS frequency,
+  CASE WHEN u LIKE 'FX%' AND length(u) >= 8 THEN substr(u, 6, 3) || ' per ' || substr(u, 3, 3)
+       WHEN u LIKE 'FX%' THEN 'Exchange rate'
+       WHEN u LIKE 'V12253%' OR u LIKE '%RATE%' THEN 'Percent' END AS units,
+  CAST(NULL AS VARCHAR) AS seasonal_adjustment, 'CAN' AS geography
+FROM x"""
+
 INFER_UNITS_SQL = """
 SELECT s.series_id, s.source_series_id,
   CASE WHEN upper(s.source_series_id) LIKE 'FX%' AND length(s.source_series_id) >= 8
