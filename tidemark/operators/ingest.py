@@ -203,7 +203,7 @@ def run_log(payloads: DataFrame, providers: DataFrame, series: DataFrame, items:
 
 def log_rows(run: DataFrame, started: dt.datetime, ended: dt.datetime, log_schema) -> DataFrame:
     """Run rows in the ingestion_log schema (one row per series, series_count 1)."""
-    log_id = F.abs(F.xxhash64(F.lit(started.isoformat()), F.col("series_id"))) % F.lit(10 ** 15)
+    log_id = F.pmod(F.xxhash64(F.lit(started.isoformat()), F.col("series_id")), F.lit(10 ** 15))
     values = {
         "log_id": log_id, "source_id": F.col("source_id"), "series_id": F.col("series_id"),
         "series_count": F.lit(1), "ingestion_start": F.lit(started),

@@ -139,7 +139,8 @@ def fetch_payloads(requests: DataFrame, transport=None, rate_limits: dict[str, i
 
 
 def _with_payload_id(df: DataFrame) -> DataFrame:
-    pid = F.abs(F.xxhash64("source_name", "source_series_id", "kind", "range_start", "range_end", "fetched_at"))
+    pid = F.pmod(F.xxhash64("source_name", "source_series_id", "kind", "range_start", "range_end", "fetched_at"),
+                 F.lit(2 ** 62))
     return df.select(pid.alias("payload_id"), *[f.name for f in LANDED_SCHEMA.fields if f.name != "payload_id"])
 
 
@@ -167,7 +168,7 @@ def replay_responses(requests: DataFrame, landed: DataFrame) -> DataFrame:
                           F.struct("l.fetched_at", "l.payload_id")).alias("hit")))
     return best.select(
         F.coalesce(F.col("hit.payload_id"),
-                   F.abs(F.xxhash64("source_name", "source_series_id", "kind", "range_start"))).alias("payload_id"),
+                   F.pmod(F.xxhash64("source_name", "source_series_id", "kind", "range_start"), F.lit(2 ** 62))).alias("payload_id"),
         "source_name", "source_series_id", "kind", "range_start", "range_end",
         F.col("hit.fetched_at").alias("fetched_at"),
         F.coalesce(F.col("hit.http_status"), F.lit(404)).alias("http_status"),
