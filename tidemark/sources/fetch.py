@@ -86,30 +86,41 @@ def http_transport(extra_params: dict[str, str] | None = None, timeout: float =
     return get
 
 
-def fetch_payloads(requests: DataFrame, transport=None, rate_limits: dict[str, int] | None = None,
-                   tasks_per_provider: int = 4) -> DataFrame:
-    """Fetch every request and return landed payload rows.
+def retrying(transport, attempts: int = MAX_ATTEMPTS, backoff: float = 1.0, sleep=None):
+    """Wrap a transport: retry 429 and 5xx answers with exponential backoff.
 
-    Requests are repartitioned so each provider's rows spread over
-    ``tasks_per_provider`` tasks; a task waits ``60 * tasks / limit`` seconds
-    between calls, keeping the provider's total under its per-minute limit.
+    Returns a closure (shipped to workers by value); the last answer is returned
+    when every attempt fails, so the failure lands as a row.
     """
-    limits = {k.upper(): v for k, v in (rate_limits or DEFAULT_RATE_LIMITS).items()}
-    transport = transport or http_transport()
-    n = tasks_per_provider
-    retry_statuses, attempts = RETRY_STATUSES, MAX_ATTEMPTS
+    statuses = RETRY_STATUSES
 
-    def fetch_one(url):
+    def fetch_one(url: str):
         import time as _time
+        pause = sleep or _time.sleep
         status, body = 599, None
         for attempt in range(attempts):
             status, body = transport(url)
-            if status not in retry_statuses:
+            if status not in statuses:
                 return status, body
             if attempt + 1 < attempts:
-                _time.sleep(2 ** attempt)
+                pause(backoff * (2 ** attempt))
         return status, body
 
+    return fetch_one
+
+
+def fetch_payloads(requests: DataFrame, transport=None, rate_limits: dict[str, int] | None = None,
+                   tasks_per_provider: int = 4) -> DataFrame:
+    """Fetch every request and return landed payload rows.
+
+    Requests are repartitioned so each provider's rows spread over
+    ``tasks_per_provider`` tasks; a task waits ``60 * tasks / limit`` seconds
+    between calls, keeping the provider's total under its per-minute limit.
+    """
+    limits = {k.upper(): v for k, v in (rate_limits or DEFAULT_RATE_LIMITS).items()}
+    fetch_one = retrying(transport or http_transport())
+    n = tasks_per_provider
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import datetime as _dt
         import time
