@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+from pyspark.sql import functions as F
 import pytest
 
 from tidemark.operators import text as text_ops
@@ -176,3 +177,18 @@ def test_embed_missing_only_fills_gaps(spark, sf_dir):
             assert len(r.description_embedding) == 384 and np.all(np.isfinite(r.description_embedding))
         else:
             assert r.description_embedding == s.description_embedding
+
+
+def test_cell_scoring_splits_large_cells(spark):
+    from tidemark.operators.vectors import score_in_cells
+    rng = np.random.default_rng(7)
+    vecs = rng.normal(size=(40, 8))
+    vecs /= np.linalg.norm(vecs, axis=1)[:, None]
+    # Made-up vectors, all in one cell, scored with groups of at most 3 on each side.
+    members = spark.createDataFrame([(i, [float(x) for x in v], 0) for i, v in enumerate(vecs)],
+                                    "id bigint, v array<double>, cell_id int")
+    probes = members.select(F.col("id").alias("qid"), F.col("v").alias("qv"), "cell_id")
+    got = score_in_cells(probes, members, threshold=0.2, max_group=3).collect()
+    sims = vecs @ vecs.T
+    want = {(i, j) for i in range(40) for j in range(40) if i != j and sims[i, j] >= 0.2}
+    assert {(r.qid, r.match_id) for r in got} == want
