@@ -153,3 +153,25 @@ def test_intersects_join_matches_brute_force(spark, small_dir):
             if hit:
                 want.add((c.region_code, s.region_code))
     assert got == want
+
+
+def test_spherical_area_of_one_degree_cell_at_equator(spark):
+    cell = [[[{"x": 0.0, "y": 0.0}, {"x": 1.0, "y": 0.0}, {"x": 1.0, "y": 1.0}, {"x": 0.0, "y": 1.0},
+              {"x": 0.0, "y": 0.0}]]]
+    area = ops.region_area(_regions(spark, cell)).first()
+    assert area.area_sq_deg == pytest.approx(1.0)
+    assert area.area_km2 == pytest.approx(12363.7, rel=0.01)
+
+
+def test_prepare_boundaries_simplifies_and_exports(spark, sf_dir):
+    import json
+    out = plans.prepare_boundaries(spark, sf_dir).collect()
+    assert out and all(r.statefp <= "56" for r in out)
+    for r in out:
+        assert r.n_vertices_simplified <= r.n_vertices
+        feature = json.loads(r.geojson)
+        assert feature["type"] == "Feature" and feature["geometry"]["type"] == "MultiPolygon"
+        assert set(feature["properties"]) == {"GEOID", "STATEFP", "NAME", "NAMELSAD"}
+        for poly in feature["geometry"]["coordinates"]:
+            for ring in poly:
+                assert len(ring) >= 4 and ring[0] == ring[-1]
