@@ -78,20 +78,22 @@ class WarehouseStore:
 
         The distinct touched years are collected (bounded by the calendar, not by
         the data) so the read of the current table prunes to those partitions.
-        Returns the number of rows in the merged years.
+        Returns the number of years rewritten.
         """
         winners = stage(winners, "upsert-batch")
-        years = [r[0] for r in winners.select(F.year("observation_date")).distinct().collect()]
-        if "n_items" in winners.columns:
-            batch_size = winners.agg(F.sum("n_items")).first()[0] or 0
-            log.info("upsert batch input: %d items for %d keys", batch_size, winners.count())
+        items = F.sum("n_items") if "n_items" in winners.columns else F.count("*")
+        stats = (winners.groupBy(F.year("observation_date").alias("year"))
+                 .agg(F.count("*").alias("keys"), items.alias("items")).collect())  # one row per year
+        years = [r["year"] for r in stats]
+        log.info("upsert batch input: %d items for %d keys in %d year(s)",
+                 sum(r["items"] or 0 for r in stats), sum(r["keys"] for r in stats), len(years))
         if not years:
             return 0
         current = self.observations(years)
         merged = merge_observations(current, winners, run_ts).withColumn("year", F.year("observation_date"))
         staged = stage(merged, "upsert-merged")
         replace_partitions(staged, self.path("observations"), "year", ("series_id", "observation_date"))
-        return staged.count()
+        return len(years)
 
     def has(self, name: str) -> bool:
         return table_exists(self.spark, self.path(name))

@@ -71,7 +71,7 @@ OBS_JSON_SCHEMA = "struct<observations: array<map<string, string>>, _corrupt_rec
 PAYLOAD_FAILURES = ("http_error", "bad_json")
 
 ITEM_COLUMNS = ("payload_id", "item_index", "provider", "source_series_id", "fetched_at",
-                "observation_date", "value", "reason", "payload_failed")
+                "observation_date", "value", "reason", "payload_failed", "parse_task")
 
 
 def observation_items(payloads: DataFrame) -> DataFrame:
@@ -121,15 +121,25 @@ def observation_items(payloads: DataFrame) -> DataFrame:
                    .when(F.col("missing"), F.lit("missing_value"))
                    .when(F.col("v").isNull(), F.lit("non_numeric"))
                    .when(~_in_range(d), F.lit("out_of_range")))
+    # The task id column is non-deterministic, which keeps the optimizer from
+    # pushing later filters on ``reason`` below these projections (it would
+    # inline and evaluate every parsing expression twice per item).
     return typed.select(
         "payload_id", F.col("pos").cast("int").alias("item_index"), "provider", "source_series_id",
         "fetched_at", d.alias("observation_date"), F.col("v").alias("value"),
         F.coalesce(F.col("payload_reason"), item_reason).alias("reason"),
-        F.coalesce(F.col("payload_reason").isin(list(PAYLOAD_FAILURES)), F.lit(False)).alias("payload_failed"))
+        F.coalesce(F.col("payload_reason").isin(list(PAYLOAD_FAILURES)), F.lit(False)).alias("payload_failed"),
+        F.spark_partition_id().alias("parse_task"))
+
+
+def _kept_apart(items: DataFrame) -> Column:
+    # Referencing the task id keeps it (and the barrier it forms) in the plan when
+    # later steps select only a few columns.
+    return F.col("parse_task") >= 0 if "parse_task" in items.columns else F.lit(True)
 
 
 def valid_items(items: DataFrame, provider: str | None = None) -> DataFrame:
-    ok = items.filter(F.col("reason").isNull())
+    ok = items.filter(F.col("reason").isNull() & _kept_apart(items))
     return ok if provider is None else ok.filter(F.col("provider") == provider)
 
 
@@ -152,7 +162,7 @@ def parse_all_observations(payloads: DataFrame) -> DataFrame:
 
 
 def rejects_of(items: DataFrame) -> DataFrame:
-    return (items.filter(F.col("reason").isNotNull())
+    return (items.filter(F.col("reason").isNotNull() & _kept_apart(items))
             .select("payload_id", "item_index", F.col("provider").alias("source_name"), "source_series_id",
                     "reason"))
 
