@@ -246,6 +246,47 @@ WHERE regexp_full_match(d, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND dd IS NOT NULL
   AND raw IS NOT NULL AND try_cast(raw AS DECIMAL(20,6)) IS NOT NULL
   AND (range_start IS NULL OR dd >= range_start) AND (range_end IS NULL OR dd <= range_end)"""
 
+INGEST_REJECTS_SQL = """
+WITH p AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY payload_id) AS rn
+                          FROM payloads WHERE kind = 'observations') WHERE rn = 1),
+q AS (SELECT *, upper(trim(source_name)) AS prov,
+        CASE WHEN http_status <> 200 THEN 'http_error'
+             WHEN body IS NULL OR NOT json_valid(body) OR json_type(body) <> 'OBJECT' THEN 'bad_json'
+             WHEN json_type(json_extract(body, '$.observations')) IS DISTINCT FROM 'ARRAY'
+               OR json_array_length(json_extract(body, '$.observations')) = 0 THEN 'no_observations'
+        END AS preason
+      FROM p),
+pl AS (SELECT payload_id, CAST(NULL AS INTEGER) AS item_index, prov AS source_name, source_series_id,
+              preason AS reason FROM q WHERE preason IS NOT NULL),
+a AS (SELECT payload_id, prov, source_series_id, range_start, range_end,
+             CAST(json_extract(body, '$.observations') AS JSON[]) AS arr FROM q WHERE preason IS NULL),
+i AS (SELECT payload_id, prov, source_series_id, range_start, range_end,
+             generate_subscripts(arr, 1) - 1 AS item_index, unnest(arr) AS item FROM a),
+k AS (SELECT *, '$."' || source_series_id || '"' AS key_path FROM i),
+v AS (SELECT *,
+        CASE WHEN prov = 'FRED' THEN json_extract_string(item, '$.date')
+             ELSE json_extract_string(item, '$.d') END AS d,
+        CASE WHEN prov = 'FRED' THEN json_extract_string(item, '$.value')
+             WHEN json_exists(item, key_path) THEN
+               CASE WHEN json_type(json_extract(item, key_path)) = 'OBJECT'
+                    THEN json_extract_string(json_extract(item, key_path), '$.v')
+                    ELSE json_extract_string(item, key_path) END
+             ELSE json_extract_string(item, '$.v') END AS raw
+      FROM k),
+r AS (SELECT payload_id, CAST(item_index AS INTEGER) AS item_index, prov AS source_name, source_series_id,
+        CASE WHEN d IS NULL THEN 'missing_date'
+             WHEN NOT regexp_full_match(d, '[0-9]{4}-[0-9]{2}-[0-9]{2}') OR try_cast(d AS DATE) IS NULL
+               THEN 'bad_date'
+             WHEN raw IS NULL OR (prov = 'FRED' AND raw = '.') THEN 'missing_value'
+             WHEN try_cast(raw AS DECIMAL(20,6)) IS NULL THEN 'non_numeric'
+             WHEN (range_start IS NOT NULL AND try_cast(d AS DATE) < range_start)
+               OR (range_end IS NOT NULL AND try_cast(d AS DATE) > range_end) THEN 'out_of_range'
+        END AS reason
+      FROM v)
+SELECT * FROM pl
+UNION ALL
+SELECT * FROM r WHERE reason IS NOT NULL"""
+
 PARSE_FRED_METADATA_SQL = """
 WITH p AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY payload_id) AS rn
                           FROM payloads WHERE kind = 'metadata') WHERE rn = 1),

@@ -89,8 +89,8 @@ def observation_items(payloads: DataFrame) -> DataFrame:
     arr = F.col("j.observations")
     payload_reason = (F.when(F.col("http_status") != 200, F.lit("http_error"))
                       .when(F.col("body").isNull(), F.lit("bad_json"))
-                      .when(F.col("j._corrupt_record").isNotNull() & ~is_json_object(F.col("body")),
-                            F.lit("bad_json"))
+                      .when((F.col("j").isNull() | F.col("j._corrupt_record").isNotNull())
+                            & ~is_json_object(F.col("body")), F.lit("bad_json"))
                       .when(arr.isNull() | (F.size(arr) == 0), F.lit("no_observations")))
     rows = (parsed.withColumn("payload_reason", payload_reason)
             .select("payload_id", "provider", "source_series_id", "fetched_at", "range_start", "range_end",
