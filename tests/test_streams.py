@@ -35,7 +35,7 @@ def test_stream_ingest_equals_batch_upsert_across_restart(spark, small_dir):
     got = streams.stream_ingest_payloads(spark, small_dir, landing=landing, root=root, max_files_per_trigger=2)
 
     want = ingest_plans.upsert_observations(spark, small_dir)
-    cols = ["series_id", "observation_date", "value", "quality_flag"]
+    cols = ["series_id", "observation_date", "value", "quality_flag", "created_at", "updated_at"]
     assert sorted(tuple(r) for r in got.select(*cols).collect()) == \
         sorted(tuple(r) for r in want.select(*cols).collect())
 

@@ -120,14 +120,16 @@ def latest_per_key(items: DataFrame) -> DataFrame:
 
     A hash aggregation with map-side partial aggregation, so a heavily polled
     series sends one partial winner per task and key rather than every item.
-    ``n_items`` counts the items behind each key (their sum is the batch size).
+    ``n_items`` counts the items behind each key (their sum is the batch size);
+    ``first_seen`` is the earliest fetch that carried the key.
     """
     order = F.struct(*[F.col(c) for c in WINNER_ORDER])
     return (items.groupBy("series_id", "observation_date")
             .agg(F.max_by(F.struct("value", *WINNER_ORDER), order).alias("w"),
-                 F.count("*").alias("n_items"))
+                 F.count("*").alias("n_items"), F.min("fetched_at").alias("first_seen"))
             .select("series_id", "observation_date", "w.value",
-                    F.col("w.fetched_at").alias("fetched_at"), "w.payload_id", "w.item_index", "n_items"))
+                    F.col("w.fetched_at").alias("fetched_at"), "w.payload_id", "w.item_index", "n_items",
+                    "first_seen"))
 
 
 def merge_observations(obs: DataFrame, winners: DataFrame, run_ts=None) -> DataFrame:
@@ -135,10 +137,12 @@ def merge_observations(obs: DataFrame, winners: DataFrame, run_ts=None) -> DataF
 
     Existing rows keep quality_flag and created_at; value and updated_at change
     even when the value is equal.  ``run_ts`` stamps the changed rows; by default
-    they are stamped with the winning item's fetch time, which makes a replay of
-    the same payloads reproduce the table exactly.
+    updated_at is the winning item's fetch time and a new row's created_at the
+    first fetch that carried its key, which makes a replay of the same payloads
+    (in any order or split) reproduce the table exactly.
     """
     stamp = F.lit(run_ts).cast("timestamp") if run_ts is not None else F.col("b.fetched_at")
+    first = F.lit(run_ts).cast("timestamp") if run_ts is not None else F.col("b.first_seen")
     o = obs.select(*OBSERVATION_COLUMNS).alias("o")
     b = winners.alias("b")
     joined = o.join(b, (F.col("o.series_id") == F.col("b.series_id"))
@@ -149,7 +153,7 @@ def merge_observations(obs: DataFrame, winners: DataFrame, run_ts=None) -> DataF
         F.coalesce(F.col("o.observation_date"), F.col("b.observation_date")).alias("observation_date"),
         F.when(in_batch, F.col("b.value")).otherwise(F.col("o.value")).cast("decimal(20,6)").alias("value"),
         F.col("o.quality_flag").alias("quality_flag"),
-        F.coalesce(F.col("o.created_at"), stamp).alias("created_at"),
+        F.coalesce(F.col("o.created_at"), first).alias("created_at"),
         F.when(in_batch, stamp).otherwise(F.col("o.updated_at")).alias("updated_at"))
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import importlib
 
-PLAN_MODULES = ("fx", "timeseries", "rollups", "quality", "ingest", "geo", "search", "graph")
+PLAN_MODULES = ("fx", "timeseries", "rollups", "quality", "ingest", "geo", "search", "graph", "streams")
 
 
 def all_expected_sql() -> dict[str, str]:

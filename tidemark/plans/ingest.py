@@ -287,6 +287,50 @@ SELECT * FROM pl
 UNION ALL
 SELECT * FROM r WHERE reason IS NOT NULL"""
 
+UPSERT_OBSERVATIONS_SQL = """
+WITH p AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY payload_id) AS rn
+                          FROM payloads WHERE kind = 'observations') WHERE rn = 1),
+q AS (SELECT *, upper(trim(source_name)) AS prov FROM p
+      WHERE http_status = 200 AND body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'
+        AND json_type(json_extract(body, '$.observations')) = 'ARRAY'),
+a AS (SELECT payload_id, prov, source_series_id, fetched_at, range_start, range_end,
+             CAST(json_extract(body, '$.observations') AS JSON[]) AS arr FROM q),
+i AS (SELECT payload_id, prov, source_series_id, fetched_at, range_start, range_end,
+             generate_subscripts(arr, 1) - 1 AS item_index, unnest(arr) AS item FROM a),
+k AS (SELECT *, '$."' || source_series_id || '"' AS key_path FROM i),
+v AS (SELECT *,
+        CASE WHEN prov = 'FRED' THEN json_extract_string(item, '$.date')
+             ELSE json_extract_string(item, '$.d') END AS d,
+        CASE WHEN prov = 'FRED' THEN json_extract_string(item, '$.value')
+             WHEN json_exists(item, key_path) THEN
+               CASE WHEN json_type(json_extract(item, key_path)) = 'OBJECT'
+                    THEN json_extract_string(json_extract(item, key_path), '$.v')
+                    ELSE json_extract_string(item, key_path) END
+             ELSE json_extract_string(item, '$.v') END AS raw
+      FROM k),
+ok AS (SELECT payload_id, item_index, prov, source_series_id, fetched_at, CAST(d AS DATE) AS observation_date,
+              CAST(raw AS DECIMAL(20,6)) AS value
+       FROM v
+       WHERE regexp_full_match(d, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_cast(d AS DATE) IS NOT NULL
+         AND raw IS NOT NULL AND NOT (prov = 'FRED' AND raw = '.') AND try_cast(raw AS DECIMAL(20,6)) IS NOT NULL
+         AND (range_start IS NULL OR try_cast(d AS DATE) >= range_start)
+         AND (range_end IS NULL OR try_cast(d AS DATE) <= range_end)),
+b AS (SELECT s.series_id, ok.* FROM ok
+      JOIN providers pr ON upper(trim(pr.source_name)) = ok.prov
+      JOIN series_meta s ON s.source_id = pr.source_id AND s.source_series_id = ok.source_series_id),
+w AS (SELECT * FROM (SELECT b.*, row_number() OVER (PARTITION BY series_id, observation_date
+                                                    ORDER BY fetched_at DESC, payload_id DESC, item_index DESC) AS r,
+                            min(fetched_at) OVER (PARTITION BY series_id, observation_date) AS first_seen
+                     FROM b) WHERE r = 1)
+SELECT coalesce(o.series_id, w.series_id) AS series_id,
+  coalesce(o.observation_date, w.observation_date) AS observation_date,
+  CASE WHEN w.series_id IS NOT NULL THEN w.value ELSE o.value END AS value,
+  o.quality_flag,
+  coalesce(o.created_at, w.first_seen) AS created_at,
+  CASE WHEN w.series_id IS NOT NULL THEN w.fetched_at ELSE o.updated_at END AS updated_at
+FROM observations o FULL OUTER JOIN w
+  ON o.series_id = w.series_id AND o.observation_date = w.observation_date"""
+
 PARSE_FRED_METADATA_SQL = """
 WITH p AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY payload_id) AS rn
                           FROM payloads WHERE kind = 'metadata') WHERE rn = 1),

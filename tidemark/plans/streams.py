@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators.ingest import OBSERVATION_COLUMNS
+from tidemark.plans.ingest import UPSERT_OBSERVATIONS_SQL
 from tidemark.session import shared_dir
 from tidemark.sources.tables import Warehouse
 from tidemark.streaming import ingest as S
@@ -40,3 +41,8 @@ def stream_revision_summary(spark: SparkSession, base_dir: str, landing: str | N
         max_files_per_trigger = max_files_per_trigger or 4
     S.run_revision_stream(spark, landing, root, f"{root}/_checkpoint", max_files_per_trigger)
     return S.revision_summary(spark.read.parquet(f"{root}/value_state"))
+
+
+# Expected-result SQL (DuckDB dialect): after every payload is applied the
+# warehouse equals the batch upsert of the whole landing zone.
+STREAM_INGEST_PAYLOADS_SQL = UPSERT_OBSERVATIONS_SQL

@@ -71,7 +71,8 @@ def merge_with_provenance(current: DataFrame, winners: DataFrame) -> DataFrame:
     """Keep, per key, the stored row or the batch winner, whichever comes later.
 
     Rows without provenance (loaded before streaming started) always yield to a
-    batch item, as in a plain upsert.
+    batch item, as in a plain upsert.  A row the stream created keeps the earliest
+    fetch that carried its key as created_at, whatever order batches arrive in.
     """
     c = current.alias("c")
     b = winners.alias("b")
@@ -79,8 +80,12 @@ def merge_with_provenance(current: DataFrame, winners: DataFrame) -> DataFrame:
                     & (F.col("c.observation_date") == F.col("b.observation_date")), "full_outer")
     c_key = F.struct(F.col("c.src_fetched_at"), F.col("c.src_payload_id"), F.col("c.src_item_index"))
     b_key = F.struct(F.col("b.fetched_at"), F.col("b.payload_id"), F.col("b.item_index"))
-    take_b = F.col("b.series_id").isNotNull() & (
-        F.col("c.series_id").isNull() | F.col("c.src_payload_id").isNull() | (b_key > c_key))
+    in_b = F.col("b.series_id").isNotNull()
+    take_b = in_b & (F.col("c.series_id").isNull() | F.col("c.src_payload_id").isNull() | (b_key > c_key))
+    from_stream = F.coalesce(F.col("c.created_by_stream"), F.lit(True))
+    created = (F.when(F.col("c.series_id").isNull(), F.col("b.first_seen"))
+               .when(from_stream & in_b, F.least(F.col("c.created_at"), F.col("b.first_seen")))
+               .otherwise(F.col("c.created_at")))
 
     def pick(from_batch: F.Column, stored: F.Column) -> F.Column:
         return F.when(take_b, from_batch).otherwise(stored)
@@ -90,11 +95,12 @@ def merge_with_provenance(current: DataFrame, winners: DataFrame) -> DataFrame:
         F.coalesce(F.col("c.observation_date"), F.col("b.observation_date")).alias("observation_date"),
         pick(F.col("b.value"), F.col("c.value")).cast("decimal(20,6)").alias("value"),
         F.col("c.quality_flag").alias("quality_flag"),
-        F.coalesce(F.col("c.created_at"), F.col("b.fetched_at")).alias("created_at"),
+        created.alias("created_at"),
         pick(F.col("b.fetched_at"), F.col("c.updated_at")).alias("updated_at"),
         pick(F.col("b.fetched_at"), F.col("c.src_fetched_at")).alias("src_fetched_at"),
         pick(F.col("b.payload_id"), F.col("c.src_payload_id")).alias("src_payload_id"),
-        pick(F.col("b.item_index"), F.col("c.src_item_index")).alias("src_item_index"))
+        pick(F.col("b.item_index"), F.col("c.src_item_index")).alias("src_item_index"),
+        from_stream.alias("created_by_stream"))
 
 
 class IngestBatchWriter:
@@ -142,7 +148,8 @@ def seed_stream_tables(spark: SparkSession, root: str, series: DataFrame, observ
     series.write.mode("overwrite").parquet(f"{root}/series_meta")
     prov = [F.lit(None).cast("timestamp").alias("src_fetched_at"),
             F.lit(None).cast("bigint").alias("src_payload_id"),
-            F.lit(None).cast("int").alias("src_item_index")]
+            F.lit(None).cast("int").alias("src_item_index"),
+            F.lit(False).alias("created_by_stream")]
     write_partitioned(observations.select(*ops.OBSERVATION_COLUMNS, *prov).withColumn("year", F.year("observation_date")),
                       f"{root}/observations", "year", ("series_id", "observation_date"))
     refresh_monthly_rollup(observations, f"{root}/monthly_rollup")
