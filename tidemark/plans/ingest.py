@@ -404,3 +404,14 @@ SELECT s.series_id, s.source_series_id, count(*) AS n_rows, count(o.value) AS n_
   min(o.observation_date) AS first_date, max(o.observation_date) AS last_date
 FROM observations o JOIN series_meta s ON s.series_id = o.series_id
 GROUP BY s.series_id, s.source_series_id"""
+
+
+def _daily_report_sql() -> str:
+    from tidemark.plans.quality import FRESHNESS_SUMMARY_SQL
+    merged = "WITH merged AS (" + UPSERT_OBSERVATIONS_SQL + "),\n"
+    body = FRESHNESS_SUMMARY_SQL.replace("FROM observations GROUP BY series_id", "FROM merged GROUP BY series_id")
+    assert body.startswith("WITH ")
+    return merged + body[len("WITH "):]
+
+
+DAILY_UPDATE_WITH_REPORT_SQL = _daily_report_sql()
