@@ -46,3 +46,13 @@ def stream_revision_summary(spark: SparkSession, base_dir: str, landing: str | N
 # Expected-result SQL (DuckDB dialect): after every payload is applied the
 # warehouse equals the batch upsert of the whole landing zone.
 STREAM_INGEST_PAYLOADS_SQL = UPSERT_OBSERVATIONS_SQL
+
+_VALID_ITEMS_SQL = UPSERT_OBSERVATIONS_SQL[:UPSERT_OBSERVATIONS_SQL.index("b AS (SELECT s.series_id")].rstrip().rstrip(",")
+
+STREAM_REVISION_SUMMARY_SQL = _VALID_ITEMS_SQL + """
+SELECT source_series_id, observation_date, count(*) AS fetch_count, count(DISTINCT value) AS distinct_values,
+  first(value ORDER BY fetched_at, payload_id, item_index) AS first_value,
+  first(value ORDER BY fetched_at DESC, payload_id DESC, item_index DESC) AS last_value,
+  min(value) AS min_value, max(value) AS max_value,
+  min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at
+FROM ok GROUP BY source_series_id, observation_date"""
