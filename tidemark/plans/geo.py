@@ -185,3 +185,70 @@ ADMIN1_BOUNDARIES_SQL = """
 SELECT 'USA' AS country_code, statefp AS admin_1_code, name AS admin_1_name, geom FROM state_shapes
 UNION ALL
 SELECT 'CAN', pruid, prname, geom FROM province_shapes"""
+
+_RINGS_CTE = """
+layers AS (
+  SELECT 'us_states' AS layer, statefp AS region_code, geom FROM state_shapes
+  UNION ALL SELECT 'ca_provinces', pruid, geom FROM province_shapes
+  UNION ALL SELECT 'us_counties', geoid, geom FROM county_shapes),
+ok AS (SELECT * FROM layers WHERE geom IS NOT NULL AND len(flatten(flatten(geom))) > 0),
+polys AS (SELECT layer, region_code, unnest(geom) AS poly FROM ok),
+rings0 AS (SELECT layer, region_code, unnest(poly) AS ring, generate_subscripts(poly, 1) AS ring_i FROM polys),
+rings AS (SELECT layer, region_code, ring_i,
+            CASE WHEN len(ring) > 0 AND (ring[1].x <> ring[len(ring)].x OR ring[1].y <> ring[len(ring)].y)
+                 THEN list_append(ring, ring[1]) ELSE ring END AS r
+          FROM rings0),
+ring_terms AS (
+  SELECT layer, region_code, CASE WHEN ring_i = 1 THEN 1 ELSE -1 END AS s,
+    coalesce(list_sum(list_transform(range(1, len(r)), lambda i: r[i].x * r[i + 1].y - r[i + 1].x * r[i].y)), 0) / 2 AS a,
+    coalesce(list_sum(list_transform(range(1, len(r)), lambda i: (r[i].x + r[i + 1].x) * (r[i].x * r[i + 1].y - r[i + 1].x * r[i].y))), 0) / 6 AS mx,
+    coalesce(list_sum(list_transform(range(1, len(r)), lambda i: (r[i].y + r[i + 1].y) * (r[i].x * r[i + 1].y - r[i + 1].x * r[i].y))), 0) / 6 AS my
+  FROM rings),
+centroids AS (
+  SELECT layer, region_code, sum(s * sign(a) * mx) / sum(s * abs(a)) AS cx, sum(s * sign(a) * my) / sum(s * abs(a)) AS cy
+  FROM ring_terms GROUP BY layer, region_code)"""
+
+REGION_CENTROID_SQL = "WITH " + _RINGS_CTE + """
+SELECT layer, region_code, cx, cy, printf('POINT(%.10f %.10f)', cx, cy) AS wkt FROM centroids"""
+
+_HAVERSINE = ("2 * 6371.0088 * asin(least(1.0, sqrt(pow(sin(radians({lat2} - {lat1}) / 2), 2) + "
+              "cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2))))")
+
+PAIR_DISTANCE_SQL = "WITH " + _RINGS_CTE + """
+SELECT s.series_id, s.geography, """ + _HAVERSINE.format(lat1="s.location.lat", lon1="s.location.lon",
+                                                          lat2="c.cy", lon2="c.cx") + """ AS distance_km
+FROM series_meta s JOIN centroids c
+  ON c.layer = CASE split_part(s.geography, '-', 1) WHEN 'USA' THEN 'us_states' WHEN 'CAN' THEN 'ca_provinces' END
+ AND c.region_code = substr(s.geography, 5)
+WHERE s.location.lon IS NOT NULL AND s.location.lat IS NOT NULL
+  AND (s.geography LIKE 'USA-%' OR s.geography LIKE 'CAN-%')"""
+
+SERIES_WITHIN_RADIUS_SQL = "WITH " + _RINGS_CTE + """,
+d AS (SELECT c.region_code AS statefp, s.series_id, """ + _HAVERSINE.format(
+    lat1="c.cy", lon1="c.cx", lat2="s.location.lat", lon2="s.location.lon") + """ AS distance_km
+      FROM centroids c, series_meta s
+      WHERE c.layer = 'us_states' AND s.location.lon IS NOT NULL AND s.location.lat IS NOT NULL)
+SELECT * FROM d WHERE distance_km <= 250 ORDER BY statefp, distance_km, series_id"""
+
+NEAREST_SERIES_SQL = "WITH " + _RINGS_CTE + """,
+d AS (SELECT c.region_code AS statefp, s.series_id, """ + _HAVERSINE.format(
+    lat1="c.cy", lon1="c.cx", lat2="s.location.lat", lon2="s.location.lon") + """ AS distance_km
+      FROM centroids c, series_meta s
+      WHERE c.layer = 'us_states' AND s.location.lon IS NOT NULL AND s.location.lat IS NOT NULL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY statefp ORDER BY distance_km, series_id) AS INTEGER) AS rank FROM d)
+SELECT statefp, rank, series_id, distance_km FROM r WHERE rank <= 5"""
+
+REGION_AREA_SQL = "WITH " + _RINGS_CTE + """,
+sph AS (
+  SELECT layer, region_code, CASE WHEN ring_i = 1 THEN 1 ELSE -1 END AS s,
+    abs(coalesce(list_sum(list_transform(range(1, len(r)), lambda i: radians(r[i + 1].x - r[i].x)
+        * (2 + sin(radians(r[i].y)) + sin(radians(r[i + 1].y))))), 0)) * 6371.0088 * 6371.0088 / 2 AS km2
+  FROM rings),
+areas AS (
+  SELECT t.layer, t.region_code, t.area_sq_deg, s.area_km2 FROM
+    (SELECT layer, region_code, sum(s * abs(a)) AS area_sq_deg FROM ring_terms GROUP BY layer, region_code) t
+    JOIN (SELECT layer, region_code, sum(s * km2) AS area_km2 FROM sph GROUP BY layer, region_code) s
+      ON s.layer = t.layer AND s.region_code = t.region_code),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY layer ORDER BY area_sq_deg DESC, region_code)
+                          AS INTEGER) AS rank_in_layer FROM areas)
+SELECT layer, region_code, area_sq_deg, area_km2, rank_in_layer FROM ranked WHERE rank_in_layer <= 5"""
