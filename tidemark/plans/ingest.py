@@ -182,6 +182,13 @@ def ingest_custom_source(spark: SparkSession, base_dir: str) -> DataFrame:
     return store.observations().join(ids, "series_id", "left_semi")
 
 
+def ingest_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the warehouse trails the newest landed observation of each series."""
+    wh = Warehouse(spark, base_dir)
+    items = P.valid_items(P.observation_items(wh.payloads))
+    return quality.ingest_lag(items, wh.observations, wh.series_meta, wh.providers)
+
+
 def write_observations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store the fact table by year (sorted by key) and read it back."""
     path = f"{shared_dir(spark, 'observations')}/observations"
@@ -415,3 +422,18 @@ def _daily_report_sql() -> str:
 
 
 DAILY_UPDATE_WITH_REPORT_SQL = _daily_report_sql()
+
+
+# Valid observation items of both providers, as a WITH list ending in ``ok``.
+VALID_ITEMS_CTE = UPSERT_OBSERVATIONS_SQL[:UPSERT_OBSERVATIONS_SQL.index("b AS (SELECT s.series_id")].rstrip().rstrip(",")
+
+INGEST_LAG_SQL = VALID_ITEMS_CTE + """,
+landed AS (SELECT pr.source_id, ok.source_series_id, max(ok.observation_date) AS landed_latest,
+                  max(ok.fetched_at) AS last_fetched_at
+           FROM ok JOIN providers pr ON upper(trim(pr.source_name)) = ok.prov
+           GROUP BY pr.source_id, ok.source_series_id),
+stored AS (SELECT series_id, max(observation_date) AS warehouse_latest FROM observations GROUP BY series_id)
+SELECT s.series_id, s.source_series_id, l.landed_latest, st.warehouse_latest, l.last_fetched_at,
+  CAST(date_diff('day', st.warehouse_latest, l.landed_latest) AS INTEGER) AS lag_days
+FROM series_meta s JOIN landed l ON l.source_id = s.source_id AND l.source_series_id = s.source_series_id
+LEFT JOIN stored st ON st.series_id = s.series_id"""

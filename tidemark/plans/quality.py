@@ -67,14 +67,6 @@ def series_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.series_gaps(wh.observations, wh.series_meta)
 
 
-def ingest_lag(spark: SparkSession, base_dir: str) -> DataFrame:
-    """How far the warehouse trails the newest landed observation of each series."""
-    from tidemark.sources import payloads as P
-    wh = Warehouse(spark, base_dir)
-    items = P.valid_items(P.observation_items(wh.payloads))
-    return ops.ingest_lag(items, wh.observations, wh.series_meta, wh.providers)
-
-
 def _controlled_lists(spark: SparkSession, base_dir: str):
     stored_schema = cat.CATALOG_SCHEMA.replace("created_timestamp timestamp",
                                                "created_timestamp timestamp_ntz")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators.ingest import OBSERVATION_COLUMNS
-from tidemark.plans.ingest import UPSERT_OBSERVATIONS_SQL
+from tidemark.plans.ingest import UPSERT_OBSERVATIONS_SQL, VALID_ITEMS_CTE
 from tidemark.session import shared_dir
 from tidemark.sources.tables import Warehouse
 from tidemark.streaming import ingest as S
@@ -47,9 +47,7 @@ def stream_revision_summary(spark: SparkSession, base_dir: str, landing: str | N
 # warehouse equals the batch upsert of the whole landing zone.
 STREAM_INGEST_PAYLOADS_SQL = UPSERT_OBSERVATIONS_SQL
 
-_VALID_ITEMS_SQL = UPSERT_OBSERVATIONS_SQL[:UPSERT_OBSERVATIONS_SQL.index("b AS (SELECT s.series_id")].rstrip().rstrip(",")
-
-STREAM_REVISION_SUMMARY_SQL = _VALID_ITEMS_SQL + """
+STREAM_REVISION_SUMMARY_SQL = VALID_ITEMS_CTE + """
 SELECT source_series_id, observation_date, count(*) AS fetch_count, count(DISTINCT value) AS distinct_values,
   first(value ORDER BY fetched_at, payload_id, item_index) AS first_value,
   first(value ORDER BY fetched_at DESC, payload_id DESC, item_index DESC) AS last_value,
