@@ -252,3 +252,23 @@ areas AS (
 ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY layer ORDER BY area_sq_deg DESC, region_code)
                           AS INTEGER) AS rank_in_layer FROM areas)
 SELECT layer, region_code, area_sq_deg, area_km2, rank_in_layer FROM ranked WHERE rank_in_layer <= 5"""
+
+LOAD_BOUNDARIES_SQL = """
+WITH layers AS (
+  SELECT 'us_states' AS layer, statefp AS region_code, name AS region_name,
+         CAST(NULL AS VARCHAR) AS parent_code, geom FROM state_shapes
+  UNION ALL SELECT 'ca_provinces', pruid, prname, NULL, geom FROM province_shapes
+  UNION ALL SELECT 'us_counties', geoid, namelsad, statefp, geom FROM county_shapes),
+ok AS (SELECT * FROM layers WHERE geom IS NOT NULL AND len(flatten(flatten(geom))) > 0),
+closed AS (
+  SELECT layer, region_code, region_name, parent_code,
+    list_transform(geom, lambda poly: list_transform(poly, lambda ring:
+      CASE WHEN len(ring) > 0 AND (ring[1].x <> ring[len(ring)].x OR ring[1].y <> ring[len(ring)].y)
+           THEN list_append(ring, ring[1]) ELSE ring END)) AS geom
+  FROM ok)
+SELECT layer, region_code, region_name, parent_code, geom,
+  list_min(list_transform(flatten(flatten(geom)), lambda p: p.x)) AS min_x,
+  list_max(list_transform(flatten(flatten(geom)), lambda p: p.x)) AS max_x,
+  list_min(list_transform(flatten(flatten(geom)), lambda p: p.y)) AS min_y,
+  list_max(list_transform(flatten(flatten(geom)), lambda p: p.y)) AS max_y
+FROM closed"""
