@@ -272,3 +272,46 @@ SELECT layer, region_code, region_name, parent_code, geom,
   list_min(list_transform(flatten(flatten(geom)), lambda p: p.y)) AS min_y,
   list_max(list_transform(flatten(flatten(geom)), lambda p: p.y)) AS max_y
 FROM closed"""
+
+
+def _inside_sql(ring: str, px: str, py: str) -> str:
+    cross = (f"CASE WHEN (({ring}[i].y > {py}) <> ({ring}[i + 1].y > {py})) AND ({px} < ({ring}[i + 1].x - {ring}[i].x)"
+             f" * ({py} - {ring}[i].y) / ({ring}[i + 1].y - {ring}[i].y) + {ring}[i].x) THEN 1 ELSE 0 END")
+    return (f"(len({ring}) >= 4 AND list_sum(list_transform(range(1, len({ring})), lambda i: {cross})) % 2 = 1)")
+
+
+def _on_edge_sql(ring: str, px: str, py: str) -> str:
+    a, b = f"{ring}[i]", f"{ring}[i + 1]"
+    cond = (f"(({b}.x - {a}.x) * ({py} - {a}.y) - ({b}.y - {a}.y) * ({px} - {a}.x)) = 0 "
+            f"AND {px} BETWEEN least({a}.x, {b}.x) AND greatest({a}.x, {b}.x) "
+            f"AND {py} BETWEEN least({a}.y, {b}.y) AND greatest({a}.y, {b}.y)")
+    return f"(len({ring}) >= 2 AND len(list_filter(range(1, len({ring})), lambda i: {cond})) > 0)"
+
+
+POINTS_IN_REGIONS_SQL = ("""
+WITH admin AS (
+  SELECT 'USA' AS country_code, statefp AS admin_1_code, geom FROM state_shapes
+  UNION ALL SELECT 'CAN', pruid, geom FROM province_shapes),
+closed AS (
+  SELECT country_code, admin_1_code,
+    list_transform(geom, lambda poly: list_transform(poly, lambda ring:
+      CASE WHEN len(ring) > 0 AND (ring[1].x <> ring[len(ring)].x OR ring[1].y <> ring[len(ring)].y)
+           THEN list_append(ring, ring[1]) ELSE ring END)) AS geom
+  FROM admin WHERE geom IS NOT NULL AND len(flatten(flatten(geom))) > 0),
+polys AS (SELECT country_code, admin_1_code, unnest(geom) AS poly FROM closed),
+pts AS (SELECT series_id, location.lon AS px, location.lat AS py FROM series_meta
+        WHERE location.lon IS NOT NULL AND location.lat IS NOT NULL),
+hits AS (
+  SELECT DISTINCT p.series_id, g.country_code, g.admin_1_code
+  FROM pts p, polys g
+  WHERE len(g.poly) > 0
+    AND """ + _inside_sql("g.poly[1]", "p.px", "p.py") + """
+    AND NOT """ + _on_edge_sql("g.poly[1]", "p.px", "p.py") + """
+    AND len(list_filter(list_slice(g.poly, 2, len(g.poly)), lambda h: """
+    + _inside_sql("h", "p.px", "p.py") + " OR " + _on_edge_sql("h", "p.px", "p.py") + """)) = 0),
+last_day AS (SELECT series_id, max(observation_date) AS d FROM observations WHERE value IS NOT NULL GROUP BY series_id),
+latest AS (SELECT o.series_id, CAST(o.value AS DOUBLE) AS v FROM observations o
+           JOIN last_day l ON l.series_id = o.series_id AND l.d = o.observation_date)
+SELECT h.country_code, h.admin_1_code, count(*) AS n_series, count(l.v) AS n_with_value, avg(l.v) AS avg_latest_value
+FROM hits h LEFT JOIN latest l ON l.series_id = h.series_id
+GROUP BY h.country_code, h.admin_1_code""")
