@@ -315,3 +315,63 @@ latest AS (SELECT o.series_id, CAST(o.value AS DOUBLE) AS v FROM observations o
 SELECT h.country_code, h.admin_1_code, count(*) AS n_series, count(l.v) AS n_with_value, avg(l.v) AS avg_latest_value
 FROM hits h LEFT JOIN latest l ON l.series_id = h.series_id
 GROUP BY h.country_code, h.admin_1_code""")
+
+
+def _strictly_inside_geom_sql(geom: str, px: str, py: str) -> str:
+    holes_clear = (f"len(list_filter(list_slice(q, 2, len(q)), lambda h: {_inside_sql('h', px, py)} "
+                   f"OR {_on_edge_sql('h', px, py)})) = 0")
+    return (f"(len(list_filter({geom}, lambda q: len(q) > 0 AND {_inside_sql('q[1]', px, py)} "
+            f"AND NOT {_on_edge_sql('q[1]', px, py)} AND {holes_clear})) > 0)")
+
+
+def _first_vertex_inside_sql(inner: str, outer: str) -> str:
+    return (f"(len(list_filter({inner}, lambda p: len(p) > 0 AND len(p[1]) > 0 AND "
+            f"{_strictly_inside_geom_sql(outer, 'p[1][1].x', 'p[1][1].y')})) > 0)")
+
+
+_CLOSE = ("list_transform(geom, lambda poly: list_transform(poly, lambda ring: "
+          "CASE WHEN len(ring) > 0 AND (ring[1].x <> ring[len(ring)].x OR ring[1].y <> ring[len(ring)].y) "
+          "THEN list_append(ring, ring[1]) ELSE ring END))")
+_EDGES = ("unnest(flatten(list_transform(flatten(geom), lambda r: list_transform(range(1, len(r)), "
+          "lambda i: {'x1': r[i].x, 'y1': r[i].y, 'x2': r[i + 1].x, 'y2': r[i + 1].y}))))")
+_BOX = ", ".join(f"list_{f}(list_transform(flatten(flatten(geom)), lambda v: v.{a})) AS {a}{s}"
+                 for f, a, s in (("min", "x", "0"), ("max", "x", "1"), ("min", "y", "0"), ("max", "y", "1")))
+
+
+def _touch_sql(a: str, b: str) -> str:
+    """Segments a and b (x1, y1, x2, y2 fields) share a point, given overlapping boxes."""
+    def side(seg: str, px: str, py: str) -> str:
+        return f"sign(({seg}.x2 - {seg}.x1) * ({py} - {seg}.y1) - ({seg}.y2 - {seg}.y1) * ({px} - {seg}.x1))"
+    return (f"{side(a, b + '.x1', b + '.y1')} * {side(a, b + '.x2', b + '.y2')} <= 0 AND "
+            f"{side(b, a + '.x1', a + '.y1')} * {side(b, a + '.x2', a + '.y2')} <= 0")
+
+
+INTERSECTS_JOIN_SQL = ("""
+WITH cc AS (SELECT geoid AS code, statefp AS parent, """ + _CLOSE + """ AS geom FROM county_shapes
+            WHERE geom IS NOT NULL AND len(flatten(flatten(geom))) > 0),
+sc AS (SELECT statefp AS code, """ + _CLOSE + """ AS geom FROM state_shapes
+       WHERE geom IS NOT NULL AND len(flatten(flatten(geom))) > 0),
+cb AS (SELECT code, parent, geom, """ + _BOX + """ FROM cc),
+sb AS (SELECT code, geom, """ + _BOX + """ FROM sc),
+ce AS (SELECT code, """ + _EDGES + """ AS e FROM cc),
+se AS (SELECT code, """ + _EDGES + """ AS f FROM sc),
+ce2 AS (SELECT code, {'x1': e.x1, 'y1': e.y1, 'x2': e.x2, 'y2': e.y2} AS e,
+               least(e.x1, e.x2) AS lx, greatest(e.x1, e.x2) AS hx, least(e.y1, e.y2) AS ly, greatest(e.y1, e.y2) AS hy
+        FROM ce),
+se2 AS (SELECT code, f, least(f.x1, f.x2) AS lx, greatest(f.x1, f.x2) AS hx,
+               least(f.y1, f.y2) AS ly, greatest(f.y1, f.y2) AS hy FROM se),
+touch AS (
+  SELECT DISTINCT ce2.code AS geoid, se2.code AS statefp
+  FROM ce2 JOIN se2 ON ce2.hx >= se2.lx AND se2.hx >= ce2.lx AND ce2.hy >= se2.ly AND se2.hy >= ce2.ly
+  WHERE """ + _touch_sql("ce2.e", "se2.f") + """),
+boxes AS (
+  SELECT cb.code AS geoid, sb.code AS statefp, cb.parent, cb.geom AS cg, sb.geom AS sg
+  FROM cb JOIN sb ON cb.x1 >= sb.x0 AND sb.x1 >= cb.x0 AND cb.y1 >= sb.y0 AND sb.y1 >= cb.y0),
+hits AS (
+  SELECT geoid, statefp FROM touch
+  UNION
+  SELECT b.geoid, b.statefp FROM boxes b
+  WHERE (b.geoid, b.statefp) NOT IN (SELECT (geoid, statefp) FROM touch)
+    AND (""" + _first_vertex_inside_sql("b.cg", "b.sg") + " OR " + _first_vertex_inside_sql("b.sg", "b.cg") + """))
+SELECT h.geoid, h.statefp, c.parent = h.statefp AS same_state
+FROM hits h JOIN cc c ON c.code = h.geoid""")
