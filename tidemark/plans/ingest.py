@@ -437,3 +437,47 @@ SELECT s.series_id, s.source_series_id, l.landed_latest, st.warehouse_latest, l.
   CAST(date_diff('day', st.warehouse_latest, l.landed_latest) AS INTEGER) AS lag_days
 FROM series_meta s JOIN landed l ON l.source_id = s.source_id AND l.source_series_id = s.source_series_id
 LEFT JOIN stored st ON st.series_id = s.series_id"""
+
+DAILY_INGEST_RUN_SQL = (
+    "WITH rej AS (SELECT * FROM (" + INGEST_REJECTS_SQL + ")),\n"
+    "fm AS (SELECT 'FRED' AS prov, source_series_id FROM (" + PARSE_FRED_METADATA_SQL + ")),\n"
+    "vm AS (SELECT 'VALET' AS prov, source_series_id FROM (" + PARSE_VALET_METADATA_SQL + ")),\n"
+    "items AS (SELECT * FROM (" + VALID_ITEMS_CTE + "\nSELECT * FROM ok)),\n" + """
+meta AS (SELECT DISTINCT prov, source_series_id FROM (SELECT * FROM fm UNION ALL SELECT * FROM vm)),
+pl AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY payload_id) AS rn
+                      FROM payloads WHERE kind = 'observations') WHERE rn = 1),
+plstat AS (
+  SELECT prov, source_series_id,
+    count(DISTINCT payload_id) FILTER (WHERE NOT failed) AS ok_payloads,
+    count(DISTINCT payload_id) FILTER (WHERE failed) AS failed_payloads
+  FROM (SELECT payload_id, source_series_id, upper(trim(source_name)) AS prov,
+               CASE WHEN http_status <> 200 OR body IS NULL THEN true
+                    WHEN NOT json_valid(body) THEN true
+                    ELSE json_type(body) <> 'OBJECT' END AS failed
+        FROM pl)
+  GROUP BY prov, source_series_id),
+named AS (SELECT DISTINCT upper(trim(source_name)) AS prov, source_series_id FROM payloads),
+ser AS (SELECT s.series_id, s.source_series_id, pr.source_name, upper(trim(pr.source_name)) AS prov
+        FROM series_meta s JOIN providers pr ON pr.source_id = s.source_id),
+vi AS (SELECT ser.series_id, i.observation_date FROM items i
+       JOIN ser ON ser.prov = i.prov AND ser.source_series_id = i.source_series_id),
+fetched AS (SELECT series_id, count(*) AS n FROM vi GROUP BY series_id),
+keys AS (SELECT DISTINCT series_id, observation_date FROM vi),
+present AS (SELECT DISTINCT series_id, observation_date FROM observations),
+kstat AS (SELECT k.series_id, count(*) FILTER (WHERE p.series_id IS NULL) AS ins,
+                 count(*) FILTER (WHERE p.series_id IS NOT NULL) AS upd
+          FROM keys k LEFT JOIN present p ON p.series_id = k.series_id AND p.observation_date = k.observation_date
+          GROUP BY k.series_id),
+rstat AS (SELECT source_name AS prov, source_series_id, count(*) AS n FROM rej GROUP BY 1, 2)
+SELECT ser.source_name, ser.source_series_id, ser.series_id,
+  CASE WHEN m.prov IS NULL OR coalesce(ps.ok_payloads, 0) = 0 THEN 'failed'
+       WHEN coalesce(ps.failed_payloads, 0) > 0 OR coalesce(r.n, 0) > 0 THEN 'partial'
+       ELSE 'success' END AS status,
+  coalesce(f.n, 0) AS records_fetched, coalesce(k.ins, 0) AS records_inserted,
+  coalesce(k.upd, 0) AS records_updated, coalesce(r.n, 0) AS records_rejected
+FROM named n JOIN ser ON ser.prov = n.prov AND ser.source_series_id = n.source_series_id
+LEFT JOIN meta m ON m.prov = ser.prov AND m.source_series_id = ser.source_series_id
+LEFT JOIN plstat ps ON ps.prov = ser.prov AND ps.source_series_id = ser.source_series_id
+LEFT JOIN rstat r ON r.prov = ser.prov AND r.source_series_id = ser.source_series_id
+LEFT JOIN fetched f ON f.series_id = ser.series_id
+LEFT JOIN kstat k ON k.series_id = ser.series_id""")
