@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,17 +44,17 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
 
     Jobs that cut lineage or stage intermediate tables write here, never to a
     machine-local temporary folder, so that work survives the loss of an executor.
-    The location comes from ``spark.checkpoint.dir``; it must be set by the cluster
-    (or, in tests, by the test session).
+    The location comes from ``spark.checkpoint.dir``, scheme included.  Only a local
+    session without that setting gets a temporary folder of its own.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or \
-        spark.sparkContext.getCheckpointDir()
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder")
-    if base.startswith("file:"):
-        base = base[len("file:"):]
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder")
+        base = tempfile.mkdtemp(prefix="tidemark-")
+        spark.conf.set("spark.checkpoint.dir", base)
     path = f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
+    if "://" not in path and not path.startswith("file:"):
         os.makedirs(path, exist_ok=True)
     return path
 
