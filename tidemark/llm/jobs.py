@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm import bitsliced, graphsearch, mixing, quality, simhash
+from tidemark.llm import bitsliced, bpe, graphsearch, lines, mixing, personal, quality, simhash, warc
 from tidemark.operators.storage import stage
+from tidemark.session import shared_dir
 from tidemark.sources.tables import read_table
 
 
@@ -62,3 +65,47 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def best_quantised_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 5 best vectors by quantised inner product for every fiftieth vector, exactly."""
     return bitsliced.exact_top_k(read_table(spark, base_dir, "embeddings"), F.expr("vec_id % 50 = 0"), 5)
+
+
+def encoded_documents(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Number of tokens of every document, with digests of its ids and of the text they decode to."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    decoded = bpe.decode(bpe.encode(read_table(spark, base_dir, "documents"), path), path)
+    ids = F.concat_ws(" ", F.col("ids").cast("array<string>"))
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def deduplicated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier document or line has, up to two edits."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text", F.size(F.split("text", "\n", -1)).alias("n_lines"))
+    return lines.without_repeated_lines(docs)
+
+
+def archived_pages(spark: SparkSession, base_dir: str, date: str = "2026-11-05T00:00:00Z") -> DataFrame:
+    """Write all pages to web archives, read them back and state how each was recorded."""
+    payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
+    pages = read_table(spark, base_dir, "pages").select("page_id", "url", payload.alias("payload"))
+    pages = warc.with_revisits(pages).withColumn("payload_digest", warc.base32_sha1(F.col("payload")))
+    captures = warc.assemble(warc.read_archives(warc.write_archives(pages, shared_dir(spark, "archives"), date)))
+    block, page_of = F.col("response.block"), lambda uri: F.split_part(uri, F.lit(":"), F.lit(3)).cast("long")
+    stated = F.regexp_extract(warc.http_header(block), r"Content-Length: (\d+)", 1).cast("long")
+    return captures.select(page_of("capture_id").alias("page_id"), stated.alias("payload_bytes"),
+                           F.split_part("response.payload_digest", F.lit(":"), F.lit(2)).alias("payload_digest"),
+                           F.col("response.type").alias("record_type"), page_of("response.refers_to").alias("refers_to"))
+
+
+def documents_with_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document, how much personal data of each kind it holds and where."""
+    docs = read_table(spark, base_dir, "documents")
+    spans = personal.personal_data(docs)
+    kinds = F.array(*map(F.lit, personal.KINDS))
+    place = F.struct(F.array_position(kinds, F.col("kind")).alias("order"), "start", "end", "kind")
+    listed = lambda places: F.array_join(F.transform(F.array_sort(places), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    per_doc = spans.groupBy("doc_id").agg(
+        *[F.count_if(F.col("usual") & (F.col("kind") == k)).alias(f"n_{k}") for k in personal.KINDS],
+        F.collect_list(F.when(F.col("usual"), place)).alias("usual"), F.collect_list(place).alias("spans"))
+    return (docs.select("doc_id").join(per_doc, "doc_id", "left")
+            .select("doc_id", *[F.coalesce(f"n_{k}", F.lit(0)).cast("long").alias(f"n_{k}") for k in personal.KINDS],
+                    F.sha2(F.coalesce(listed("usual"), F.lit("")), 256).alias("base_sha256"),
+                    F.coalesce(listed("spans"), F.lit("")).alias("spans")))
