@@ -19,35 +19,35 @@ MAX_EDITS = 2
 MIN_CHARS = 20    # shorter lines (headings, markers, blanks) say too little to be repeats
 
 
-def segment_bounds(length: Column, max_edits: int) -> list[tuple[Column, Column]]:
-    """Start (from 0) and size of each segment of a line; later segments take the remainder."""
-    n = max_edits + 1
-    short = F.floor(length / n)
-    longer = n - length % n   # index of the first segment that is one character longer
-    return [((i * short + F.greatest(i - longer, F.lit(0))).cast("int"), (short + (i >= longer).cast("int")).cast("int"))
-            for i in (F.lit(k) for k in range(n))]
+def once(value: Column, use) -> Column:
+    """``use(value)`` with value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
-def segment_keys(line: Column, max_edits: int) -> list[Column]:
-    """What a line is indexed by: its length, the segment's number and its characters."""
-    length = F.char_length(line)
-    return [F.xxhash64(length, F.lit(i), F.substr(line, start + 1, size))
-            for i, (start, size) in enumerate(segment_bounds(length, max_edits))]
+def looked_up(max_edits: int) -> list[tuple[int, int, int]]:
+    """(gap, segment, shift) of the substrings that can match a segment of a line ``gap`` characters shorter.
+
+    A segment can be off its place by at most the edits before it and, counted from the
+    end, by those after it; other shifts are covered by another segment.
+    """
+    return [(gap, i, shift) for gap in range(max_edits + 1) for i in range(max_edits + 1)
+            for shift in range(max(-i, gap - (max_edits - i)), min(i, gap + (max_edits - i)) + 1)]
 
 
-def probe_keys(line: Column, max_edits: int) -> list[Column]:
-    """What a line looks up to find all lines that are as long or shorter by up to ``max_edits``.
+def line_keys(lines: DataFrame, places: list[tuple[int, int, int]]) -> DataFrame:
+    """``key, code`` for each of ``lines(line, code)`` and each place in it, as :func:`looked_up` lists them.
 
-    With ``gap`` characters less, segment i can be off its place by at most i edits before
-    it and max_edits - i after it; other shifts are covered by another segment.
+    A key holds a line length, the number of a segment and its characters.  Segments are
+    of equal length, but for the last ones, which take one character more if need be.
     """
-    keys = []
-    for gap in range(max_edits + 1):
-        length = F.char_length(line) - gap
-        for i, (start, size) in enumerate(segment_bounds(length, max_edits)):
-            for shift in range(max(-i, gap - (max_edits - i)), min(i, gap + (max_edits - i)) + 1):
-                keys.append(F.xxhash64(length, F.lit(i), F.substr(line, start + (shift + 1), size)))
-    return keys
+    parts = max(segment for _, segment, _ in places) + 1
+    place = F.explode(F.array(*[F.struct(*[F.lit(x).alias(name) for x, name in zip(place, ("gap", "segment", "shift"))])
+                                for place in places])).alias("place")
+    length, segment = F.char_length("line") - F.col("place.gap"), F.col("place.segment")
+    size, spare = F.floor(length / parts).cast("int"), parts - length % parts
+    start = segment * size + F.greatest(segment - spare, F.lit(0)) + F.col("place.shift")
+    chars = F.substr("line", start + 1, size + (segment >= spare).cast("int"))
+    return lines.select("line", "code", place).select(F.xxhash64(length, segment, chars).alias("key"), "code")
 
 
 def within_edits(a: Column, b: Column, max_edits: int) -> Column:
@@ -60,13 +60,12 @@ def within_edits(a: Column, b: Column, max_edits: int) -> Column:
     """
     width = 2 * max_edits + 1
     band = (1 << width) - 1
-    one = lambda value, use: F.transform(F.array(value), use)[0]  # computes value once, however often it is used
 
     def step(chars: Column, levels: Column, j: Column) -> Column:
-        match = one(F.get(chars["b"], j), lambda char: sum(
+        match = once(F.get(chars["b"], j), lambda char: sum(
             (F.when(F.get(chars["a"], j + (d - max_edits)) == char, F.lit(1 << d)).otherwise(F.lit(0))
              for d in range(width)), F.lit(0)))
-        return one(match, lambda same: advance(levels, same))
+        return once(match, lambda same: advance(levels, same))
 
     def advance(levels: Column, same: Column) -> Column:
         out = [levels[0].bitwiseAND(same)]
@@ -77,7 +76,7 @@ def within_edits(a: Column, b: Column, max_edits: int) -> Column:
         return F.array(*out)
 
     start = [sum(1 << (max_edits + d) for d in range(e + 1)) for e in range(max_edits + 1)]
-    ended = one(F.struct(F.split(a, "").alias("a"), F.split(b, "").alias("b")), lambda chars: F.aggregate(
+    ended = once(F.struct(F.split(a, "").alias("a"), F.split(b, "").alias("b")), lambda chars: F.aggregate(
         F.sequence(F.lit(0), F.char_length(b) - 1), F.array(*map(F.lit, start)), lambda levels, j: step(chars, levels, j)))
     gap = F.char_length(a) - F.char_length(b)
     reached = F.call_function("getbit", ended[max_edits], gap + max_edits) == 1
@@ -90,13 +89,9 @@ def similar_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     ``code`` is the line's 64-bit hash.  Repeated lines are merged before anything is
     looked up, so a line costs the same however often it occurs.
     """
-    index, probe = segment_keys(F.col("line"), max_edits), probe_keys(F.col("line"), max_edits)
-    keys = [k.alias(f"k{i}") for i, k in enumerate(index + probe)]
-    once = (lines.select("code", *keys).groupBy("code").agg(*[F.max(f"k{i}").alias(f"k{i}") for i in range(len(keys))]))
-    side = F.posexplode(F.array(*[F.col(f"k{i}") for i in range(len(keys))])).alias("at", "key")
-    rows = once.select("code", side)
-    held = rows.filter(F.col("at") < len(index)).select("key", F.col("code").alias("src"))
-    asked = rows.filter(F.col("at") >= len(index)).select("key", F.col("code").alias("dst"))
+    different = lines.select("line", "code").distinct()
+    held = line_keys(different, [(0, segment, 0) for segment in range(max_edits + 1)]).withColumnRenamed("code", "src")
+    asked = line_keys(different, looked_up(max_edits)).withColumnRenamed("code", "dst")
     pairs = stage(held.join(asked, "key").filter("src <> dst")
                   .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct(), "line-pairs")
     wanted = stage(pairs.select(F.explode(F.array("src", "dst")).alias("code")).distinct(), "line-codes")
@@ -134,11 +129,10 @@ def lines_to_keep(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
             .groupBy("doc_id", "text_code").agg(F.collect_set("at").alias("gone")))
     n_lines = places.groupBy("doc_id", "text_code").agg((F.max("at") + 1).alias("n"))
     # Sorted numbers of removed lines become one flag per line by filling the gaps between them.
-    stops = F.concat(F.array(F.lit(-1)), F.array_sort("gone"))
-    runs = F.transform(stops, lambda x, i: F.concat(
-        F.when(i > 0, F.array(F.lit(False))).otherwise(F.array().cast("array<boolean>")),
-        F.array_repeat(F.lit(True), F.coalesce(F.get(stops, i + 1), F.col("n")) - x - 1)))
-    return gone.join(n_lines, ["doc_id", "text_code"]).select("doc_id", "text_code", F.flatten(runs).alias("keep"))
+    keep = once(F.concat(F.array(F.lit(-1)), F.array_sort("gone")), lambda stops: F.flatten(F.transform(
+        stops, lambda x, i: F.concat(F.array_repeat(F.lit(False), (i > 0).cast("int")),
+                                     F.array_repeat(F.lit(True), F.coalesce(F.get(stops, i + 1), F.col("n")) - x - 1)))))
+    return gone.join(n_lines, ["doc_id", "text_code"]).select("doc_id", "text_code", keep.alias("keep"))
 
 
 def without_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
