@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators import ingest as ops
+from tidemark.operators.storage import stage
 from tidemark.sources import payloads as P
 
 METADATA_FIELDS = ("payload_id", "source_series_id", "fetched_at", "series_name", "series_description",
@@ -110,10 +111,13 @@ def _attach_source(df: DataFrame, src: DataFrame) -> DataFrame:
 def ingest_custom_source(store, payloads: DataFrame, providers: DataFrame, adapter: ProviderAdapter,
                          now) -> DataFrame:
     """Register the provider and its series, then upsert its observations into ``store``."""
-    registry = register_provider(providers, adapter, now)
+    known = store.providers(providers)
+    added = stage(register_provider(known, adapter, now).join(known.select("source_id"), "source_id", "left_anti")
+                  .select(*known.columns), "new-provider")
+    store.add_providers(added)
+    registry = store.providers(providers)
     incoming, _ = adapter_batch(payloads, adapter, registry, store.series())
     _, new_rows = ops.register_series(store.series(), incoming)
-    from tidemark.operators.storage import stage
     store.append_series(stage(new_rows, "custom-series"))
     _, items = adapter_batch(payloads, adapter, registry, store.series())
     store.upsert(ops.latest_per_key(items))

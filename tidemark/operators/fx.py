@@ -240,7 +240,8 @@ def affordability_ratio(obs: DataFrame, series: DataFrame,
     """
     spark = obs.sparkSession
     pairs_df = F.broadcast(spark.createDataFrame(list(pairs), "price_series string, income_series string"))
-    ids = series.select("series_id", "source_series_id")
+    listed = sorted({native_id for pair in pairs for native_id in pair})
+    ids = series.filter(F.col("source_series_id").isin(listed)).select("series_id", "source_series_id")
     vals = obs.select("series_id", "observation_date", "value").join(ids, "series_id")
     price = (vals.join(pairs_df, vals.source_series_id == pairs_df.price_series)
              .select("price_series", "income_series", "observation_date",

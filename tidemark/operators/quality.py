@@ -184,11 +184,11 @@ def red_flags(obs: DataFrame, series: DataFrame, fx: DataFrame, as_of) -> DataFr
                             "observation_date", F.col("usd_per_fx").alias("metric")))
 
     w = Window.partitionBy("series_id").orderBy("observation_date")
-    nonnull = obs.filter(F.col("value").isNotNull()).select("series_id", "observation_date", v.alias("v"))
+    nonnull = obs.filter(F.col("value").isNotNull()).select("series_id", "observation_date", F.col("value").alias("v"))
     prev = F.lag("v").over(w)
     jumps = (nonnull.withColumn("p", prev)
-             .withColumn("metric", F.abs(F.col("v") - F.col("p")) / F.abs(F.col("p")))
-             .filter((F.col("p") != 0) & (F.col("metric") > 0.5))
+             .filter((F.col("p") != 0) & (2 * F.abs(F.col("v") - F.col("p")) > F.abs(F.col("p"))))  # decimals: half is half
+             .withColumn("metric", F.try_divide(F.abs(F.col("v") - F.col("p")).cast("double"), F.abs(F.col("p")).cast("double")))
              .select(F.lit("jump_over_50pct").alias("flag"), "series_id", "observation_date", "metric"))
 
     prof = observation_profile(obs)
@@ -289,13 +289,21 @@ def constraint_violations(providers: DataFrame, series: DataFrame, obs: DataFram
 
 
 # Largest spacing in days between consecutive observations that a frequency allows
-# (weekends and a holiday for daily data, the longest month, quarter and half year).
+# (weekends and one holiday for daily data, the longest month, quarter and half year).
 MAX_SPACING_DAYS = {"D": 4, "B": 4, "W": 7, "BW": 14, "M": 31, "Q": 92, "SA": 184, "A": 366}
 
 
+def weekdays_before(day: Column) -> Column:
+    """Number of Mondays to Fridays from a fixed Monday up to, not including, ``day``."""
+    n = F.datediff(day, F.lit("1900-01-01").cast("date"))
+    return 5 * F.floor(n / 7) + F.least(F.pmod(n, F.lit(7)), F.lit(5))
+
+
 def series_gaps(obs: DataFrame, series: DataFrame) -> DataFrame:
     """Spans between consecutive observations longer than the series' frequency allows.
 
+    Daily series may miss one weekday, a holiday; other frequencies go by calendar days.
+
     One window per series ordered by date (bounded by the calendar, as every
     window over the fact table here).
     """
@@ -314,7 +322,9 @@ def series_gaps(obs: DataFrame, series: DataFrame) -> DataFrame:
                     F.col("observation_date").alias("gap_end"),
                     F.datediff(F.col("observation_date"), F.col("gap_start")).alias("gap_days"),
                     limit.alias("max_spacing_days"))
-            .filter(F.col("gap_days") > F.col("max_spacing_days")))
+            .filter(F.when(F.col("frequency").isin("D", "B"),
+                           weekdays_before(F.col("gap_end")) - weekdays_before(F.date_add("gap_start", 1)) > 1)
+                    .otherwise(F.col("gap_days") > F.col("max_spacing_days"))))
 
 
 def ingest_lag(items: DataFrame, obs: DataFrame, series: DataFrame, providers: DataFrame) -> DataFrame:

@@ -31,25 +31,35 @@ class WarehouseStore:
         return f"{self.root}/{name}"
 
     @classmethod
-    def seeded(cls, spark: SparkSession, snapshot_dir: str, root: str | None = None) -> "WarehouseStore":
+    def seeded(cls, spark: SparkSession, snapshot_dir: str, root: str | None = None,
+               facts: bool = True) -> "WarehouseStore":
         """A store initialised from a read-only snapshot of the tables.
 
         Writes one copy of the series registry, the observation table (by year)
         and the run log into ``root`` (a fresh folder in the shared checkpoint
-        area by default).
+        area by default).  Jobs that only touch the registry leave out the observations (``facts``).
         """
         store = cls(spark, root or shared_dir(spark, "warehouse"))
         wh = Warehouse(spark, snapshot_dir)
         wh.series_meta.write.mode("overwrite").parquet(store.path("series_meta"))
         wh.ingestion_log.write.mode("overwrite").parquet(store.path("ingestion_log"))
-        write_partitioned(wh.observations.select(*OBSERVATION_COLUMNS).withColumn("year", F.year("observation_date")),
-                          store.path("observations"), "year", ("series_id", "observation_date"))
+        if facts:
+            write_partitioned(wh.observations.select(*OBSERVATION_COLUMNS).withColumn("year", F.year("observation_date")),
+                              store.path("observations"), "year", ("series_id", "observation_date"))
         return store
 
     # Reads -----------------------------------------------------------------
     def series(self) -> DataFrame:
         return self.spark.read.parquet(self.path("series_meta"))
 
+    def providers(self, known: DataFrame) -> DataFrame:
+        """``known`` providers and those that were added to this store."""
+        added = self.path("providers")
+        return known.unionByName(self.spark.read.parquet(added)) if table_exists(self.spark, added) else known
+
+    def add_providers(self, rows: DataFrame) -> None:
+        rows.write.mode("append").parquet(self.path("providers"))
+
     def observations(self, years=None) -> DataFrame:
         df = self.spark.read.parquet(self.path("observations"))
         if years is not None:

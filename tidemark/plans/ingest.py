@@ -53,8 +53,8 @@ def infer_units(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every dropped observation payload or item with its reason."""
-    return P.ingest_rejects(Warehouse(spark, base_dir).payloads)
+    """Write every dropped observation payload or item to a quarantine table, with its reason, and return it."""
+    return stage(P.ingest_rejects(Warehouse(spark, base_dir).payloads), "quarantine")
 
 
 def resolve_source(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -63,14 +63,14 @@ def resolve_source(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.resolve_source(wh.payloads, wh.providers)
 
 
-def register_series(spark: SparkSession, base_dir: str) -> DataFrame:
+def register_series(spark: SparkSession, base_dir: str, store: WarehouseStore | None = None) -> DataFrame:
     """Register series seen in metadata payloads; return every series with its id.
 
     New series are appended to the store's series table, so running the job
     again on the same payloads registers nothing new.
     """
     wh = Warehouse(spark, base_dir)
-    store = WarehouseStore.seeded(spark, base_dir)
+    store = store or WarehouseStore.seeded(spark, base_dir, facts=False)
     incoming = ops.incoming_series(wh.payloads, wh.providers)
     registry, new_rows = ops.register_series(store.series(), incoming)
     new_rows = stage(new_rows, "new-series")

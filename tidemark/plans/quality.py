@@ -175,8 +175,8 @@ LEFT JOIN providers p ON p.source_id = s.source_id"""
 
 RED_FLAGS_SQL = "WITH " + _PROFILE_CTE + "," + NORMALIZED_FX_CTE + """,
 nn AS (
-  SELECT series_id, observation_date, CAST(value AS DOUBLE) AS v,
-    lag(CAST(value AS DOUBLE)) OVER (PARTITION BY series_id ORDER BY observation_date) AS p
+  SELECT series_id, observation_date, value AS v,
+    lag(value) OVER (PARTITION BY series_id ORDER BY observation_date) AS p
   FROM observations WHERE value IS NOT NULL),
 vals AS (
   SELECT o.series_id, o.observation_date, o.value, s.source_series_id
@@ -184,8 +184,8 @@ vals AS (
 SELECT 'fx_out_of_range' AS flag, series_id, observation_date, usd_per_fx AS metric
   FROM fx WHERE usd_per_fx > 10 OR usd_per_fx < 0.1
 UNION ALL
-SELECT 'jump_over_50pct', series_id, observation_date, abs(v - p) / abs(p)
-  FROM nn WHERE p <> 0 AND abs(v - p) / abs(p) > 0.5
+SELECT 'jump_over_50pct', series_id, observation_date, CAST(abs(v - p) AS DOUBLE) / CAST(abs(p) AS DOUBLE)
+  FROM nn WHERE p <> 0 AND 2 * abs(v - p) > abs(p)
 UNION ALL
 SELECT 'null_share_over_5pct', series_id, NULL, nulls / n FROM prof WHERE nulls / n > 0.05
 UNION ALL
@@ -268,7 +268,9 @@ g AS (SELECT series_id, observation_date AS gap_end,
 SELECT g.series_id, s.source_series_id, s.frequency, g.gap_start, g.gap_end,
   CAST(date_diff('day', g.gap_start, g.gap_end) AS INTEGER) AS gap_days, s.max_spacing_days
 FROM g JOIN s ON s.series_id = g.series_id
-WHERE g.gap_start IS NOT NULL AND date_diff('day', g.gap_start, g.gap_end) > s.max_spacing_days"""
+WHERE g.gap_start IS NOT NULL AND CASE WHEN s.frequency IN ('D', 'B')
+  THEN len(list_filter(range(g.gap_start + INTERVAL 1 DAY, g.gap_end::TIMESTAMP, INTERVAL 1 DAY), lambda d: isodow(d) < 6)) > 1
+  ELSE date_diff('day', g.gap_start, g.gap_end) > s.max_spacing_days END"""
 
 CATALOG_VALIDATE_SQL = """
 WITH fields AS (

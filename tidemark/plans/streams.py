@@ -40,7 +40,7 @@ def stream_revision_summary(spark: SparkSession, base_dir: str, landing: str | N
         landing = S.land_payloads(Warehouse(spark, base_dir).payloads, f"{root}/_landing")
         max_files_per_trigger = max_files_per_trigger or 4
     S.run_revision_stream(spark, landing, root, f"{root}/_checkpoint", max_files_per_trigger)
-    return S.revision_summary(spark.read.parquet(f"{root}/value_state"))
+    return S.revision_summary(S.value_state(spark, root))
 
 
 # Expected-result SQL (DuckDB dialect): after every payload is applied the

@@ -54,11 +54,6 @@ def is_json_object(body: Column) -> Column:
     return F.json_object_keys(body).isNotNull()
 
 
-def _iso_date(text: Column) -> Column:
-    """A valid yyyy-mm-dd calendar date, else NULL (2026-02-31 is not a date)."""
-    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
-
-
 def _in_range(d: Column) -> Column:
     lo, hi = F.col("range_start"), F.col("range_end")
     return (lo.isNull() | (d >= lo)) & (hi.isNull() | (d <= hi))
@@ -86,7 +81,9 @@ def observation_items(payloads: DataFrame) -> DataFrame:
     j = F.from_json(F.col("body"), OBS_JSON_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
     parsed = base.select("payload_id", "provider", "source_series_id", "fetched_at", "range_start", "range_end",
                          "http_status", "body", j.alias("j"))
-    arr = F.col("j.observations")
+    # One item that is no object voids the typed array; then each item is read by itself.
+    loose = F.from_json(F.col("body"), "struct<observations: array<string>>")["observations"]
+    arr = F.coalesce(F.col("j.observations"), F.transform(loose, lambda x: F.from_json(x, "map<string, string>")))
     payload_reason = (F.when(F.col("http_status") != 200, F.lit("http_error"))
                       .when(F.col("body").isNull(), F.lit("bad_json"))
                       .when((F.col("j").isNull() | F.col("j._corrupt_record").isNotNull())
@@ -145,7 +142,8 @@ def valid_items(items: DataFrame, provider: str | None = None) -> DataFrame:
 
 def parse_observations(payloads: DataFrame, provider: str) -> DataFrame:
     """Valid observation items of one provider: (payload_id, item_index, id, fetched_at, date, value)."""
-    return valid_items(observation_items(payloads), provider).select(*PARSED_COLUMNS)
+    own = payloads.filter(provider_name() == provider)  # before parsing: other providers' bodies aren't read
+    return valid_items(observation_items(own)).select(*PARSED_COLUMNS)
 
 
 def parse_fred_observations(payloads: DataFrame) -> DataFrame:
@@ -158,7 +156,8 @@ def parse_valet_observations(payloads: DataFrame) -> DataFrame:
 
 def parse_all_observations(payloads: DataFrame) -> DataFrame:
     """Valid items of both providers, with the provider name."""
-    return valid_items(observation_items(payloads)).select(*PARSED_COLUMNS, "provider")
+    known = payloads.filter(provider_name().isin(FRED, VALET))
+    return valid_items(observation_items(known)).select(*PARSED_COLUMNS, "provider")
 
 
 def rejects_of(items: DataFrame) -> DataFrame:

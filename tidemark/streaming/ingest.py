@@ -170,11 +170,11 @@ def run_ingest_stream(spark: SparkSession, landing: str, root: str, checkpoint:
 
 
 class RevisionBatchWriter:
-    """``foreachBatch`` function keeping the per-date revision summary current.
+    """``foreachBatch`` function that keeps what each batch adds to the revision summary.
 
-    State is a table keyed by (source_series_id, observation_date, value) with the
-    item count and the first and last provenance of that value; the summary per
-    date is an aggregation of it.  Batches in any order give the same state.
+    A batch writes its payload ids and its values into partitions of its own.  When it is
+    replayed after a stop, wherever that came, it leaves out only what other batches have
+    applied and replaces both partitions, so every fetch counts once.
     """
 
     def __init__(self, root: str):
@@ -185,29 +185,22 @@ class RevisionBatchWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = stage(_new_payloads(batch, self.path("applied_payloads")), "revision-batch")
-        if fresh.limit(1).count() == 0:
-            return
-        items = P.parse_all_observations(fresh)
+        fresh = P.unique_payloads(batch)
+        if table_exists(spark, self.path("applied_payloads")):
+            earlier = spark.read.parquet(self.path("applied_payloads")).filter(F.col("batch_id") != batch_id)
+            fresh = fresh.join(earlier.select("payload_id"), "payload_id", "left_anti")
+        fresh = stage(fresh, "revision-batch")
         key = F.struct("fetched_at", "payload_id", "item_index")
-        delta = (items.groupBy("source_series_id", "observation_date", "value")
-                 .agg(F.count("*").alias("n"), F.min(key).alias("first_key"), F.max(key).alias("last_key")))
-        state_path = self.path("value_state")
-        if table_exists(spark, state_path):
-            touched = delta.select("source_series_id", "observation_date").distinct()
-            old = spark.read.parquet(state_path)
-            combined = (old.join(touched, ["source_series_id", "observation_date"], "left_semi")
-                        .unionByName(delta)
-                        .groupBy("source_series_id", "observation_date", "value")
-                        .agg(F.sum("n").alias("n"), F.min("first_key").alias("first_key"),
-                             F.max("last_key").alias("last_key")))
-            untouched = old.join(touched, ["source_series_id", "observation_date"], "left_anti")
-            new_state = stage(untouched.unionByName(combined), "revision-state")
-        else:
-            new_state = stage(delta, "revision-state")
-        new_state.write.mode("overwrite").parquet(state_path)
-        fresh.select("payload_id", F.lit(batch_id).alias("batch_id")) \
-            .write.mode("append").parquet(self.path("applied_payloads"))
+        values = (P.parse_all_observations(fresh).groupBy("source_series_id", "observation_date", "value")
+                  .agg(F.count("*").alias("n"), F.min(key).alias("first_key"), F.max(key).alias("last_key")))
+        values.write.mode("overwrite").parquet(self.path(f"values/batch_id={batch_id}"))
+        fresh.select("payload_id").write.mode("overwrite").parquet(self.path(f"applied_payloads/batch_id={batch_id}"))
+
+
+def value_state(spark: SparkSession, root: str) -> DataFrame:
+    """Every value seen for a series and date: how often, and its first and last provenance."""
+    return (spark.read.parquet(f"{root.rstrip('/')}/values").groupBy("source_series_id", "observation_date", "value")
+            .agg(F.sum("n").alias("n"), F.min("first_key").alias("first_key"), F.max("last_key").alias("last_key")))
 
 
 def revision_summary(state: DataFrame) -> DataFrame:
