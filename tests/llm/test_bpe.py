@@ -45,6 +45,8 @@ def test_split_like_the_library(library, texts):
 
 def test_round_trip_over_a_table(spark, library, monkeypatch):
     monkeypatch.setattr(bpe, "BLOCK_CHARS", 200)
+    monkeypatch.setattr(bpe, "WORD_ROWS", 1)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     texts = ["The cat's paw, isn't it?", "", None, "  \n ", "ÉTÉ 2024 ½ Straße", "a<|endoftext|>b <|startoftext|>", "x" * 5000,
              "''s 'tis they'll 'LL", "The cat's paw, isn't it?", *(f"word{i} and {i * 7}" for i in range(200))]
     df = spark.createDataFrame([(i, t, [1]) for i, t in enumerate(texts)], "doc_id long, text string, ids array<int>")
@@ -55,6 +57,7 @@ def test_round_trip_over_a_table(spark, library, monkeypatch):
         assert got[i].ids == ids
         assert got[i].decoded == library.decode(ids, skip_special_tokens=False)
     assert bpe.encode(df.limit(0), PATH).count() == 0
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
 def test_decode_ids_without_a_piece(spark, library):

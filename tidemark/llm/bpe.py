@@ -8,6 +8,7 @@ corpus, where every word is encoded.  The ids then go back to the blocks by posi
 from __future__ import annotations
 
 import json
+import os
 import unicodedata
 from collections.abc import Iterator
 from functools import cache
@@ -20,7 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, normalizers
 
-BLOCK_CHARS = 1 << 23
+BLOCK_CHARS = 1 << 23   # texts that share a list of distinct words
+WORD_ROWS = 100_000      # rows of the word table encoded at once
+SPLIT_CHARS = 1 << 19   # cut at once; this bounds what a task holds besides its block
 SPACE, LETTER, NUMBER, OTHER, MARKER = range(5)
 #: English endings that are words of their own after an apostrophe.
 ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
@@ -65,8 +68,8 @@ def word_spans(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(start), inside
 
 
-def split_block(texts: list[str], specials: list[str]) -> tuple[np.ndarray, pa.Array, np.ndarray]:
-    """Words per text, the block's distinct words (UTF-8), and each word as a position among them.
+def split_texts(texts: list[str], specials: list[str]) -> tuple[np.ndarray, pa.Array]:
+    """Words per text, and all words in UTF-8.
 
     Special tokens stand in the text as lone surrogates while it is cut, since no text can hold those.
     """
@@ -75,19 +78,30 @@ def split_block(texts: list[str], specials: list[str]) -> tuple[np.ndarray, pa.A
         for k, special in enumerate(specials):
             text = text.replace(special, chr(0xD800 + k))
         parts.append(lowered(text))
-    ends, joined = np.cumsum([len(t) + 1 for t in parts]), "\n".join(parts)
-    codes = np.frombuffer((joined + "\n").encode("utf-32-le", "surrogatepass"), np.uint32)
+    ends = np.cumsum([len(t) + 1 for t in parts])
+    codes = np.frombuffer(("\n".join(parts) + "\n").encode("utf-32-le", "surrogatepass"), np.uint32)
     starts, inside = word_spans(codes)
     counts = np.diff(np.searchsorted(starts, ends), prepend=0)
     if not len(starts):
-        return counts, pa.array([], pa.binary()), np.zeros(0, np.int32)
-    width = (1 + (codes >= 0x80) + (codes >= 0x800) + (codes >= 0x10000)) * inside
-    offsets = np.append(np.add.reduceat(width, starts), 0)
-    offsets = (np.cumsum(offsets) - offsets).astype(np.int32)
+        return counts, pa.array([], pa.binary())
+    width = inside * np.uint8(1) + (codes >= 0x80) * inside + (codes >= 0x800) * inside + (codes >= 0x10000) * inside
+    offsets = np.append(0, np.cumsum(np.add.reduceat(width, starts, dtype=np.int64))).astype(np.int32)
     data = codes[inside].tobytes().decode("utf-32-le", "surrogatepass").encode("utf-8", "surrogatepass")
-    words = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-    coded = words.dictionary_encode()
-    return counts, coded.dictionary, coded.indices.to_numpy()
+    return counts, pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def split_block(texts: list[str], specials: list[str]) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """Words per text, the block's distinct words, and each word as a position among them."""
+    found, part, held = [], [], 0
+    for text in texts:
+        if part and held + len(text) > SPLIT_CHARS:
+            found.append(split_texts(part, specials))
+            part, held = [], 0
+        part.append(text)
+        held += len(text)
+    found.append(split_texts(part, specials))
+    coded = pa.concat_arrays([words for _, words in found]).dictionary_encode()
+    return np.concatenate([counts for counts, _ in found]), coded.dictionary, coded.indices.to_numpy()
 
 
 def special_tokens(tokenizer: Tokenizer) -> list[str]:
@@ -102,7 +116,7 @@ def packed(values: np.ndarray) -> bytes:
 
 def unpacked(data: bytes, n: int) -> np.ndarray:
     planes = np.frombuffer(pa.decompress(data, decompressed_size=4 * n, codec="zstd", asbytes=True), np.uint8)
-    return np.ascontiguousarray(planes.reshape(4, n).T).view("<u4").ravel().astype(np.int64)
+    return np.ascontiguousarray(planes.reshape(4, n).T).view("<i4").ravel()
 
 
 def read_file(path: str) -> str:
@@ -150,28 +164,43 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
                 part = words[a:a + 50_000]
                 yield pa.RecordBatch.from_arrays([part, pa.array(np.full(len(part), block)), pa.array(
                     np.arange(a, a + len(part), dtype=np.int32))], ["word", "block", "position"])
+            pa.default_memory_pool().release_unused()
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(vocabulary)
-        for batch in batches:
-            words = [w.decode("utf-8", "surrogatepass") for w in batch.column(0).to_pylist()]
-            words = [specials[ord(w) - 0xD800] if "\ud800" <= w < "\ue000" and len(w) == 1 else w for w in words]
-            ids = [e.ids for e in tokenizer.encode_batch(words, add_special_tokens=False)]
+        """Rows come in order of words, so equal words are next to each other and are encoded together."""
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; threads would only hold memory
+        tokenizer, last_word, last_ids = Tokenizer.from_str(vocabulary), None, []
+
+        def encoded(rows: pa.Table) -> pa.RecordBatch:
+            nonlocal last_word, last_ids
+            coded = rows.column("word").combine_chunks().dictionary_encode()
+            words, ids = coded.dictionary.to_pylist(), []
+            for a in range(0, len(words), 4096):
+                plain = [w.decode("utf-8", "surrogatepass") for w in words[a:a + 4096] if w != last_word]
+                plain = [specials[ord(w) - 0xD800] if "\ud800" <= w < "\ue000" and len(w) == 1 else w for w in plain]
+                found = [e.ids for e in tokenizer.encode_batch(plain, add_special_tokens=False)]
+                ids += [last_ids, *found] if len(plain) < len(words[a:a + 4096]) else found  # known from the rows before
+            last_word, last_ids = words[-1], ids[-1]
             sizes, flat = np.fromiter(map(len, ids), np.int64, len(ids)), np.array([i for x in ids for i in x], np.int64)
-            places = batch.column(1)
-            word = np.repeat(np.arange(len(words)), np.diff(places.offsets.to_numpy()))
-            places = places.flatten()
-            block, position = places.field(0).to_numpy(), places.field(1).to_numpy()
+            first, word = np.cumsum(sizes) - sizes, coded.indices.to_numpy()
+            block, position = (rows.column(name).to_numpy() for name in ("block", "position"))
             order = np.argsort(block, kind="stable")
-            heads = np.flatnonzero(np.concatenate(([True], np.diff(block[order]) != 0)))
-            first = np.cumsum(sizes) - sizes
-            rows = []
-            for at in np.split(order, heads[1:]):
+            packs = []
+            for at in np.split(order, np.flatnonzero(np.diff(block[order])) + 1):
                 mine = word[at]
-                rows.append((block[at[0]], len(at), int(sizes[mine].sum()), packed(position[at]), packed(sizes[mine]),
-                             packed(flat[spread(first[mine], sizes[mine])])))
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)],
-                                             ["block", "n_words", "n_ids", "positions", "sizes", "ids"])
+                packs.append((block[at[0]], len(at), int(sizes[mine].sum()), packed(position[at]), packed(sizes[mine]),
+                              packed(flat[spread(first[mine], sizes[mine])])))
+            return pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*packs)],
+                                              ["block", "n_words", "n_ids", "positions", "sizes", "ids"])
+
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= WORD_ROWS:
+                yield encoded(pa.Table.from_batches(held))
+                held = []
+        if sum(map(len, held)):
+            yield encoded(pa.Table.from_batches(held))
 
     def coded_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, ids, texts in blocks(batches):
@@ -179,6 +208,7 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([ids], pa.list_(pa.int64())), pa.array([counts.tolist()]),
                                               pa.array([len(words)]), pa.array([packed(codes)])],
                                              ["block", "doc_ids", "counts", "n_distinct", "codes"])
+            pa.default_memory_pool().release_unused()
 
     def join_ids(texts: pa.Table, words: pa.Table) -> pa.Table:
         out = []
@@ -200,12 +230,13 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
             offsets = per_word[np.append(0, np.cumsum(counts))].astype(np.int32)
             ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat[spread(first[codes], sizes[codes])]))
             out.append(pa.table({"doc_id": pa.array(text["doc_ids"], pa.int64()), "ids": ids}))
+        pa.default_memory_pool().release_unused()
         schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32()))])
         return pa.concat_tables(out) if out else schema.empty_table()
 
-    # One row per distinct word, with its places: at most one in each block.
+    # The table of distinct words: a word has at most one row for each block, all of them together.
     table = (source.mapInArrow(distinct_words, "word binary, block long, position int")
-             .groupBy("word").agg(F.collect_list(F.struct("block", "position")).alias("places")))
+             .repartition("word").sortWithinPartitions("word"))
     encoded = table.mapInArrow(encode_words, "block long, n_words long, n_ids long, positions binary, sizes binary, ids binary")
     coded = source.mapInArrow(coded_texts, "block long, doc_ids array<long>, counts array<long>, n_distinct long, codes binary")
     return coded.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(join_ids, "doc_id long, ids array<int>")
@@ -214,7 +245,9 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 def spread(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Indices of all the runs that start at ``first`` and are ``sizes`` long, one after the other."""
     ends = np.cumsum(sizes)
-    return np.repeat(first - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)
+    out = np.repeat((first - (ends - sizes)).astype(np.int32), sizes)
+    out += np.arange(len(out), dtype=np.int32)
+    return out
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
