@@ -2,13 +2,16 @@
 
 Two lines within ``max_edits`` edits share at least one of max_edits + 1 segments, up to a
 small shift.  Lines are therefore indexed by their segments and looked up by the
-substrings that could match one, given both lengths.  Only the pairs found that way are
-compared, with a bit-parallel edit distance that follows a narrow band of diagonals.
+substrings that could match one, given both lengths.  Pairs found that way that also have
+about the same letters are compared, with a bit-parallel edit distance that follows a
+narrow band of diagonals.
 Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +20,9 @@ from tidemark.operators.storage import stage
 
 MAX_EDITS = 2
 MIN_CHARS = 20    # shorter lines (headings, markers, blanks) say too little to be repeats
+COMMON = "etaoinsrhldu"   # letters counted to tell lines apart that share a segment
+OTHERS = "cmfpgwybvkjxqz .,-01"
+FILTER_SLOTS = 1 << 18    # rows of 64 bits in the filter of wanted lines, whatever their number
 
 
 def once(value: Column, use) -> Column:
@@ -34,8 +40,26 @@ def looked_up(max_edits: int) -> list[tuple[int, int, int]]:
             for shift in range(max(-i, gap - (max_edits - i)), min(i, gap + (max_edits - i)) + 1)]
 
 
+def letter_marks(line: Column, letters: str) -> Column:
+    """Two bits for each of up to 32 letters, a Gray code of how often it occurs.
+
+    An edit adds one to or takes one from the counts of at most two letters, and so
+    changes at most two bits.
+    """
+    def bits(letter: str) -> Column:
+        n = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter), F.lit("")))
+        return n.bitwiseAND(2) + F.shiftright(n + 1, 1).bitwiseAND(1)
+
+    return reduce(Column.bitwiseOR, [F.shiftleft(bits(letter).cast("long"), 2 * i) for i, letter in enumerate(letters)])
+
+
+def alike(a: Column, b: Column, max_edits: int) -> Column:
+    """Whether the letter marks of two lines allow them to be within ``max_edits`` edits."""
+    return F.bit_count(a.bitwiseXOR(b)) <= 2 * max_edits
+
+
 def line_keys(lines: DataFrame, places: list[tuple[int, int, int]]) -> DataFrame:
-    """``key, code`` for each of ``lines(line, code)`` and each place in it, as :func:`looked_up` lists them.
+    """``key, code, marks`` for each of ``lines(line, code, marks)`` and each place in it, as :func:`looked_up` lists them.
 
     A key holds a line length, the number of a segment and its characters.  Segments are
     of equal length, but for the last ones, which take one character more if need be.
@@ -47,7 +71,7 @@ def line_keys(lines: DataFrame, places: list[tuple[int, int, int]]) -> DataFrame
     size, spare = F.floor(length / parts).cast("int"), parts - length % parts
     start = segment * size + F.greatest(segment - spare, F.lit(0)) + F.col("place.shift")
     chars = F.substr("line", start + 1, size + (segment >= spare).cast("int"))
-    return lines.select("line", "code", place).select(F.xxhash64(length, segment, chars).alias("key"), "code")
+    return lines.select("line", "code", "marks", place).select(F.xxhash64(length, segment, chars).alias("key"), "code", "marks")
 
 
 def within_edits(a: Column, b: Column, max_edits: int) -> Column:
@@ -83,22 +107,41 @@ def within_edits(a: Column, b: Column, max_edits: int) -> Column:
     return F.when(F.abs(gap) > max_edits, False).when(F.char_length(b) == 0, True).otherwise(reached)
 
 
+def probably_in(lines: DataFrame, codes: DataFrame) -> DataFrame:
+    """The rows of ``lines`` whose code is in ``codes(code)``, and a few others.
+
+    A filter of fixed size goes to every task, so that most lines need not be shuffled to
+    be found unwanted.  The more codes there are, the more other rows pass.
+    """
+    slot, bit = F.pmod("code", F.lit(FILTER_SLOTS)), F.pmod(F.shiftright("code", 32), F.lit(64)).cast("int")
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    slots = codes.groupBy(slot.alias("slot")).agg(F.bit_or(one).alias("bits"))
+    return (lines.join(F.broadcast(slots), slot == F.col("slot"))  # at most FILTER_SLOTS rows
+            .filter(F.col("bits").bitwiseAND(one) != 0).select(*lines.columns))
+
+
 def similar_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """Links ``src, dst`` between the hashes of different ``lines(line, code)`` within ``max_edits`` edits.
 
     ``code`` is the line's 64-bit hash.  Repeated lines are merged before anything is
-    looked up, so a line costs the same however often it occurs.
+    looked up, so a line costs the same however often it occurs.  Lines that share a
+    segment but differ in more letters than the edits allow are never paired.
     """
-    different = lines.select("line", "code").distinct()
-    held = line_keys(different, [(0, segment, 0) for segment in range(max_edits + 1)]).withColumnRenamed("code", "src")
-    asked = line_keys(different, looked_up(max_edits)).withColumnRenamed("code", "dst")
-    pairs = stage(held.join(asked, "key").filter("src <> dst")
-                  .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct(), "line-pairs")
+    different = lines.select("line", "code").distinct().withColumn("marks", letter_marks(F.col("line"), COMMON))
+    held = line_keys(different, [(0, segment, 0) for segment in range(max_edits + 1)]).toDF("key", "src", "src_marks")
+    asked = line_keys(different, looked_up(max_edits)).toDF("key", "dst", "dst_marks")
+    found = held.join(asked, "key").filter(alike(F.col("src_marks"), F.col("dst_marks"), max_edits) & (F.col("src") != F.col("dst")))
+    # Comparing takes long for so few bytes, so the pairs are spread over all tasks.
+    n_tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = stage(found.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
+                  .repartition(n_tasks), "line-pairs")
     wanted = stage(pairs.select(F.explode(F.array("src", "dst")).alias("code")).distinct(), "line-codes")
-    texts = stage(lines.join(wanted, "code", "left_semi").select("code", "line").distinct(), "line-texts")
-    return (pairs.join(texts.select(F.col("code").alias("src"), F.col("line").alias("a")), "src")
-            .join(texts.select(F.col("code").alias("dst"), F.col("line").alias("b")), "dst")
-            .filter(within_edits(F.col("a"), F.col("b"), max_edits)).select("src", "dst"))
+    texts = (probably_in(lines, wanted).join(wanted, "code", "left_semi").select("code", "line").distinct()
+             .withColumn("marks", letter_marks(F.col("line"), COMMON + OTHERS)))
+    texts = stage(texts, "line-texts")
+    return (pairs.join(texts.toDF("src", "a", "a_marks"), "src").join(texts.toDF("dst", "b", "b_marks"), "dst")
+            .filter(F.when(alike(F.col("a_marks"), F.col("b_marks"), max_edits),
+                           within_edits(F.col("a"), F.col("b"), max_edits))).select("src", "dst"))
 
 
 def lines_to_keep(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
