@@ -45,3 +45,14 @@ def test_retry_stops_on_success():
 
     assert fetch.retrying(transport, sleep=lambda s: None)("u") == (200, "{}")
     assert len(calls) == 2
+
+
+def test_every_attempt_waits_its_turn_and_lost_connections_are_retried():
+    calls, turns = [], []
+
+    def transport(url):
+        calls.append(url)
+        return (fetch.NO_ANSWER, None) if len(calls) < 3 else (200, "{}")
+
+    assert fetch.retrying(transport, sleep=lambda s: None)("u", lambda: turns.append(len(calls))) == (200, "{}")
+    assert turns == [0, 1, 2]

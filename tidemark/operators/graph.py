@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.storage import stage
+
 EDGE_COLUMNS = ("src_label", "src_id", "edge_type", "dst_label", "dst_id", "strength", "lag_months", "correlation")
 
 
@@ -59,3 +61,43 @@ def match_edges(series: DataFrame, links: DataFrame, edge_type: str = "INFLUENCE
             .join(names.select(F.col("series_id").alias("dst_series_id"), F.col("series_name").alias("dst_name")),
                   "dst_series_id")
             .select("link_id", "src_series_id", "src_name", "dst_series_id", "dst_name", "strength"))
+
+
+def influences(series: DataFrame, links: DataFrame, series_type: str = "FX", edge_type: str = "INFLUENCES") -> DataFrame:
+    """Indicators of one type with every link of one type that leads to them from a known indicator.
+
+    An indicator without such a link gives one row without link columns.
+    """
+    sources = series.select(F.col("series_id").alias("src_series_id"), F.col("series_name").alias("src_name"))
+    incoming = (links.filter(F.upper(F.trim("link_type")) == edge_type).join(sources, "src_series_id")
+                .select(F.col("dst_series_id").alias("series_id"), "link_id", "src_series_id", "src_name", "strength"))
+    return (series.filter(F.col("series_type") == series_type).select("series_id", "series_name", "geography")
+            .join(incoming, "series_id", "left"))
+
+
+def strongest_paths(sources: DataFrame, links: DataFrame) -> DataFrame:
+    """Everything that ``sources(series_id)`` reach over directed ``links(src_series_id, dst_series_id, strength)``.
+
+    ``effect`` is the greatest product of strengths (each above 0 and at most 1) over all
+    paths, ``hops`` the fewest links of any path.  Each round follows links only from where
+    the last one found something better, and ends when nothing improves.
+    """
+    steps = stage(links.filter((F.col("strength") > 0) & (F.col("strength") <= 1) & (F.col("src_series_id") != F.col("dst_series_id")))
+                  .groupBy(F.col("src_series_id").alias("at"), F.col("dst_series_id").alias("next"))
+                  .agg(F.max("strength").alias("strength")), "path-links")
+    best = None
+    front = sources.select(F.col("series_id").alias("source"), F.col("series_id").alias("at"),
+                           F.lit(1.0).alias("effect"), F.lit(0).alias("hops")).distinct()
+    while True:
+        found = (front.join(steps, "at").filter(F.col("next") != F.col("source"))
+                 .groupBy("source", F.col("next").alias("at"))
+                 .agg(F.max(F.col("effect") * F.col("strength")).alias("new_effect"), F.min(F.col("hops") + 1).alias("new_hops")))
+        if best is None:
+            best = found.select("source", "at", F.lit(None).cast("double").alias("effect"), F.lit(None).cast("int").alias("hops")).limit(0)
+        better = (F.col("new_effect") > F.coalesce("effect", F.lit(0.0))) | F.col("hops").isNull() | (F.col("new_hops") < F.col("hops"))
+        best = stage(best.drop("better").join(found, ["source", "at"], "full")
+                     .select("source", "at", F.greatest("effect", "new_effect").alias("effect"), F.least("hops", "new_hops").alias("hops"),
+                             F.coalesce(better, F.lit(False)).alias("better")), "paths")
+        front = best.filter("better").drop("better")
+        if front.isEmpty():
+            return best.drop("better")

@@ -232,3 +232,20 @@ def ingestion_history(log: DataFrame, n: int = 10) -> DataFrame:
             .select("log_id", "source_id", "series_id", "ingestion_start", "ingestion_end",
                     (dur / 1e6).alias("duration_seconds"), "records_fetched", "success_count",
                     "latest_success_end"))
+
+
+def failing_series(log: DataFrame, series: DataFrame) -> DataFrame:
+    """Series whose latest run did not succeed, with that run and the length of the failing streak.
+
+    A run that was never closed counts as failed.  Bulk runs name no series and are left out.
+    """
+    succeeded = F.lower(F.regexp_replace("status", r"^\s+|\s+$", "")) == "success"
+    runs = log.filter(F.col("series_id").isNotNull()).withColumn("place", F.struct("ingestion_start", "log_id"))
+    successes = runs.filter(succeeded).groupBy("series_id").agg(F.max("place").alias("success"))
+    since = (runs.join(successes, "series_id", "left")
+             .filter(F.col("success").isNull() | (F.col("place") > F.col("success")))
+             .groupBy("series_id")
+             .agg(F.max_by(F.struct("log_id", "status", "ingestion_start", "error_message"), "place").alias("last"),
+                  F.count("*").alias("failures_in_row"), F.max("success.ingestion_start").alias("last_success_start")))
+    return (since.join(series.select("series_id", "source_series_id"), "series_id", "left")
+            .select("series_id", "source_series_id", "last.*", "failures_in_row", "last_success_start"))

@@ -20,8 +20,8 @@ MONTHLY_COLUMNS = ("series_id", "month", "avg_value", "min_value", "max_value",
                    "first_value", "last_value", "n_values", "mom_change", "mom_pct")
 
 
-def fx_daily_summary(obs: DataFrame, series: DataFrame, ts_col: str = "observation_date") -> DataFrame:
-    """Per FX series and day: mean, range, dispersion, open, close and change in mean.
+def fx_daily_stats(obs: DataFrame, series: DataFrame, ts_col: str = "observation_date") -> DataFrame:
+    """Per FX series and day: mean, range, dispersion, open and close.
 
     ``ts_col`` may be an intraday timestamp column; at date grain every row of a
     day ties, and ties take the smaller value for both open and close.
@@ -38,11 +38,20 @@ def fx_daily_summary(obs: DataFrame, series: DataFrame, ts_col: str = "observati
                   F.min(F.struct(F.col("ts").alias("t"), F.col("v").alias("x")))["x"].alias("open_value"),
                   F.max(F.struct(F.col("ts").alias("t"), (-F.col("v")).alias("x")))["x"].alias("neg_close"),
                   F.count("*").alias("n_values")))
-    w = Window.partitionBy("series_id").orderBy("day")
-    return (daily.withColumn("close_value", -F.col("neg_close")).drop("neg_close")
-            .withColumn("daily_change", F.col("avg_value") - F.lag("avg_value").over(w))
+    return (daily.withColumn("close_value", -F.col("neg_close"))
             .select("series_id", "day", "avg_value", "min_value", "max_value", "volatility",
-                    "open_value", "close_value", "n_values", "daily_change"))
+                    "open_value", "close_value", "n_values"))
+
+
+def with_daily_change(daily: DataFrame) -> DataFrame:
+    """Add the change of a series' mean since its previous day."""
+    w = Window.partitionBy("series_id").orderBy("day")
+    return daily.withColumn("daily_change", F.col("avg_value") - F.lag("avg_value").over(w))
+
+
+def fx_daily_summary(obs: DataFrame, series: DataFrame, ts_col: str = "observation_date") -> DataFrame:
+    """Daily rollup of every FX series with the change in mean; see :func:`fx_daily_stats`."""
+    return with_daily_change(fx_daily_stats(obs, series, ts_col))
 
 
 def _monthly_buckets(obs: DataFrame) -> DataFrame:

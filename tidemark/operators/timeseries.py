@@ -206,3 +206,29 @@ def series_range(obs: DataFrame, series: DataFrame, ids: Sequence[str], start, e
             .join(sel, "series_id")
             .select("source_series_id", "observation_date", "value")
             .orderBy("source_series_id", "observation_date"))
+
+
+def seasonally_adjusted(obs: DataFrame, series: DataFrame) -> DataFrame:
+    """Monthly means of unadjusted monthly series without their seasonal pattern.
+
+    Classical additive decomposition: the trend is a centred twelve-month average, and a
+    calendar month's factor is its mean distance from the trend.  Series that lack the
+    factor of any calendar month are left out.
+    """
+    wanted = series.filter((F.col("frequency") == "M") & (F.col("seasonal_adjustment") == "NSA")).select("series_id")
+    monthly = (obs.filter(F.col("value").isNotNull()).join(wanted, "series_id", "left_semi")
+               .groupBy("series_id", F.trunc("observation_date", "month").alias("month"))
+               .agg(F.avg(F.col("value").cast("double")).alias("value"))
+               .withColumn("n", F.year("month") * 12 + F.month("month")))
+    around = Window.partitionBy("series_id").orderBy("n")
+    year_sums = F.sum("value").over(around.rangeBetween(-6, 5)) + F.sum("value").over(around.rangeBetween(-5, 6))
+    trend = F.when(F.count("value").over(around.rangeBetween(-6, 6)) == 13, year_sums / 24)
+    with_trend = monthly.withColumn("trend", trend)
+    distance = F.col("value") - F.col("trend")
+    factors = (with_trend.groupBy("series_id")
+               .agg(F.array(*[F.avg(F.when(F.month("month") == m, distance)) for m in range(1, 13)]).alias("raw"))
+               .filter(~F.exists("raw", F.isnull))
+               .withColumn("mean", F.aggregate("raw", F.lit(0.0), lambda total, x: total + x) / 12))
+    seasonal = F.element_at("raw", F.month("month")) - F.col("mean")
+    return (with_trend.join(factors, "series_id").withColumn("seasonal", seasonal)
+            .select("series_id", "month", "value", "trend", "seasonal", (F.col("value") - F.col("seasonal")).alias("adjusted")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators import graph as ops
 from tidemark.session import shared_dir
@@ -30,6 +31,22 @@ def match_edges(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.match_edges(wh.series_meta, wh.graph_links)
 
 
+def influences_by_type(spark: SparkSession, base_dir: str, series_type: str = "FX") -> DataFrame:
+    """Every exchange-rate indicator with the indicators that influence it."""
+    wh = Warehouse(spark, base_dir)
+    return ops.influences(wh.series_meta, wh.graph_links, series_type)
+
+
+def policy_transmission(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every indicator that a change of an interest rate reaches, with its strongest effect and shortest way."""
+    wh = Warehouse(spark, base_dir)
+    links = wh.graph_links.filter(F.upper(F.trim("link_type")).isin("INFLUENCES", "LEADS"))
+    paths = ops.strongest_paths(wh.series_meta.filter(F.col("series_type") == "Interest Rate"), links)
+    names = wh.series_meta.select(F.col("series_id").alias("at"), F.col("series_name").alias("target_name"))
+    return (paths.join(names, "at", "left")
+            .select(F.col("source").alias("source_series_id"), F.col("at").alias("target_series_id"), "target_name", "effect", "hops"))
+
+
 # Expected-result SQL (DuckDB dialect) used by the tests to check the jobs above.
 
 BUILD_GRAPH_SQL = """
@@ -58,3 +75,10 @@ FROM graph_links l
 JOIN series_meta a ON a.series_id = l.src_series_id
 JOIN series_meta b ON b.series_id = l.dst_series_id
 WHERE upper(trim(l.link_type)) = 'INFLUENCES' AND l.strength > 0.7"""
+
+INFLUENCES_BY_TYPE_SQL = """
+WITH l AS (SELECT g.link_id, g.src_series_id, a.series_name AS src_name, g.strength, g.dst_series_id
+           FROM graph_links g JOIN series_meta a ON a.series_id = g.src_series_id
+           WHERE upper(trim(g.link_type)) = 'INFLUENCES')
+SELECT s.series_id, s.series_name, s.geography, l.link_id, l.src_series_id, l.src_name, l.strength
+FROM series_meta s LEFT JOIN l ON l.dst_series_id = s.series_id WHERE s.series_type = 'FX'"""

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tidemark.operators import ingest as ops
 from tidemark.operators import quality
 from tidemark.operators.storage import export_series as export_op
-from tidemark.operators.storage import stage
+from tidemark.operators.revisions import observation_versions
+from tidemark.operators.storage import stage, write_partitioned
 from tidemark.operators.storage import write_observations as write_op
 from tidemark.operators.store import WarehouseStore
 from tidemark.plans.common import REPORT_AS_OF
@@ -203,6 +204,23 @@ def export_series(spark: SparkSession, base_dir: str) -> DataFrame:
     return export_op(wh.observations, wh.series_meta, path)
 
 
+def ingestion_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Series whose latest ingestion run failed or never finished."""
+    wh = Warehouse(spark, base_dir)
+    return ops.failing_series(wh.ingestion_log, wh.series_meta)
+
+
+def observation_vintages(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Write and return the revision history of every observation, from all landed payloads."""
+    wh = Warehouse(spark, base_dir)
+    items = ops.batch_items(P.observation_items(wh.payloads.filter(P.provider_name().isin(P.FRED, P.VALET))),
+                            wh.providers, wh.series_meta)
+    path = target or f"{shared_dir(spark, 'vintages')}/observation_vintages"
+    versions = observation_versions(items)
+    write_partitioned(versions.withColumn("year", F.year("observation_date")), path, "year", ("series_id", "observation_date"))
+    return spark.read.parquet(path).select(*versions.columns)
+
+
 # Expected-result SQL (DuckDB dialect) used by the tests to check the jobs above.
 
 PARSE_FRED_OBSERVATIONS_SQL = """
@@ -490,3 +508,25 @@ INGEST_CUSTOM_SOURCE_SQL = """
 SELECT m.* FROM (""" + _FRED_ONLY_UPSERT + """) m
 WHERE m.series_id IN (SELECT s.series_id FROM series_meta s JOIN providers p ON p.source_id = s.source_id
                       WHERE upper(trim(p.source_name)) = 'FRED')"""
+
+INGESTION_ALERTS_SQL = """
+WITH r AS (SELECT *, regexp_full_match(status, '(?i)\\s*success\\s*') AS ok FROM ingestion_log WHERE series_id IS NOT NULL),
+n AS (SELECT *, row_number() OVER w AS back, sum(CAST(ok AS INT)) OVER w AS successes,
+             max(ingestion_start) FILTER (WHERE ok) OVER (PARTITION BY series_id) AS last_success_start
+      FROM r WINDOW w AS (PARTITION BY series_id ORDER BY ingestion_start DESC, log_id DESC)),
+c AS (SELECT series_id, count(*) AS failures_in_row FROM n WHERE successes = 0 GROUP BY series_id)
+SELECT n.series_id, s.source_series_id, n.log_id, n.status, n.ingestion_start, n.error_message, c.failures_in_row,
+  n.last_success_start
+FROM n JOIN c ON c.series_id = n.series_id LEFT JOIN series_meta s ON s.series_id = n.series_id
+WHERE n.back = 1"""
+
+OBSERVATION_VINTAGES_SQL = VALID_ITEMS_CTE + """,
+b AS (SELECT s.series_id, ok.* FROM ok JOIN providers pr ON upper(trim(pr.source_name)) = ok.prov
+      JOIN series_meta s ON s.source_id = pr.source_id AND s.source_series_id = ok.source_series_id),
+f AS (SELECT series_id, observation_date, fetched_at, last(value ORDER BY payload_id, item_index) AS value
+      FROM b GROUP BY ALL),
+c AS (SELECT *, lag(value) OVER (PARTITION BY series_id, observation_date ORDER BY fetched_at) AS before FROM f)
+SELECT series_id, observation_date, CAST(row_number() OVER w AS INTEGER) AS version, value, fetched_at AS valid_from,
+  lead(fetched_at) OVER w AS valid_to
+FROM c WHERE before IS NULL OR before <> value
+WINDOW w AS (PARTITION BY series_id, observation_date ORDER BY fetched_at)"""

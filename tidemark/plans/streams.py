@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators.ingest import OBSERVATION_COLUMNS
 from tidemark.plans.ingest import UPSERT_OBSERVATIONS_SQL, VALID_ITEMS_CTE
+from tidemark.plans.rollups import FX_DAILY_SUMMARY_SQL
 from tidemark.session import shared_dir
 from tidemark.sources.tables import Warehouse
 from tidemark.streaming import ingest as S
@@ -32,6 +33,16 @@ def stream_ingest_payloads(spark: SparkSession, base_dir: str, landing: str | No
     return spark.read.parquet(f"{root}/observations").select(*OBSERVATION_COLUMNS)
 
 
+def stream_daily_summary(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Daily exchange-rate rollup, kept current by the ingest stream while payloads land."""
+    if root is None:
+        wh = Warehouse(spark, base_dir)
+        root = shared_dir(spark, "stream-warehouse")
+        S.seed_stream_tables(spark, root, wh.series_meta, wh.observations)
+    stream_ingest_payloads(spark, base_dir, root=root)
+    return S.daily_rollup(spark, root)
+
+
 def stream_revision_summary(spark: SparkSession, base_dir: str, landing: str | None = None,
                             root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """How often and how far each observation was revised across fetches, kept by a stream."""
@@ -47,6 +58,9 @@ def stream_revision_summary(spark: SparkSession, base_dir: str, landing: str | N
 # warehouse equals the batch upsert of the whole landing zone.
 STREAM_INGEST_PAYLOADS_SQL = UPSERT_OBSERVATIONS_SQL
 
+STREAM_DAILY_SUMMARY_SQL = ("WITH merged AS (" + UPSERT_OBSERVATIONS_SQL + "),"
+                            + FX_DAILY_SUMMARY_SQL.strip().removeprefix("WITH").replace("FROM observations o", "FROM merged o"))
+
 STREAM_REVISION_SUMMARY_SQL = VALID_ITEMS_CTE + """
 SELECT source_series_id, observation_date, count(*) AS fetch_count, count(DISTINCT value) AS distinct_values,
   first(value ORDER BY fetched_at, payload_id, item_index) AS first_value,

@@ -61,6 +61,12 @@ def series_range(spark: SparkSession, base_dir: str) -> DataFrame:
                             ("DGS10", "FEDFUNDS", "FXUSDCAD", "CPIAUCSL"), "2020-01-01", "2025-12-31")
 
 
+def seasonal_adjustment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every unadjusted monthly series with its trend, seasonal factor and adjusted value."""
+    wh = Warehouse(spark, base_dir)
+    return ops.seasonally_adjusted(wh.observations, wh.series_meta)
+
+
 # Expected-result SQL (DuckDB dialect) used by the tests to check the jobs above.
 
 MACRO_INDICATORS_LATEST_SQL = """
@@ -164,3 +170,17 @@ FROM observations o JOIN series_meta s ON s.series_id = o.series_id
 WHERE s.source_series_id IN ('DGS10', 'FEDFUNDS', 'FXUSDCAD', 'CPIAUCSL')
   AND o.observation_date BETWEEN DATE '2020-01-01' AND DATE '2025-12-31'
 ORDER BY s.source_series_id, o.observation_date"""
+
+SEASONAL_ADJUSTMENT_SQL = """
+WITH m AS (SELECT o.series_id, CAST(date_trunc('month', observation_date) AS DATE) AS month, avg(CAST(value AS DOUBLE)) AS value
+           FROM observations o JOIN series_meta s ON s.series_id = o.series_id
+           WHERE s.frequency = 'M' AND s.seasonal_adjustment = 'NSA' AND value IS NOT NULL GROUP BY 1, 2),
+t AS (SELECT a.series_id, a.month, CASE WHEN count(*) = 13 THEN
+        sum(b.value * CASE WHEN abs(date_diff('month', a.month, b.month)) = 6 THEN 0.5 ELSE 1 END) / 12 END AS trend
+      FROM m a JOIN m b ON a.series_id = b.series_id AND abs(date_diff('month', a.month, b.month)) <= 6 GROUP BY 1, 2),
+f AS (SELECT m.series_id, month(m.month) AS k, avg(value - trend) AS raw FROM m JOIN t USING (series_id, month)
+      WHERE trend IS NOT NULL GROUP BY 1, 2),
+g AS (SELECT series_id, avg(raw) AS mean FROM f GROUP BY 1 HAVING count(*) = 12)
+SELECT m.series_id, m.month, m.value, t.trend, f.raw - g.mean AS seasonal, m.value - (f.raw - g.mean) AS adjusted
+FROM m JOIN t USING (series_id, month) JOIN g ON g.series_id = m.series_id
+JOIN f ON f.series_id = m.series_id AND f.k = month(m.month)"""

@@ -23,7 +23,8 @@ from pyspark.sql import types as T
 
 from tidemark.sources.payloads import provider_name
 
-RETRY_STATUSES = (429, 500, 502, 503, 504)
+NO_ANSWER = 599  # status that stands for a failed connection
+RETRY_STATUSES = (429, 500, 502, 503, 504, NO_ANSWER)
 MAX_ATTEMPTS = 3
 TIMEOUT_SECONDS = 30
 # Requests per minute each provider accepts.
@@ -67,7 +68,7 @@ def request_url(provider, base_url, sid, kind, start, end) -> F.Column:
 def http_transport(extra_params: dict[str, str] | None = None, timeout: float = TIMEOUT_SECONDS):
     """A GET function returning (status, body); query parameters such as an API
     key are appended to every URL.  A closure, so it ships to workers by value."""
-    extra = dict(extra_params or {})
+    extra, no_answer = dict(extra_params or {}), NO_ANSWER
 
     def get(url: str):
         import urllib.error
@@ -81,24 +82,24 @@ def http_transport(extra_params: dict[str, str] | None = None, timeout: float =
         except urllib.error.HTTPError as e:
             return e.code, None
         except Exception:
-            return 599, None
+            return no_answer, None
 
     return get
 
 
 def retrying(transport, attempts: int = MAX_ATTEMPTS, backoff: float = 1.0, sleep=None):
-    """Wrap a transport: retry 429 and 5xx answers with exponential backoff.
+    """Wrap a transport: retry 429, 5xx and missing answers with exponential backoff.
 
-    Returns a closure (shipped to workers by value); the last answer is returned
+    ``before`` is called ahead of every attempt, so that retries keep the pace too.  Returns a closure (shipped to workers by value); the last answer is returned
     when every attempt fails, so the failure lands as a row.
     """
     statuses = RETRY_STATUSES
 
-    def fetch_one(url: str):
+    def fetch_one(url: str, before=lambda: None):
         import time as _time
         pause = sleep or _time.sleep
-        status, body = 599, None
         for attempt in range(attempts):
+            before()
             status, body = transport(url)
             if status not in statuses:
                 return status, body
@@ -129,12 +130,15 @@ def fetch_payloads(requests: DataFrame, transport=None, rate_limits: dict[str, i
             out = []
             for row in pdf.itertuples(index=False):
                 prov = str(row.source_name).strip().upper()
-                gap = 60.0 * n / max(limits.get(prov, 60), 1)
-                wait = last_call.get(prov, 0.0) + gap - time.monotonic()
-                if wait > 0:
-                    time.sleep(wait)
-                last_call[prov] = time.monotonic()
-                status, body = fetch_one(row.url)
+
+                def wait_turn(prov=prov):
+                    gap = 60.0 * n / max(limits.get(prov, 60), 1)
+                    wait = last_call.get(prov, 0.0) + gap - time.monotonic()
+                    if wait > 0:
+                        time.sleep(wait)
+                    last_call[prov] = time.monotonic()
+
+                status, body = fetch_one(row.url, wait_turn)
                 fetched = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
                 out.append((row.source_name, row.source_series_id, row.kind, row.range_start, row.range_end,
                             fetched, int(status), body))

@@ -11,7 +11,9 @@ applied with ``foreachBatch``:
   keeping for every row the provenance of its value (fetch time, payload id,
   item position).  A stored value is replaced only by a later item, so batches
   may arrive in any order and late revisions of any age still win;
-* the monthly rollup buckets the batch touched are recomputed.
+* the monthly rollup buckets and the years of the daily exchange-rate rollup that the
+  batch touched are recomputed.  The daily rollup is stored without the change since the
+  day before, which is added on reading, so a late day never alters another year.
 
 No watermark is used: a revision can arrive for any past date, and the state
 lives in ordinary tables instead of the stream's state store.
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators import ingest as ops
-from tidemark.operators.rollups import refresh_monthly_rollup
+from tidemark.operators.rollups import fx_daily_stats, refresh_monthly_rollup, with_daily_change
 from tidemark.operators.storage import replace_partitions, stage, table_exists, write_partitioned
 from tidemark.sources import payloads as P
 
@@ -103,11 +105,22 @@ def merge_with_provenance(current: DataFrame, winners: DataFrame) -> DataFrame:
         from_stream.alias("created_by_stream"))
 
 
+def write_daily_rollup(obs: DataFrame, series: DataFrame, path: str) -> None:
+    """Store the daily exchange-rate rollup of the years that ``obs`` holds in full."""
+    daily = fx_daily_stats(obs, series).withColumn("year", F.year("day"))
+    replace_partitions(daily, path, "year", ("series_id", "day"))
+
+
+def daily_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """The stored daily exchange-rate rollup with the change since the previous day."""
+    return with_daily_change(spark.read.parquet(f"{root.rstrip('/')}/daily_rollup").drop("year"))
+
+
 class IngestBatchWriter:
     """The ``foreachBatch`` function of the streaming ingest.
 
     ``root`` holds the tables: ``observations`` (by year, with provenance),
-    ``series_meta``, ``quarantine``, ``applied_payloads`` and ``monthly_rollup``.
+    ``series_meta``, ``quarantine``, ``applied_payloads``, ``monthly_rollup`` and ``daily_rollup``.
     """
 
     def __init__(self, root: str, providers: DataFrame):
@@ -123,8 +136,7 @@ class IngestBatchWriter:
         if fresh.limit(1).count() == 0:
             return
         parsed = stage(P.observation_items(fresh), "stream-items")
-        P.rejects_of(parsed).withColumn("batch_id", F.lit(batch_id)) \
-            .write.mode("append").parquet(self.path("quarantine"))
+        P.rejects_of(parsed).write.mode("overwrite").parquet(self.path(f"quarantine/batch_id={batch_id}"))
         series = spark.read.parquet(self.path("series_meta"))
         items = ops.batch_items(parsed, self.providers, series)
         winners = stage(ops.latest_per_key(items), "stream-winners")
@@ -135,6 +147,7 @@ class IngestBatchWriter:
             merged = stage(merge_with_provenance(current, winners)
                            .withColumn("year", F.year("observation_date")), "stream-merged")
             replace_partitions(merged, obs_path, "year", ("series_id", "observation_date"))
+            write_daily_rollup(merged, series, self.path("daily_rollup"))
             lo, hi = winners.agg(F.min("observation_date"), F.max("observation_date")).first()
             obs = spark.read.parquet(obs_path).select(*ops.OBSERVATION_COLUMNS)
             refresh_monthly_rollup(obs, self.path("monthly_rollup"), lo, hi)
@@ -153,6 +166,7 @@ def seed_stream_tables(spark: SparkSession, root: str, series: DataFrame, observ
     write_partitioned(observations.select(*ops.OBSERVATION_COLUMNS, *prov).withColumn("year", F.year("observation_date")),
                       f"{root}/observations", "year", ("series_id", "observation_date"))
     refresh_monthly_rollup(observations, f"{root}/monthly_rollup")
+    write_daily_rollup(observations, series, f"{root}/daily_rollup")
 
 
 def run_ingest_stream(spark: SparkSession, landing: str, root: str, checkpoint: str,
