@@ -18,7 +18,7 @@ os.environ.setdefault("TZ", "UTC")
 
 WAREHOUSE = ("providers", "series_meta", "observations", "payloads", "ingestion_log",
              "state_shapes", "province_shapes", "county_shapes", "ontology_terms",
-             "asset_catalog", "graph_links")
+             "asset_catalog", "graph_links", "division_shapes", "fetch_requests", "api_replies")
 
 
 def data_root() -> str:

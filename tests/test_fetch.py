@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tidemark.sources import fetch
 
 
@@ -56,3 +58,26 @@ def test_every_attempt_waits_its_turn_and_lost_connections_are_retried():
 
     assert fetch.retrying(transport, sleep=lambda s: None)("u", lambda: turns.append(len(calls))) == (200, "{}")
     assert turns == [0, 1, 2]
+
+
+def test_recorded_replies_are_retried_in_turn_and_paced(spark):
+    # Made-up replies: the first request succeeds at its second attempt, the second gets no answer at all.
+    requests = spark.createDataFrame(
+        [(1, "FRED", "A", "metadata", None, None, "u"), (2, "fred ", "B", "metadata", None, None, "u")],
+        "request_id long, source_name string, source_series_id string, kind string, range_start date, range_end date, url string")
+    replies = spark.createDataFrame([(1, 1, 503, None), (1, 2, 200, "{}"), (1, 2, 200, "{}"), (1, 3, 200, "late"), (1, 9, 200, "never")],
+                                    "request_id long, attempt int, http_status int, body string")
+    start = dt.datetime(2026, 1, 1)
+    landed = fetch.fetch_payloads(fetch.with_replies(requests, replies), rate_limits={"FRED": 6}, tasks_per_provider=1,
+                                  recorded_at=start)
+    got = {r.source_series_id: (r.http_status, r.body, (r.fetched_at - start).total_seconds()) for r in landed.collect()}
+    # Ten seconds between attempts, whichever request they belong to.
+    assert got == {"A": (200, "{}", 10.0), "B": (fetch.NO_ANSWER, None, 50.0)}
+
+
+def test_open_ranges_leave_the_bound_out(spark):
+    row = spark.range(1).select(*[fetch.request_url(F.lit(p), F.lit("https://x.example.org"), F.lit("S"), F.lit("observations"),
+                                                    F.lit("2024-01-01").cast("date"), F.lit(None).cast("date")).alias(p)
+                                  for p in ("FRED", "VALET")]).first()
+    assert row.FRED == "https://x.example.org/series/observations?series_id=S&observation_start=2024-01-01&file_type=json"
+    assert row.VALET == "https://x.example.org/observations/S/json?start_date=2024-01-01"

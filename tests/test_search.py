@@ -92,9 +92,9 @@ def test_semantic_align_matches_brute_force(spark, big_dir):
     prov = {r.series_id: src.get(r.source_id) for r in wh.series_meta.select("series_id", "source_id").collect()}
     fred = [i for i, s in enumerate(ids) if prov[s] == "FRED"]
     valet = [i for i, s in enumerate(ids) if prov[s] == "VALET"]
-    want = {(ids[a], ids[b]) for a in fred for b in valet if vecs[a] @ vecs[b] >= 0.8}
-    got = {(r.fred_series_id, r.valet_series_id) for r in search.semantic_align(spark, big_dir).collect()}
-    assert got == want
+    want = {(ids[a], ids[b]) for a in fred for b in valet if vecs[a] @ vecs[b] >= 0.5}
+    got = {(r.fred_series_id, r.valet_series_id) for r in search.semantic_align(spark, big_dir, threshold=0.5).collect()}
+    assert got == want and want
 
 
 def _levenshtein(a, b):

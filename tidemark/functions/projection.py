@@ -69,20 +69,6 @@ def lcc_inverse_sql(geom: str, lcc: LambertConic, iterations: int = 8) -> str:
     return _map_vertices(geom, lon, lat)
 
 
-def lcc_forward_sql(geom: str, lcc: LambertConic) -> str:
-    """Longitude/latitude degrees to projected metres."""
-    n, f, rho0 = lcc.constants
-    e, a = lcc.e, lcc.a
-    phi = "radians(p.y)"
-    es = f"({e!r} * sin({phi}))"
-    t = f"(tan(pi() / 4 - {phi} / 2) / pow((1 - {es}) / (1 + {es}), {e / 2!r}))"
-    rho = f"({a!r} * {f!r} * pow({t}, {n!r}))"
-    theta = f"({n!r} * radians(p.x - {lcc.lon_0!r}))"
-    x = f"{lcc.x_0!r} + {rho} * sin({theta})"
-    y = f"{lcc.y_0!r} + {rho0!r} - {rho} * cos({theta})"
-    return _map_vertices(geom, x, y)
-
-
 def to_lonlat_sql(geom: str, source_crs: str) -> str:
     """Expression converting ``geom`` from ``source_crs`` to longitude/latitude."""
     crs = source_crs.upper()

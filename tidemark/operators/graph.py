@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.storage import stage
@@ -101,3 +101,33 @@ def strongest_paths(sources: DataFrame, links: DataFrame) -> DataFrame:
         front = best.filter("better").drop("better")
         if front.isEmpty():
             return best.drop("better")
+
+
+def co_movement(obs: DataFrame, left: DataFrame, right: DataFrame, max_lag: int = 12, min_months: int = 24) -> DataFrame:
+    """How closely the monthly changes of series in ``left(series_id)`` and ``right(series_id)`` move together.
+
+    For each pair, the lag in months at which the correlation is strongest, among those with
+    at least ``min_months`` common months: ``left_id, right_id, lag, correlation, n_months``.
+    The lag is positive if the left series leads.  Series with too few changes are left out
+    before any are paired.
+    """
+    month = (F.year("observation_date") * 12 + F.month("observation_date")).alias("month")
+    means = (obs.join(left.unionByName(right), "series_id", "left_semi").filter("value is not null")
+             .groupBy("series_id", month).agg(F.avg(F.col("value").cast("double")).alias("mean")))
+    history = Window.partitionBy("series_id").orderBy("month")  # at most one row a month
+    changes = (means.withColumn("change", F.when(F.lag("month").over(history) == F.col("month") - 1,
+                                                 F.col("mean") - F.lag("mean").over(history)))
+               .filter("change is not null")
+               .withColumn("n", F.count("*").over(Window.partitionBy("series_id"))).filter(F.col("n") >= min_months))
+    changes = stage(changes.select("series_id", "month", "change"), "monthly-changes")
+    a = (changes.join(left, "series_id", "left_semi")
+         .select(F.col("series_id").alias("left_id"), F.col("change").alias("x"), "month",
+                 F.explode(F.sequence(F.lit(-max_lag), F.lit(max_lag))).alias("lag"))
+         .withColumn("month", F.col("month") + F.col("lag")))
+    b = changes.join(right, "series_id", "left_semi").select(F.col("series_id").alias("right_id"), F.col("change").alias("y"), "month")
+    spread = F.stddev_pop("x") * F.stddev_pop("y")
+    at_lag = (a.join(b, "month").groupBy("left_id", "right_id", "lag")
+              .agg(F.count("*").alias("n_months"), F.try_divide(F.covar_pop("x", "y"), spread).alias("correlation"))
+              .filter((F.col("n_months") >= min_months) & F.col("correlation").isNotNull()))
+    best = F.max_by(F.struct("lag", "correlation", "n_months"), F.struct(F.abs("correlation"), -F.abs("lag"), "lag"))
+    return at_lag.groupBy("left_id", "right_id").agg(best.alias("best")).select("left_id", "right_id", "best.*")

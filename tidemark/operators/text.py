@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.text import jaccard, kv_pairs, trigram_set
+from tidemark.functions.text import WORD_SPLIT, jaccard, kv_pairs, trigram_set
 
 
 def trigram_join(left: DataFrame, right: DataFrame, threshold: float = 0.3) -> DataFrame:
@@ -44,6 +44,29 @@ def trigram_join(left: DataFrame, right: DataFrame, threshold: float = 0.3) -> D
             .filter(F.col("similarity") >= threshold - 1e-12))
 
 
+def word_search(queries: DataFrame, texts: DataFrame, threshold: float = 0.3) -> DataFrame:
+    """Texts that hold a word similar to each word of a query: ``query, id, similarity``.
+
+    ``queries(query)`` are distinct, ``texts(id, text)`` may be long.  Each word of a query
+    scores its most similar word of the text; the lowest of these scores counts, so neither
+    word order nor the length of the text matters.  Words are compared once, however many
+    texts hold them.
+    """
+    def words(text: str):
+        return F.explode(F.array_remove(F.array_distinct(F.split(F.lower(text), WORD_SPLIT)), "")).alias("word")
+
+    asked = queries.select("query", words("query"))
+    held = texts.select("id", words("text"))
+    alike = trigram_join(asked.select(F.col("word").alias("lid"), F.col("word").alias("ltext")).distinct(),
+                         held.select(F.col("word").alias("rid"), F.col("word").alias("rtext")).distinct(), threshold)
+    found = (alike.select("lid", F.col("rid").alias("word"), "similarity").join(held, "word")
+             .groupBy("lid", "id").agg(F.max("similarity").alias("similarity")))
+    n_words = asked.groupBy("query").agg(F.count("*").alias("n_words"))
+    return (asked.join(found, F.col("word") == F.col("lid")).groupBy("query", "id")
+            .agg(F.count("*").alias("n"), F.min("similarity").alias("similarity"))
+            .join(n_words, "query").filter("n = n_words").select("query", "id", "similarity"))
+
+
 def _segments(length: F.Column, d: int):
     """Start (1-based) and length of each of the d + 1 segments of a string of ``length``."""
     parts = d + 1

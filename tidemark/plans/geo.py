@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import geometry as G
+from tidemark.operators import boundaries
 from tidemark.operators import geo as ops
 from tidemark.session import shared_dir
 from tidemark.sources.tables import Warehouse
@@ -142,6 +143,11 @@ def series_map_data(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.series_map_data(wh.series_meta, wh.observations)
 
 
+def reproject_boundaries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Census divisions in longitude/latitude; the agency ships them in its conformal conic projection."""
+    return boundaries.reproject_boundaries(Warehouse(spark, base_dir).division_shapes, "EPSG:3347")
+
+
 def prepare_boundaries(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Counties of the 50 states and DC: four id columns, outlines simplified at 0.01
     degrees, exported as GeoJSON features (one per line)."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import graph as ops
+from tidemark.operators.storage import stage
 from tidemark.session import shared_dir
 from tidemark.sources.tables import Warehouse
 
@@ -47,6 +48,27 @@ def policy_transmission(spark: SparkSession, base_dir: str) -> DataFrame:
             .select(F.col("source").alias("source_series_id"), F.col("at").alias("target_series_id"), "target_name", "effect", "hops"))
 
 
+def correlation_network(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Link the United States and Canadian series that move together, the leading one first.
+
+    The links are also written in the form of ``graph_links``, ready for :func:`build_graph`.
+    """
+    wh = Warehouse(spark, base_dir)
+    of = lambda country: wh.series_meta.filter(F.col("geography").startswith(country)).select("series_id")
+    pairs = ops.co_movement(wh.observations, of("USA"), of("CAN"))
+    canada_leads = F.col("lag") < 0
+    links = stage(pairs.select(
+        F.when(canada_leads, F.col("right_id")).otherwise(F.col("left_id")).alias("src_series_id"),
+        F.when(canada_leads, F.col("left_id")).otherwise(F.col("right_id")).alias("dst_series_id"),
+        F.when(F.col("lag") == 0, "CORRELATES_WITH").otherwise("LEADS").alias("link_type"),
+        F.abs("lag").alias("lag_months"), "correlation", "n_months"), "correlations")
+    path = target or f"{shared_dir(spark, 'graph-links')}/graph_links"
+    (links.select(F.xxhash64("src_series_id", "dst_series_id").alias("link_id"), "src_series_id", "dst_series_id", "link_type",
+                  F.abs("correlation").alias("strength"), "lag_months", "correlation", F.current_timestamp().alias("created_at"))
+     .write.mode("overwrite").parquet(path))
+    return links
+
+
 # Expected-result SQL (DuckDB dialect) used by the tests to check the jobs above.
 
 BUILD_GRAPH_SQL = """
@@ -82,3 +104,21 @@ WITH l AS (SELECT g.link_id, g.src_series_id, a.series_name AS src_name, g.stren
            WHERE upper(trim(g.link_type)) = 'INFLUENCES')
 SELECT s.series_id, s.series_name, s.geography, l.link_id, l.src_series_id, l.src_name, l.strength
 FROM series_meta s LEFT JOIN l ON l.dst_series_id = s.series_id WHERE s.series_type = 'FX'"""
+
+CORRELATION_NETWORK_SQL = """
+WITH m AS (SELECT o.series_id, left(s.geography, 3) AS country, year(observation_date) * 12 + month(observation_date) AS month,
+             avg(CAST(value AS DOUBLE)) AS mean
+           FROM observations o JOIN series_meta s ON s.series_id = o.series_id
+           WHERE value IS NOT NULL AND left(s.geography, 3) IN ('USA', 'CAN') GROUP BY ALL),
+c AS (SELECT a.series_id, a.country, a.month, a.mean - b.mean AS change
+      FROM m a JOIN m b ON b.series_id = a.series_id AND b.month = a.month - 1),
+l AS (SELECT u.series_id AS us, k.series_id AS ca, lag, count(*) AS n,
+        CASE WHEN stddev_pop(u.change) > 0 AND stddev_pop(k.change) > 0 THEN corr(u.change, k.change) END AS r
+      FROM c u, range(-12, 13) t(lag), c k
+      WHERE u.country = 'USA' AND k.country = 'CAN' AND k.month = u.month + lag GROUP BY ALL),
+b AS (SELECT *, row_number() OVER (PARTITION BY us, ca ORDER BY abs(r) DESC, abs(lag), lag DESC) AS k
+      FROM l WHERE n >= 24 AND r IS NOT NULL)
+SELECT CASE WHEN lag < 0 THEN ca ELSE us END AS src_series_id, CASE WHEN lag < 0 THEN us ELSE ca END AS dst_series_id,
+  CASE WHEN lag = 0 THEN 'CORRELATES_WITH' ELSE 'LEADS' END AS link_type, CAST(abs(lag) AS INTEGER) AS lag_months,
+  r AS correlation, n AS n_months
+FROM b WHERE k = 1"""

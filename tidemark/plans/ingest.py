@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from tidemark.operators import ingest as ops
 from tidemark.operators import quality
 from tidemark.operators.storage import export_series as export_op
-from tidemark.operators.revisions import observation_versions
+from tidemark.operators.revisions import observation_versions, warehouse_disagreements
 from tidemark.operators.storage import stage, write_partitioned
 from tidemark.operators.storage import write_observations as write_op
 from tidemark.operators.store import WarehouseStore
 from tidemark.plans.common import REPORT_AS_OF
 from tidemark.session import shared_dir
+from tidemark.sources import fetch
 from tidemark.sources import payloads as P
 from tidemark.sources.tables import Warehouse
 
@@ -147,21 +148,23 @@ def ingestion_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.ingestion_history(Warehouse(spark, base_dir).ingestion_log, 10)
 
 
-def fetch_payloads(spark: SparkSession, base_dir: str, days: int = 30) -> DataFrame:
-    """One request per series and kind for the last ``days`` days, answered offline.
+def fetch_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fetch every listed request, land the responses and return them.
 
-    Requests are built from the series registry and provider URLs; without
-    network access the responses are replayed from the landed payloads (the
-    latest landed response covering each request), through a join.  Use
-    :func:`tidemark.sources.fetch.fetch_payloads` with an HTTP transport to call
-    the APIs for real.
+    The client retries and paces as it does against the live APIs, but reads the
+    providers' recorded replies.  Pass requests to :func:`tidemark.sources.fetch.fetch_payloads`
+    without ``recorded_at`` to call the APIs.
     """
-    from tidemark.sources import fetch as fetch_src
     wh = Warehouse(spark, base_dir)
-    end = REPORT_AS_OF
-    start = end - dt.timedelta(days=days)
-    requests = fetch_src.build_requests(wh.series_meta, wh.providers, start, end)
-    return fetch_src.replay_responses(requests, wh.payloads)
+    known = wh.providers.select(P.provider_name().alias("provider"), "base_url")
+    requests = wh.fetch_requests.withColumn("provider", P.provider_name()).join(known, "provider", "left")
+    requests = requests.withColumn("url", fetch.request_url(*[F.col(c) for c in (
+        "source_name", "base_url", "source_series_id", "kind", "range_start", "range_end")]))
+    limits = {r.provider: r.rate_limit_per_minute for r in wh.providers.select(
+        P.provider_name().alias("provider"), "rate_limit_per_minute").collect() if r.rate_limit_per_minute}  # one row per provider
+    landed = fetch.fetch_payloads(fetch.with_replies(requests, wh.api_replies), rate_limits=limits,
+                                  recorded_at=dt.datetime.combine(REPORT_AS_OF, dt.time()))
+    return stage(landed, "landed-payloads")
 
 
 def ingest_custom_source(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -221,6 +224,17 @@ def observation_vintages(spark: SparkSession, base_dir: str, target: str | None
     return spark.read.parquet(path).select(*versions.columns)
 
 
+def reconcile_source(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Observations that are missing, different or withdrawn, going by what the providers last delivered."""
+    wh = Warehouse(spark, base_dir)
+    own = wh.payloads.filter(P.provider_name().isin(P.FRED, P.VALET))
+    items = stage(ops.batch_items(P.observation_items(own), wh.providers, wh.series_meta)
+                  .select("series_id", "payload_id", "fetched_at", "item_index", "observation_date", "value"), "delivered")
+    ranges = own.select("payload_id", "range_start", "range_end").distinct()
+    deliveries = items.select("series_id", "payload_id", "fetched_at").distinct().join(ranges, "payload_id")
+    return warehouse_disagreements(wh.observations, items, deliveries)
+
+
 # Expected-result SQL (DuckDB dialect) used by the tests to check the jobs above.
 
 PARSE_FRED_OBSERVATIONS_SQL = """
@@ -530,3 +544,24 @@ SELECT series_id, observation_date, CAST(row_number() OVER w AS INTEGER) AS vers
   lead(fetched_at) OVER w AS valid_to
 FROM c WHERE before IS NULL OR before <> value
 WINDOW w AS (PARTITION BY series_id, observation_date ORDER BY fetched_at)"""
+
+RECONCILE_SOURCE_SQL = """
+WITH i AS (SELECT 'FRED' AS provider, * FROM (""" + PARSE_FRED_OBSERVATIONS_SQL + """)
+           UNION ALL SELECT 'VALET', * FROM (""" + PARSE_VALET_OBSERVATIONS_SQL + """)),
+s AS (SELECT s.series_id, i.* FROM i JOIN providers p ON upper(trim(p.source_name)) = i.provider
+      JOIN series_meta s ON s.source_id = p.source_id AND s.source_series_id = i.source_series_id),
+d AS (SELECT DISTINCT s.series_id, s.payload_id, s.fetched_at, p.range_start, p.range_end
+      FROM s JOIN payloads p ON p.payload_id = s.payload_id),
+k AS (SELECT series_id, observation_date FROM s UNION SELECT series_id, observation_date FROM observations),
+c AS (SELECT k.series_id, k.observation_date, arg_max(d.payload_id, (d.fetched_at, d.payload_id)) AS payload_id
+      FROM k JOIN d ON d.series_id = k.series_id AND k.observation_date >= coalesce(d.range_start, DATE '0001-01-01')
+        AND k.observation_date <= coalesce(d.range_end, DATE '9999-12-31') GROUP BY 1, 2),
+v AS (SELECT c.series_id, c.observation_date, arg_max(s.value, s.item_index) AS source_value
+      FROM c LEFT JOIN s ON s.series_id = c.series_id AND s.payload_id = c.payload_id AND s.observation_date = c.observation_date
+      GROUP BY 1, 2),
+r AS (SELECT v.*, o.value AS warehouse_value, o.series_id IS NOT NULL AS stored
+      FROM v LEFT JOIN observations o ON o.series_id = v.series_id AND o.observation_date = v.observation_date)
+SELECT DISTINCT series_id, observation_date,
+  CASE WHEN source_value IS NULL THEN 'withdrawn' WHEN stored THEN 'different' ELSE 'missing' END AS issue,
+  warehouse_value, source_value
+FROM r WHERE source_value IS DISTINCT FROM warehouse_value"""

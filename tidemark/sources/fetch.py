@@ -7,9 +7,9 @@ tasks run.  Transient failures (429 and 5xx) are retried with exponential
 backoff; a request that still fails lands as a row with its status and no body,
 which the parsers then reject.
 
-The transport is injected.  :class:`HttpTransport` calls the real APIs from
-inside ``mapInPandas``; :func:`replay_responses` answers requests from already
-landed payloads with a join, for offline runs and re-processing.
+The transport is injected: :func:`http_transport` calls the real APIs from inside
+``mapInPandas``.  Without a network the same client reads recorded replies, which
+:func:`with_replies` attaches to their requests.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from tidemark.sources.payloads import provider_name
 
 NO_ANSWER = 599  # status that stands for a failed connection
 RETRY_STATUSES = (429, 500, 502, 503, 504, NO_ANSWER)
-MAX_ATTEMPTS = 3
+MAX_ATTEMPTS = 4  # three retries
 TIMEOUT_SECONDS = 30
 # Requests per minute each provider accepts.
 DEFAULT_RATE_LIMITS = {"FRED": 120, "VALET": 30}
@@ -55,13 +55,13 @@ def request_url(provider, base_url, sid, kind, start, end) -> F.Column:
     """Provider URL conventions: FRED query parameters, Valet path segments."""
     p = provider_name(provider)
     base = F.regexp_replace(F.coalesce(base_url, F.lit("")), "/+$", "")
+    day = lambda name, date: F.concat(F.lit(name), F.date_format(date, "yyyy-MM-dd"))  # null, and left out, if open
     fred = F.when(kind == "metadata", F.concat(base, F.lit("/series?series_id="), sid, F.lit("&file_type=json"))) \
-        .otherwise(F.concat(base, F.lit("/series/observations?series_id="), sid,
-                            F.lit("&observation_start="), F.date_format(start, "yyyy-MM-dd"),
-                            F.lit("&observation_end="), F.date_format(end, "yyyy-MM-dd"), F.lit("&file_type=json")))
+        .otherwise(F.concat_ws("&", F.concat(base, F.lit("/series/observations?series_id="), sid),
+                               day("observation_start=", start), day("observation_end=", end), F.lit("file_type=json")))
     valet = F.when(kind == "metadata", F.concat(base, F.lit("/series/"), sid, F.lit("/json"))) \
-        .otherwise(F.concat(base, F.lit("/observations/"), sid, F.lit("/json?start_date="),
-                            F.date_format(start, "yyyy-MM-dd"), F.lit("&end_date="), F.date_format(end, "yyyy-MM-dd")))
+        .otherwise(F.concat(base, F.lit("/observations/"), sid, F.lit("/json?"),
+                            F.concat_ws("&", day("start_date=", start), day("end_date=", end))))
     return F.when(p == "FRED", fred).otherwise(valet)
 
 
@@ -90,17 +90,19 @@ def http_transport(extra_params: dict[str, str] | None = None, timeout: float =
 def retrying(transport, attempts: int = MAX_ATTEMPTS, backoff: float = 1.0, sleep=None):
     """Wrap a transport: retry 429, 5xx and missing answers with exponential backoff.
 
-    ``before`` is called ahead of every attempt, so that retries keep the pace too.  Returns a closure (shipped to workers by value); the last answer is returned
-    when every attempt fails, so the failure lands as a row.
+    ``before`` is called ahead of every attempt, so that retries keep the pace too.
+    Returns a closure (shipped to workers by value); the last answer is returned
+    when every attempt fails, so the failure lands as a row.  A call may bring its
+    own transport and its own way to pause.
     """
     statuses = RETRY_STATUSES
 
-    def fetch_one(url: str, before=lambda: None):
+    def fetch_one(url: str, before=lambda: None, get=None, pause=None):
         import time as _time
-        pause = sleep or _time.sleep
+        get, pause = get or transport, pause or sleep or _time.sleep
         for attempt in range(attempts):
             before()
-            status, body = transport(url)
+            status, body = get(url)
             if status not in statuses:
                 return status, body
             if attempt + 1 < attempts:
@@ -110,22 +112,47 @@ def retrying(transport, attempts: int = MAX_ATTEMPTS, backoff: float = 1.0, slee
     return fetch_one
 
 
+def with_replies(requests: DataFrame, replies: DataFrame, attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """``requests`` with what the provider answered to the first, second, ... attempt of each.
+
+    ``replies(request_id, attempt, http_status, body)`` may repeat rows.  An attempt without
+    a row got no answer.  Only the attempts that a client may make are attached.
+    """
+    made = replies.filter(F.col("attempt").between(1, attempts)).select("request_id", "attempt", "http_status", "body").distinct()
+    one_each = [F.max(F.when(F.col("attempt") == i, F.struct("http_status", "body"))) for i in range(1, attempts + 1)]
+    answers = made.groupBy("request_id").agg(F.array(*one_each).alias("answers"))
+    status = F.transform("answers", lambda a: F.coalesce(a["http_status"], F.lit(NO_ANSWER)))
+    return (requests.join(answers, "request_id", "left")
+            .withColumn("statuses", F.coalesce(status, F.array())).withColumn("bodies", F.coalesce("answers.body", F.array()))
+            .drop("answers"))
+
+
 def fetch_payloads(requests: DataFrame, transport=None, rate_limits: dict[str, int] | None = None,
-                   tasks_per_provider: int = 4) -> DataFrame:
+                   tasks_per_provider: int = 4, recorded_at=None) -> DataFrame:
     """Fetch every request and return landed payload rows.
 
     Requests are repartitioned so each provider's rows spread over
     ``tasks_per_provider`` tasks; a task waits ``60 * tasks / limit`` seconds
     between calls, keeping the provider's total under its per-minute limit.
+
+    With ``recorded_at`` the answers come from the columns of :func:`with_replies`.  Waits
+    then only advance a clock that starts at that time, so ``fetched_at`` is when each
+    answer would have come and a rerun lands the same rows.
     """
     limits = {k.upper(): v for k, v in (rate_limits or DEFAULT_RATE_LIMITS).items()}
     fetch_one = retrying(transport or http_transport())
-    n = tasks_per_provider
+    n, no_answer = tasks_per_provider, NO_ANSWER
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import datetime as _dt
         import time
         last_call: dict[str, float] = {}
+        clock = [0.0]
+
+        def advance(seconds):
+            clock[0] += seconds
+
+        now, pause = (time.monotonic, time.sleep) if recorded_at is None else (lambda: clock[0], advance)
         for pdf in batches:
             out = []
             for row in pdf.itertuples(index=False):
@@ -133,13 +160,18 @@ def fetch_payloads(requests: DataFrame, transport=None, rate_limits: dict[str, i
 
                 def wait_turn(prov=prov):
                     gap = 60.0 * n / max(limits.get(prov, 60), 1)
-                    wait = last_call.get(prov, 0.0) + gap - time.monotonic()
+                    wait = last_call.get(prov, -gap) + gap - now()
                     if wait > 0:
-                        time.sleep(wait)
-                    last_call[prov] = time.monotonic()
-
-                status, body = fetch_one(row.url, wait_turn)
-                fetched = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+                        pause(wait)
+                    last_call[prov] = now()
+
+                if recorded_at is None:
+                    status, body = fetch_one(row.url, wait_turn)
+                    fetched = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+                else:
+                    answers = iter(zip(row.statuses, row.bodies))
+                    status, body = fetch_one(row.url, wait_turn, lambda url: next(answers, (no_answer, None)), pause)
+                    fetched = recorded_at + _dt.timedelta(seconds=clock[0])
                 out.append((row.source_name, row.source_series_id, row.kind, row.range_start, row.range_end,
                             fetched, int(status), body))
             yield pd.DataFrame(out, columns=["source_name", "source_series_id", "kind", "range_start",
@@ -147,9 +179,12 @@ def fetch_payloads(requests: DataFrame, transport=None, rate_limits: dict[str, i
 
     schema = ("source_name string, source_series_id string, kind string, range_start date, range_end date, "
               "fetched_at timestamp, http_status int, body string")
-    spread = requests.repartition(n * max(len(limits), 1), "source_name", F.pmod(F.xxhash64("source_series_id"), F.lit(n)))
-    fetched = spread.select("source_name", "source_series_id", "kind", "range_start", "range_end", "url") \
-        .mapInPandas(run, schema)
+    order = ["source_name", "source_series_id", "kind", "range_start", "range_end"]
+    # A busy series is spread like any other: its ranges go to different tasks.
+    task = F.pmod(F.xxhash64(*order[1:]), F.lit(n))
+    spread = requests.repartition(n * max(len(limits), 1), provider_name(), task).sortWithinPartitions(*order)
+    answers = [] if recorded_at is None else ["statuses", "bodies"]
+    fetched = spread.select(*order, "url", *answers).mapInPandas(run, schema)
     return _with_payload_id(fetched)
 
 
@@ -157,34 +192,3 @@ def _with_payload_id(df: DataFrame) -> DataFrame:
     pid = F.pmod(F.xxhash64("source_name", "source_series_id", "kind", "range_start", "range_end", "fetched_at"),
                  F.lit(2 ** 62))
     return df.select(pid.alias("payload_id"), *[f.name for f in LANDED_SCHEMA.fields if f.name != "payload_id"])
-
-
-def replay_responses(requests: DataFrame, landed: DataFrame) -> DataFrame:
-    """Answer requests from landed payloads (the latest matching response per request).
-
-    A join instead of network calls: observation requests match landed
-    responses whose range covers the requested range.  Requests with no match
-    come back with status 404 and no body.
-    """
-    l = landed.select(provider_name().alias("p"), F.col("source_series_id").alias("sid"),
-                      F.col("kind").alias("k"), F.col("range_start").alias("ls"), F.col("range_end").alias("le"),
-                      "fetched_at", "http_status", "body", "payload_id")
-    r = requests.select(provider_name().alias("p"), "source_name", "source_series_id", "kind",
-                        "range_start", "range_end")
-    keyed = (r.alias("r").join(l.alias("l"), (F.col("r.p") == F.col("l.p"))
-                               & (F.col("r.source_series_id") == F.col("l.sid"))
-                               & (F.col("r.kind") == F.col("l.k"))
-                               & (F.col("r.range_start").isNull() | F.col("l.ls").isNull()
-                                  | (F.col("l.ls") <= F.col("r.range_start")))
-                               & (F.col("r.range_end").isNull() | F.col("l.le").isNull()
-                                  | (F.col("l.le") >= F.col("r.range_end"))), "left"))
-    best = (keyed.groupBy("r.source_name", "r.source_series_id", "r.kind", "r.range_start", "r.range_end")
-            .agg(F.max_by(F.struct("l.payload_id", "l.fetched_at", "l.http_status", "l.body"),
-                          F.struct("l.fetched_at", "l.payload_id")).alias("hit")))
-    return best.select(
-        F.coalesce(F.col("hit.payload_id"),
-                   F.pmod(F.xxhash64("source_name", "source_series_id", "kind", "range_start"), F.lit(2 ** 62))).alias("payload_id"),
-        "source_name", "source_series_id", "kind", "range_start", "range_end",
-        F.col("hit.fetched_at").alias("fetched_at"),
-        F.coalesce(F.col("hit.http_status"), F.lit(404)).alias("http_status"),
-        F.col("hit.body").alias("body"))
