@@ -106,13 +106,13 @@ def points_in_regions(points: DataFrame, regions: DataFrame, cell_deg: float = 1
     c = F.lit(cell_deg)
     pts = points.withColumn("cx", F.floor(F.col("lon") / c).cast("long")) \
         .withColumn("cy", F.floor(F.col("lat") / c).cast("long"))
-    cells = _cells_of_boxes(regions, cell_deg)
-    cand = pts.join(cells.drop("min_x", "max_x", "min_y", "max_y").join(
-        regions.select("layer", "region_code", "min_x", "max_x", "min_y", "max_y"),
-        ["layer", "region_code"]), ["cx", "cy"])
+    boxes = regions.select("layer", "region_code", "min_x", "max_x", "min_y", "max_y")
+    key = ["layer", "region_code"]
+    cand = pts.join(_cells_of_boxes(boxes, cell_deg).select(*key, "cx", "cy").join(boxes, key), ["cx", "cy"])
     in_box = (F.col("lon").between(F.col("min_x"), F.col("max_x"))
               & F.col("lat").between(F.col("min_y"), F.col("max_y")))
-    return (cand.filter(in_box)
+    # Outlines join last, once per point in their box; no cell carries one.
+    return (cand.filter(in_box).join(regions.select(*key, "geom"), key)
             .filter(F.expr(G.strictly_inside_sql("geom", "lon", "lat")))
             .drop("cx", "cy", "geom", "min_x", "max_x", "min_y", "max_y"))
 

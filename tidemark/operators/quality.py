@@ -177,42 +177,38 @@ def red_flags(obs: DataFrame, series: DataFrame, fx: DataFrame, as_of) -> DataFr
     """Data-quality red flags as (flag, series_id, observation_date, metric) rows."""
     as_of_d = F.lit(as_of).cast("date")
     dims = series.select("series_id", "source_series_id", "frequency")
-    v = F.col("value").cast("double")
 
     out_of_range = (fx.filter((F.col("usd_per_fx") > 10) | (F.col("usd_per_fx") < 0.1))
                     .select(F.lit("fx_out_of_range").alias("flag"), "series_id",
                             "observation_date", F.col("usd_per_fx").alias("metric")))
 
-    w = Window.partitionBy("series_id").orderBy("observation_date")
-    nonnull = obs.filter(F.col("value").isNotNull()).select("series_id", "observation_date", F.col("value").alias("v"))
-    prev = F.lag("v").over(w)
-    jumps = (nonnull.withColumn("p", prev)
-             .filter((F.col("p") != 0) & (2 * F.abs(F.col("v") - F.col("p")) > F.abs(F.col("p"))))  # decimals: half is half
-             .withColumn("metric", F.try_divide(F.abs(F.col("v") - F.col("p")).cast("double"), F.abs(F.col("p")).cast("double")))
-             .select(F.lit("jump_over_50pct").alias("flag"), "series_id", "observation_date", "metric"))
-
-    prof = observation_profile(obs)
-    share = F.col("nulls") / F.col("total_observations")
-    null_share = (prof.filter(share > 0.05)
-                  .select(F.lit("null_share_over_5pct").alias("flag"), "series_id",
-                          F.lit(None).cast("date").alias("observation_date"), share.alias("metric")))
-
-    silent_days = F.datediff(as_of_d, F.col("latest_date"))
-    silent = (prof.join(dims.filter(F.col("frequency") == "D"), "series_id")
-              .filter(silent_days > 7)
-              .select(F.lit("daily_silent_over_7_days").alias("flag"), "series_id",
-                      F.col("latest_date").alias("observation_date"),
-                      silent_days.cast("double").alias("metric")))
-
-    valued = obs.filter(F.col("value").isNotNull()).join(dims, "series_id")
-    non_positive = (valued.filter(is_fx_id(F.col("source_series_id")) & (F.col("value") <= 0))
-                    .select(F.lit("fx_non_positive").alias("flag"), "series_id",
-                            "observation_date", v.alias("metric")))
-    low_yield = (valued.filter(F.col("source_series_id").startswith("DGS") & (F.col("value") < -5))
-                 .select(F.lit("yield_below_minus_5").alias("flag"), "series_id",
-                         "observation_date", v.alias("metric")))
-    return (out_of_range.unionByName(jumps).unionByName(null_share).unionByName(silent)
-            .unionByName(non_positive).unionByName(low_yield))
+    def flag(name: str, condition: Column, date: Column, metric: Column) -> Column:
+        return F.when(condition, F.struct(F.lit(name).alias("flag"), date.cast("date").alias("observation_date"),
+                                          metric.cast("double").alias("metric")))
+
+    def raised(rows: DataFrame, *flags: Column) -> DataFrame:
+        one = F.explode(F.array_compact(F.array(*flags))).alias("f")
+        return rows.select("series_id", one).select("f.flag", "series_id", "f.observation_date", "f.metric")
+
+    # All checks of single values share one pass, and so do those of whole series.
+    date, value, before, native = (F.col(c) for c in ("observation_date", "value", "before", "source_series_id"))
+    history = Window.partitionBy("series_id").orderBy("observation_date")
+    valued = (obs.filter(value.isNotNull()).select("series_id", "observation_date", "value")
+              .withColumn("before", F.lag("value").over(history)).join(dims, "series_id", "left"))
+    change = F.abs(value - before)
+    of_values = raised(
+        valued,
+        flag("jump_over_50pct", (before != 0) & (2 * change > F.abs(before)), date,  # decimals: half is half
+             F.try_divide(change.cast("double"), F.abs(before).cast("double"))),
+        flag("fx_non_positive", is_fx_id(native) & (value <= 0), date, value),
+        flag("yield_below_minus_5", native.startswith("DGS") & (value < -5), date, value))
+
+    share, silent_days = F.col("nulls") / F.col("total_observations"), F.datediff(as_of_d, F.col("latest_date"))
+    of_series = raised(
+        observation_profile(obs).join(dims, "series_id", "left"),
+        flag("null_share_over_5pct", share > 0.05, F.lit(None), share),
+        flag("daily_silent_over_7_days", (F.col("frequency") == "D") & (silent_days > 7), F.col("latest_date"), silent_days))
+    return out_of_range.unionByName(of_values).unionByName(of_series)
 
 
 # Column length limits of the warehouse schema, as (table, column, max characters).
