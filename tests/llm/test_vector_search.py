@@ -59,6 +59,24 @@ def test_graph_search_finds_most(spark, monkeypatch):
     assert all(s == pytest.approx(points[q] @ points[i]) for q, found in got.items() for i, s in found)
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_graph_search_with_a_third_of_the_rows_equal(spark, monkeypatch, seed):
+    monkeypatch.setattr(graphsearch, "SHARD_ROWS", 1500)
+    rng = np.random.default_rng(seed)
+    points = rng.normal(size=(3000, 16))
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    points[rng.permutation(3000)[:1000]] = points[0]
+    data = [(i, [float(x) for x in v]) for i, v in enumerate(points)]
+    got = answers(graphsearch.nearest_neighbours(table(spark, data), F.expr("vec_id % 15 = 0"), 10))
+    hits = 0
+    for q in range(0, 3000, 15):
+        scores = np.round(points @ points[q], 9)
+        scores[q] = -np.inf
+        want = np.lexsort((np.arange(3000), -scores))[:10]
+        hits += len({i for i, _ in got[q]} & set(want.tolist()))
+    assert hits / 2000 >= 0.95
+
+
 def test_graph_search_of_few_and_odd_vectors(spark):
     data = [*ODD, (-9, [0.0, 0.0]), (7, [2.0, 2.0, 2.0])]
     got = answers(graphsearch.nearest_neighbours(table(spark, data), F.lit(True), 3))

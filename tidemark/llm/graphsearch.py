@@ -3,7 +3,8 @@
 The table is dealt into shards, and each shard gets a directed graph.  A greedy search
 from the entry point proposes neighbours for every vector; pruning then keeps a
 candidate only if no kept neighbour is much closer to it, so that few edges lead in all
-directions.  Queries walk every shard with a beam, and the best answers are merged.
+directions.  Equal vectors are one point of the graph, since edges among them would lead
+nowhere else.  Queries walk every shard with a beam, and the best answers are merged.
 """
 
 from __future__ import annotations
@@ -146,32 +147,44 @@ def nearest_neighbours(table: DataFrame, is_query, k: int, beam: int = BEAM) ->
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("vec_id")
-        values = np.stack(rows["vector"].to_numpy())
+        ids, values = rows["vec_id"].to_numpy(), np.stack(rows["vector"].to_numpy()) + 0.0  # no negative zeros
+        point, _ = pd.factorize(np.array([v.tobytes() for v in values], object))
+        copy = pd.Series(point).groupby(point).cumcount().to_numpy()
+        values = values[copy == 0]
+        listed = np.argsort(point, kind="stable")
+        listed = listed[copy[listed] <= k]  # a query can be one of the copies and then needs k others
         largest = np.abs(values).max()
         edges, entry = build_graph(lifted(values / largest))
         return pd.DataFrame({"width": rows["width"].iloc[:1], "part": rows["part"].iloc[:1], "entry": [entry],
-                             "ids": [rows["vec_id"].to_numpy().tobytes()], "vectors": [values.tobytes()],
+                             "ids": [ids[listed].tobytes()], "copies": [np.bincount(point[listed]).tobytes()],
+                             "vectors": [values.tobytes()],
                              "edges": [edges.astype(np.int32).tobytes()]})
 
     def found(shard: pd.Series, query_ids: np.ndarray, queries: np.ndarray):
         ids = np.frombuffer(shard["ids"], np.int64)
-        values = np.frombuffer(shard["vectors"], np.float64).reshape(len(ids), -1)
-        edges = np.frombuffer(shard["edges"], np.int32).reshape(len(ids) + 1, -1).astype(np.int64)
+        copies = np.frombuffer(shard["copies"], np.int64)
+        first = np.cumsum(copies) - copies
+        values = np.frombuffer(shard["vectors"], np.float64).reshape(len(copies), -1)
+        edges = np.frombuffer(shard["edges"], np.int32).reshape(len(copies) + 1, -1).astype(np.int64)
         points = lifted(values / np.abs(values).max())
         out = []
         for a in range(0, len(queries), BATCH):
             asked = queries[a:a + BATCH]
             aim = np.hstack([asked / np.abs(asked).max(axis=1)[:, None], np.zeros((len(asked), 1))]).astype(np.float32)
-            near, _ = beam_search(points, edges, int(shard["entry"]), aim, min(beam, len(ids)))
-            q, c = np.nonzero((near >= 0) & (ids[near] != query_ids[a:a + BATCH, None]))
-            rows = near[q, c]
-            score = np.einsum("ij,ij->i", asked[q], values[rows])
-            best = np.lexsort((ids[rows], -score, q))
+            near, _ = beam_search(points, edges, int(shard["entry"]), aim, min(beam, len(copies)))
+            q, c = np.nonzero(near >= 0)
+            point = near[q, c]
+            score = np.einsum("ij,ij->i", asked[q], values[point])
+            n = copies[point]
+            row = np.arange(n.sum()) + np.repeat(first[point] - (np.cumsum(n) - n), n)
+            q, other, score = np.repeat(q, n), ids[row], np.repeat(score, n)
+            best = np.lexsort((other, -score, q))
+            best = best[other[best] != query_ids[a + q[best]]]
             place = np.arange(len(best)) - np.searchsorted(q[best], q[best])
             best = best[place < k]
-            out.append((query_ids[a + q[best]], ids[rows[best]], score[best]))
+            out.append((query_ids[a + q[best]], other[best], score[best]))
         return (np.concatenate(x) for x in zip(*out))
 
     index = stage(dealt.groupBy("width", "part").applyInPandas(
-        build, "width int, part int, entry int, ids binary, vectors binary, edges binary"), "graphs")
+        build, "width int, part int, entry int, ids binary, copies binary, vectors binary, edges binary"), "graphs")
     return search_parts(index, vectors.filter(is_query), parts, found, k, "double")
