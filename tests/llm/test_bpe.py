@@ -60,6 +60,22 @@ def test_round_trip_over_a_table(spark, library, monkeypatch):
     spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
+@pytest.mark.parametrize("block_chars", [5, 1 << 23])
+def test_repeated_rows(spark, library, monkeypatch, tmp_path, block_chars):
+    monkeypatch.setattr(bpe, "BLOCK_CHARS", block_chars)
+    rows = [(1, "The cat's paw"), (1, "The cat's paw"), (2, "another text"), (2, "another text")]
+    for _ in range(3):  # a file each, so equal rows are in different partitions too
+        spark.createDataFrame(rows, "doc_id long, text string").coalesce(1).write.mode("append").parquet(str(tmp_path / "docs"))
+    spark.conf.set("spark.sql.files.openCostInBytes", "128m")
+    try:
+        docs = spark.read.parquet(str(tmp_path / "docs"))
+        assert docs.rdd.getNumPartitions() == 3
+        got = sorted((r.doc_id, r.ids) for r in bpe.encode(docs, PATH).collect())
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert got == sorted((i, library.encode(t, add_special_tokens=False).ids) for i, t in rows * 3)
+
+
 def test_decode_ids_without_a_piece(spark, library):
     rows = [(1, [320, -1, 10**6, 525]), (2, None), (3, []), (4, [None, 320])]
     df = spark.createDataFrame(rows, "doc_id long, ids array<int>")

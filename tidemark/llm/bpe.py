@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, normalizers
@@ -137,22 +138,22 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     source = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")))
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, list[str]]]:
-        """Texts in blocks of bounded length; a block is named by its rows."""
-        ids, texts, held = [], [], 0
+        """Texts in blocks of bounded length; a block is named by its place and its rows, as rows can be repeated."""
+        place, ids, texts, held = 0, [], [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 text = text.as_py()
                 if texts and held + len(text) > BLOCK_CHARS:
-                    yield name(ids, texts), ids, texts
-                    ids, texts, held = [], [], 0
+                    yield name(place, ids, texts), ids, texts
+                    place, ids, texts, held = place + 1, [], [], 0
                 ids.append(doc_id)
                 texts.append(text)
                 held += len(text)
         if texts:
-            yield name(ids, texts), ids, texts
+            yield name(place, ids, texts), ids, texts
 
-    def name(ids: list, texts: list[str]) -> int:
-        digest = xxhash.xxh64(repr(ids).encode())
+    def name(place: int, ids: list, texts: list[str]) -> int:
+        digest = xxhash.xxh64(repr((TaskContext.get().partitionId(), place, ids)).encode())
         for text in texts:
             digest.update(text.encode())
         return digest.intdigest() >> 1
