@@ -57,7 +57,14 @@ def test_repeats_go_and_the_rest_stays(spark):
     out = without_repeated_lines(df)
     assert out.columns == df.columns
     got = {r.code: r.text for r in out.collect()}
-    assert got == {1: "short\nshort\n", 2: rows[1][1], 3: "", 4: None, 5: "", 6: long,
+    assert got == {1: "short\n", 2: rows[1][1], 3: "", 4: None, 5: "", 6: long,
                    7: "unlike anything else in here", 8: rows[7][1]}
     assert without_repeated_lines(df.union(df)).count() == 16
     assert without_repeated_lines(df.limit(0)).count() == 0
+
+
+def test_short_lines_go_if_they_are_equal(spark):
+    rows = [(1, "And so.\n\nAnd so!\n \nx"), (2, "\nAnd so.\n \n\ny\nx"), (3, "And so.")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.text for r in without_repeated_lines(df).collect()}
+    assert got == {1: rows[0][1], 2: "\n \n\ny", 3: ""}

@@ -19,7 +19,7 @@ from tidemark.llm.components import connected_components
 from tidemark.operators.storage import stage
 
 MAX_EDITS = 2
-MIN_CHARS = 20    # shorter lines (headings, markers, blanks) say too little to be repeats
+MIN_CHARS = 20    # in shorter lines a few edits make another meaning, so only equal ones are repeats
 COMMON = "etaoinsrhldu"   # letters counted to tell lines apart that share a segment
 OTHERS = "cmfpgwybvkjxqz .,-01"
 FILTER_SLOTS = 1 << 18    # rows of 64 bits in the filter of wanted lines, whatever their number
@@ -149,19 +149,21 @@ def lines_to_keep(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
 
     The first occurrence of a line stays, in order of doc_id and position; later ones go,
     and so do later lines linked to it by steps of at most ``max_edits`` edits.  Lines of
-    fewer than ``min_chars`` characters always stay.  Equal rows are treated as one.
+    fewer than ``min_chars`` characters go only if they are equal to an earlier one, and
+    blank ones always stay.  Equal rows are treated as one.
     """
     split = F.posexplode(F.split("text", "\n", -1)).alias("at", "line")
     lines = (docs.select("doc_id", "text", F.xxhash64("text").alias("text_code"))
              .filter("doc_id is not null").select("doc_id", "text_code", split))
     long_enough = F.char_length("line") >= min_chars
+    removable = long_enough | F.col("line").rlike(r"\S")
     coded = lines.select("doc_id", "text_code", "at", "line", F.xxhash64("line").alias("code"))
     links = similar_lines(coded.filter(long_enough).select("line", "code"), max_edits)
     groups = connected_components(links).select(F.col("node").alias("code"), F.col("component").alias("group_code"))
 
     # A second hash tells apart lines that share the first; linked lines go by their group.
-    places = stage(lines.select("doc_id", "text_code", "at", F.when(long_enough, F.xxhash64("line")).alias("code"),
-                                F.when(long_enough, F.xxhash64(F.lit("line"), F.col("line"))).alias("code2")), "line-places")
+    places = stage(lines.select("doc_id", "text_code", "at", F.when(removable, F.xxhash64("line")).alias("code"),
+                                F.when(removable, F.xxhash64(F.lit("line"), F.col("line"))).alias("code2")), "line-places")
     known = places.filter("code is not null").join(groups, "code", "left")
     place = (F.col("doc_id").cast("decimal(38,0)") * F.lit(1 << 32).cast("decimal(11,0)") + F.col("at")).cast("decimal(38,0)")
     known = known.select("doc_id", "text_code", "at", F.coalesce("group_code", "code").alias("code"),
