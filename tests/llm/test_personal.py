@@ -46,5 +46,15 @@ def test_contexts_reveal_other_formats(spark):
     assert got == [(30, "phone", "030 / 1234-5678")]
 
 
+def test_contexts_without_a_blank(spark):
+    rng = random.Random(2)
+    number = lambda: "".join(rng.choices("0123456789", k=9))
+    rows = [f"the order of {i} items, Tel:+1 555 {number()} or (+1 555 {number()}) please" for i in range(30)]
+    rows += ["Tel:030 / 1234-5678 or later", "the (1234567) items", "(see above) " * 90, "Tel:none"]
+    df = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = [(r.doc_id, r.kind, r.found) for r in personal_data(df).filter("not usual").collect()]
+    assert got == [(30, "phone", "030 / 1234-5678")]
+
+
 def test_empty_table(spark):
     assert personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -30,6 +30,8 @@ LOOSE = {
     "number": r"(?<![0-9])[0-9](?:[\x20().,/:_-]{0,3}[0-9]){6,}+",
     "address": LOCAL + r"[A-Za-z0-9._%+-]++\x20?[\[(]at[\])]\x20?[A-Za-z0-9-]++(?:(?:\.|\x20?[\[(]dot[\])]\x20?)[A-Za-z0-9-]++)++",
 }
+#: Where an identifier can begin inside a lower-case word, as the formats have it.
+BEGINNING = r"(?<![0-9])(?=[0-9])|(?=\+)|(?<![a-z0-9._%+-])(?=[a-z0-9._%+-])"
 CONTEXT_CHARS = 40
 MIN_SEEDS = 3       # different identifiers that must stand in a context
 CONFIDENCE = 0.5    # how often a context must be followed by an identifier, and what a new one needs
@@ -68,15 +70,32 @@ def located(docs: DataFrame, formats: dict[str, str]) -> DataFrame:
     kinds = docs.select("doc_id", F.explode(F.filter(cut, lambda x: F.size(x["parts"]) > 1)).alias("m"))
     parts = (kinds.select("doc_id", "m.kind", F.posexplode("m.parts").alias("at", "part")).filter("part.found is not null")
              .select("doc_id", "kind", "at", "part.found", F.length("part.gap").alias("gap"),
-                     F.substring("part.gap", -CONTEXT_CHARS, CONTEXT_CHARS).alias("before")))
+                     F.substring(F.concat(F.when(F.col("at") == 0, " ").otherwise(""), "part.gap"), -CONTEXT_CHARS, CONTEXT_CHARS)
+                     .alias("before")))
     so_far = F.sum(F.col("gap") + F.length("found")).over(Window.partitionBy("doc_id", "kind").orderBy("at"))
     return (parts.withColumn("end", so_far.cast("long")).withColumn("start", F.col("end") - F.length("found"))
             .select("doc_id", "kind", "start", "end", "found", "before"))
 
 
 def context(before: Column) -> Column:
-    """The word right before an identifier, in lower case; null if there is none."""
-    return F.nullif(F.lower(F.regexp_extract(before, r"(?:^|\s)(\S+)\s*$", 1)), F.lit(""))
+    """The word right before an identifier or its part up to there, in lower case; null if there is none.
+
+    It begins after a blank: what follows another identifier without one is no word.
+    """
+    return F.nullif(F.lower(F.regexp_extract(before, r"\s(\S+)\s*$", 1)), F.lit(""))
+
+
+def occurrences(words: DataFrame, cues: DataFrame) -> DataFrame:
+    """``word, seen``: how often each of ``cues(word)`` stands in ``words(word)``.
+
+    A cue is a whole word, or the part of one up to where an identifier could begin, as in
+    'tel:none', whether one does or not.
+    """
+    pieces = F.split(F.left("word", F.lit(CONTEXT_CHARS)), BEGINNING, -1)
+    starts = F.transform("pieces", lambda _, i: F.array_join(F.slice("pieces", 1, i + 1), ""))
+    counted = words.groupBy("word").agg(F.count("*").alias("n")).select(pieces.alias("pieces"), "n")
+    return (counted.select(F.explode(starts).alias("word"), "n").join(cues, "word", "left_semi")
+            .groupBy("word").agg(F.sum("n").alias("seen")))
 
 
 def discovered(docs: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -89,7 +108,7 @@ def discovered(docs: DataFrame, seeds: DataFrame) -> DataFrame:
     known = seeds.select("kind", "found", context(F.col("before")).alias("word")).filter("word is not null")
     cues = stage(known.groupBy("word").agg(F.countDistinct("found").alias("n")).filter(F.col("n") >= MIN_SEEDS).select("word"), "cues")
     words = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\S+"), F.lit(0))).alias("word"))
-    seen = words.groupBy("word").agg(F.count("*").alias("seen")).join(cues, "word", "left_semi")
+    seen = occurrences(words, cues)
     # Only words that can reach the threshold if all that follows them is an identifier matter from here on.
     followers = known.groupBy("word").agg(F.count("*").alias("seeds"))
     loose = (located(docs, LOOSE).select("doc_id", "start", "end", "found", context(F.col("before")).alias("word"))
