@@ -44,6 +44,18 @@ def test_exact_top_k(spark, monkeypatch):
     assert got == best(whole, [(i, v) for i, v in whole if i % 3 == 0], 5, lambda a, b: int(a @ b))
 
 
+def test_exact_top_k_of_large_components(spark):
+    rng = np.random.default_rng(1)
+    data = [(i, [float(x) for x in v]) for i, v in enumerate(rng.normal(size=(60, 5)))]
+    data += [(100, [262144.0, 0.5, 0.0, 0.0, -1.0]), (101, [-3e6, 1.0, 2.0, 0.0, 0.0]), (102, [0.0, 1e12, 0.0, 0.5, 0.0])]
+    got = answers(bitsliced.exact_top_k(table(spark, data), F.lit(True), 4))
+    whole = [(i, np.array([int(np.floor(256 * x)) for x in v], object)) for i, v in data]
+    assert got == best(whole, whole, 4, lambda a, b: int(a @ b))
+    for odd in ([1e12, 1e12], [1e15, 0.0]):
+        with pytest.raises(Exception, match="does not fit a long|too large"):
+            bitsliced.exact_top_k(table(spark, [(1, odd), (2, odd)]), F.lit(True), 1).collect()
+
+
 def test_graph_search_finds_most(spark, monkeypatch):
     monkeypatch.setattr(graphsearch, "SHARD_ROWS", 1500)
     rng = np.random.default_rng(0)

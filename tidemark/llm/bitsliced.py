@@ -18,7 +18,7 @@ from tidemark.operators.storage import stage
 
 SCALE = 256
 BLOCK_ROWS = 1 << 13
-LARGEST = 1 << 26   # of a quantised component: sums over any realistic length then fit a long
+LARGEST = 1 << 50   # of a quantised component: sums over any realistic length then fit a long
 
 
 def slices_of(values: np.ndarray) -> np.ndarray:
@@ -27,8 +27,8 @@ def slices_of(values: np.ndarray) -> np.ndarray:
     rows = -(-len(values) // 64) * 64
     padded = np.zeros((values.shape[1], rows), np.int64)
     padded[:, :len(values)] = values.T
-    bits = (padded[:, None, :] >> np.arange(digits)[None, :, None]) & 1
-    return np.packbits(bits.astype(np.uint8), axis=-1, bitorder="little").view(np.uint64)
+    return np.stack([np.packbits((padded >> digit & 1).astype(np.uint8), axis=-1, bitorder="little")
+                     for digit in range(digits)], axis=1).view(np.uint64)
 
 
 def add_slices(slices: np.ndarray, weights: np.ndarray) -> tuple[list[np.ndarray], int]:
@@ -91,12 +91,13 @@ def exact_top_k(table: DataFrame, is_query, k: int, scale: int = SCALE) -> DataF
     Takes ``vec_id`` (unique) and ``embedding``; a component x becomes floor(scale * x).
     ``is_query`` is a condition on vec_id.  Returns ``query_id long, rank int, vec_id long,
     score long``, best first, ties to the smaller vec_id; all candidates if there are fewer.
-    Vectors that are null, empty, hold null or non-finite components, or components beyond
-    2^26 after scaling take no part.  Only vectors of equal length are compared.
+    Vectors that are null, empty, or hold null or non-finite components take no part.  Only
+    vectors of equal length are compared.  The job fails if a component reaches 2^50 after
+    scaling or if a score to return does not fit a long.
     """
-    digits = F.transform("vector", lambda x: F.floor(x * F.lit(float(scale))))
-    small = F.forall("vector", lambda x: F.abs(x) * scale < LARGEST)
-    vectors = usable_vectors(table).filter(small).select("vec_id", digits.alias("vector"))
+    digits = F.transform("vector", lambda x: F.when(F.abs(x) * scale < LARGEST, F.floor(x * F.lit(float(scale))))
+                         .otherwise(F.raise_error(F.lit("a vector component is too large to be quantised")).cast("long")))
+    vectors = usable_vectors(table).select("vec_id", digits.alias("vector"))
     dealt, parts = in_parts(vectors, BLOCK_ROWS)
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
@@ -120,10 +121,16 @@ def exact_top_k(table: DataFrame, is_query, k: int, scale: int = SCALE) -> DataF
             if own < len(ids) and ids[own] == query_id:
                 others[own] = 0
             rows = top_rows(total, np.packbits(others, bitorder="little").view(np.uint64), k)
-            score = np.zeros(len(rows), np.int64)
+            offset = int(block["lowest"]) * int(weights.sum()) - surplus
+            number = np.int64 if max(len(total), offset.bit_length()) < 62 else object  # Python's integers have no largest one
+            score = np.zeros(len(rows), number)
             for value, digit in enumerate(total):
-                score += (digit[rows // 64] >> (rows % 64).astype(np.uint64) & np.uint64(1)).astype(np.int64) << value
-            score += int(block["lowest"]) * int(weights.sum()) - surplus
+                score += (digit[rows // 64] >> (rows % 64).astype(np.uint64) & np.uint64(1)).astype(np.int64).astype(number) << value
+            score += offset
+            if number is object:
+                if any(abs(x) >= 1 << 63 for x in score):
+                    raise OverflowError("the score of two vectors does not fit a long")
+                score = score.astype(np.int64)
             out.append((np.full(len(rows), query_id), ids[rows], score))
         return (np.concatenate(x) for x in zip(*out))
 
