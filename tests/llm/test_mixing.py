@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tidemark.llm.jobs import mixed_copies
 from tidemark.llm.mixing import closing_counts, fit_budget, mix, weighted_targets
 
 
@@ -50,6 +51,27 @@ def test_targets_match_repeated_resharing(spark, share):
     assert got == pytest.approx(reshared(sizes, weights, share))
 
 
+@pytest.mark.parametrize("sizes", [
+    {"a": 300, "b": 100, "c": 200},                    # the same size per weight throughout
+    {"a": 100, "b": 100},
+    dict.fromkeys("abcdefg", 100),
+    {"a": 30, "b": 10, "c": 500, "d": 500, None: 500},  # ties among the full and among the open sources
+])
+def test_targets_of_sources_that_tie(spark, sizes):
+    weights = dict(zip(sizes, [3, 1, 2] * 3))
+    df = spark.createDataFrame([(s, n, weights[s]) for s, n in sizes.items()], "source string, source_size long, weight int")
+    got = {r.source: r.target for r in weighted_targets(df).collect()}
+    assert got == pytest.approx(reshared(sizes, weights, 1.5))
+
+
+def test_whole_texts_of_equal_sources_are_mixed(spark):
+    docs = spark.createDataFrame([(i, "one two  three\tfour " * (i % 5), "abc"[i % 3]) for i in range(60)], "doc_id long, text string, source string")
+    got = mixed_copies(docs).collect()
+    assert sum(r.copies * r["size"] for r in got) == pytest.approx(1.5 * sum(r["size"] for r in got), abs=12)
+    by_source = {s: sum(r.copies * r["size"] for r in got if r.source == s) for s in "abc"}
+    assert by_source == pytest.approx({r.source: r.target for r in got}, abs=4)
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     rng = np.random.default_rng(3)
     rows = [(i, ["big", "big", "small", None][i % 4], int(n)) for i, n in enumerate(rng.integers(0, 40, 4000))]

@@ -41,10 +41,12 @@ def weighted_targets(sources: DataFrame, share: float = 1.5, max_copies: int = M
     open_weight = F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(before), F.lit(0))
     left = F.sum("source_size").over(everything) * share - F.coalesce(F.sum(cap).over(before), F.lit(0.0))
     level = F.greatest(left / open_weight, F.lit(0.0))   # words per weight if all earlier sources are full
-    levels = sources.withColumn("_level", level).withColumn("_open", F.col("_level") * F.col("weight") <= cap)
-    shared = F.min(F.when(F.col("_open"), F.struct(F.col("source_size") / F.col("weight"), F.col("_level")))).over(everything)
-    return (levels.withColumn("target", F.least(cap, F.coalesce(shared["_level"] * F.col("weight"), cap)))
-            .drop("_level", "_open"))
+    levels = (sources.withColumn("_place", F.row_number().over(by_ratio)).withColumn("_level", level)
+              .withColumn("_open", F.col("_level") * F.col("weight") <= cap))
+    # Sources with the same size per weight are told apart by their place: the first open one has the level for all after it.
+    first_open = F.min(F.when(F.col("_open"), F.struct("_place", "_level"))).over(everything)
+    return (levels.withColumn("target", F.least(cap, F.coalesce(first_open["_level"] * F.col("weight"), cap)))
+            .drop("_place", "_level", "_open"))
 
 
 def closing_counts(sizes: np.ndarray, spare: np.ndarray, budget: int) -> np.ndarray:
