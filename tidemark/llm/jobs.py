@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm import bitsliced, bpe, graphsearch, lines, mixing, personal, quality, simhash, warc
+from tidemark.llm import bitsliced, bpe, graphsearch, lexical, lines, mixing, personal, quality, simhash, warc
 from tidemark.operators.storage import stage
 from tidemark.session import shared_dir
 from tidemark.sources.tables import read_table
@@ -109,3 +109,8 @@ def documents_with_personal_data(spark: SparkSession, base_dir: str) -> DataFram
             .select("doc_id", *[F.coalesce(f"n_{k}", F.lit(0)).cast("long").alias(f"n_{k}") for k in personal.KINDS],
                     F.sha2(F.coalesce(listed("usual"), F.lit("")), 256).alias("base_sha256"),
                     F.coalesce(listed("spans"), F.lit("")).alias("spans")))
+
+
+def ranked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that say most about each item of the benchmark, by the terms they share."""
+    return lexical.ranked_search(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"), 10)
