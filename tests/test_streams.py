@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.plans import ingest as ingest_plans
@@ -66,3 +68,57 @@ def test_revision_summary_stream_equals_batch(spark, small_dir):
                  F.min("fetched_at").alias("first_fetched_at"), F.max("fetched_at").alias("last_fetched_at")))
     cols = want.columns
     assert sorted(tuple(r) for r in got.select(*cols).collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_any_landing_order_builds_the_same_warehouse(spark, small_dir):
+    payloads = Warehouse(spark, small_dir).payloads
+    meta, rest = payloads.filter("kind = 'metadata'"), payloads.filter("kind <> 'metadata'")
+    results = []
+    for parts in ([meta, rest], [rest.filter("payload_id % 2 = 0"), meta.filter("payload_id % 3 <> 0"), rest, meta]):
+        landing, root = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="new-")
+        S.create_stream_tables(spark, root)
+        for part in parts:  # each part lands after the stream has stopped, and repeats some payloads
+            S.land_payloads(part, landing, files=1)
+            got = streams.stream_new_series(spark, small_dir, landing=landing, root=root)
+        results.append(sorted(map(tuple, got.collect())))
+    assert results[0] and results[0] == results[1]
+
+
+def test_items_wait_for_their_series_and_survive_a_replay(spark, tmp_path):
+    def payload(payload_id, kind, body, fetched):
+        return (payload_id, "FRED", "NEW1", kind, None, None, dt.datetime(2025, 1, fetched), 200, body)
+
+    # Provider replies made up for this test.
+    values = lambda x: '{"observations": [{"date": "2025-01-01", "value": "%s"}, {"date": "2025-01-02", "value": "3"}]}' % x
+    schema = "payload_id long, source_name string, source_series_id string, kind string, range_start date, range_end date, " \
+             "fetched_at timestamp, http_status int, body string"
+    batch = lambda *rows: spark.createDataFrame(list(rows), schema)
+    root = str(tmp_path)
+    S.create_stream_tables(spark, root)
+    writer = S.IngestBatchWriter(root, spark.createDataFrame([(1, "FRED")], "source_id long, source_name string"))
+    early, later = batch(payload(1, "observations", values("1.5"), 3)), batch(payload(2, "observations", values("1.0"), 2))
+    writer(early, 0)
+    writer(early, 0)
+    writer(later, 1)
+    assert S.observations(spark, root).count() == 0
+    assert [(r.source_series_id, r.n_items) for r in S.awaited_series(spark, root).collect()] == [("NEW1", 4)]
+
+    named = batch(payload(3, "metadata", '{"seriess": [{"id": "NEW1", "title": "New"}]}', 4))
+    merge, S.IngestBatchWriter.merge = S.IngestBatchWriter.merge, stopped_after(S.IngestBatchWriter.merge)
+    try:
+        with pytest.raises(KeyboardInterrupt):  # the stream stops between its writes
+            writer(named, 2)
+    finally:
+        S.IngestBatchWriter.merge = merge
+    writer(named, 2)
+    got = {(r.observation_date.day, float(r.value)) for r in S.observations(spark, root).collect()}
+    assert got == {(1, 1.5), (2, 3.0)}
+    assert S.awaited_series(spark, root).count() == 0
+    assert spark.read.parquet(f"{root}/series_meta").count() == 1
+
+
+def stopped_after(merge):
+    def run(*args):
+        merge(*args)
+        raise KeyboardInterrupt
+    return run

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators.ingest import OBSERVATION_COLUMNS
-from tidemark.plans.ingest import UPSERT_OBSERVATIONS_SQL, VALID_ITEMS_CTE
+from tidemark.plans.ingest import PARSE_FRED_METADATA_SQL, PARSE_VALET_METADATA_SQL, UPSERT_OBSERVATIONS_SQL, VALID_ITEMS_CTE
 from tidemark.plans.rollups import FX_DAILY_SUMMARY_SQL
 from tidemark.session import shared_dir
+from tidemark.sources import payloads as P
 from tidemark.sources.tables import Warehouse
 from tidemark.streaming import ingest as S
 
+log = logging.getLogger(__name__)
+
 
 def stream_ingest_payloads(spark: SparkSession, base_dir: str, landing: str | None = None,
                            root: str | None = None, checkpoint: str | None = None,
@@ -54,6 +60,28 @@ def stream_revision_summary(spark: SparkSession, base_dir: str, landing: str | N
     return S.revision_summary(S.value_state(spark, root))
 
 
+def stream_new_series(spark: SparkSession, base_dir: str, landing: str | None = None, root: str | None = None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Observations of a warehouse that starts empty and is built from landed payloads alone.
+
+    Series are registered when their metadata lands; observations that land earlier wait for
+    it.  Those that wait in the end are logged by series and are not in the result.  Passing
+    the same ``root`` again resumes the stream.
+    """
+    providers = spark.createDataFrame(list(enumerate((P.FRED, P.VALET), 1)), "source_id long, source_name string")
+    if root is None:
+        root = shared_dir(spark, "new-warehouse")
+        S.create_stream_tables(spark, root)
+    if landing is None:
+        landing = S.land_payloads(Warehouse(spark, base_dir).payloads, f"{root}/_landing")
+        max_files_per_trigger = max_files_per_trigger or 4
+    S.run_ingest_stream(spark, landing, root, f"{root}/_checkpoint", providers, max_files_per_trigger)
+    n_series, n_items = S.awaited_series(spark, root).agg(F.count("*"), F.coalesce(F.sum("n_items"), F.lit(0))).first()
+    log.info("%d item(s) still wait for %d series without metadata", n_items, n_series)
+    names = spark.read.parquet(f"{root}/series_meta").join(providers, "source_id").select("series_id", "source_name", "source_series_id")
+    return S.observations(spark, root).join(names, "series_id").select("source_name", "source_series_id", "observation_date", "value")
+
+
 # Expected-result SQL (DuckDB dialect): after every payload is applied the
 # warehouse equals the batch upsert of the whole landing zone.
 STREAM_INGEST_PAYLOADS_SQL = UPSERT_OBSERVATIONS_SQL
@@ -68,3 +96,11 @@ SELECT source_series_id, observation_date, count(*) AS fetch_count, count(DISTIN
   min(value) AS min_value, max(value) AS max_value,
   min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at
 FROM ok GROUP BY source_series_id, observation_date"""
+
+STREAM_NEW_SERIES_SQL = VALID_ITEMS_CTE + f""",
+known AS (SELECT 'FRED' AS prov, source_series_id FROM ({PARSE_FRED_METADATA_SQL})
+          UNION SELECT 'VALET', source_series_id FROM ({PARSE_VALET_METADATA_SQL}))
+SELECT ok.prov AS source_name, ok.source_series_id, observation_date,
+  last(value ORDER BY fetched_at, payload_id, item_index) AS value
+FROM ok JOIN known ON known.prov = ok.prov AND known.source_series_id = ok.source_series_id
+GROUP BY ALL"""

@@ -7,6 +7,9 @@ applied with ``foreachBatch``:
 * payload ids already applied are skipped (a ledger table records them), so a
   re-landed copy or a replayed batch after a restart changes nothing;
 * rejected payloads and items go to the quarantine table;
+* series that the batch names for the first time with usable metadata are registered;
+* items of series that are not known yet wait, and are released when their series is
+  registered, so metadata may land before, with or after the observations;
 * the winning item per (series, date) is merged into the observation table,
   keeping for every row the provenance of its value (fetch time, payload id,
   item position).  A stored value is replaced only by a later item, so batches
@@ -38,6 +41,15 @@ PAYLOAD_SCHEMA = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 PROVENANCE = ("src_fetched_at", "src_payload_id", "src_item_index")
+#: Tables of a warehouse that a stream builds from nothing.
+SERIES_SCHEMA = ("series_id long, source_id long, source_series_id string, series_name string, series_description string, "
+                 "frequency string, units string, seasonal_adjustment string, geography string, created_at timestamp, "
+                 "updated_at timestamp, is_active boolean")
+OBSERVATIONS_SCHEMA = ("series_id long, observation_date date, value decimal(20,6), quality_flag string, created_at timestamp, "
+                       "updated_at timestamp, src_fetched_at timestamp, src_payload_id long, src_item_index int, "
+                       "created_by_stream boolean, year int")
+WAITING_SCHEMA = ("source_id long, source_series_id string, payload_id long, item_index int, fetched_at timestamp, "
+                  "observation_date date, value decimal(20,6), batch_id long")
 
 
 def land_payloads(payloads: DataFrame, landing: str, files: int = 8) -> str:
@@ -119,8 +131,13 @@ def daily_rollup(spark: SparkSession, root: str) -> DataFrame:
 class IngestBatchWriter:
     """The ``foreachBatch`` function of the streaming ingest.
 
-    ``root`` holds the tables: ``observations`` (by year, with provenance),
-    ``series_meta``, ``quarantine``, ``applied_payloads``, ``monthly_rollup`` and ``daily_rollup``.
+    ``root`` holds the tables: ``observations`` (by year, with provenance), ``series_meta``,
+    ``waiting`` (items of unknown series), ``quarantine``, ``applied_payloads``,
+    ``monthly_rollup`` and ``daily_rollup``.
+
+    A batch can stop anywhere and be replayed: observations are merged before their series
+    enters the registry, and the payloads are marked as applied last.  Until then the same
+    series are new, get the same ids and release the same items.
     """
 
     def __init__(self, root: str, providers: DataFrame):
@@ -137,23 +154,83 @@ class IngestBatchWriter:
             return
         parsed = stage(P.observation_items(fresh), "stream-items")
         P.rejects_of(parsed).write.mode("overwrite").parquet(self.path(f"quarantine/batch_id={batch_id}"))
-        series = spark.read.parquet(self.path("series_meta"))
-        items = ops.batch_items(parsed, self.providers, series)
-        winners = stage(ops.latest_per_key(items), "stream-winners")
-        years = [r[0] for r in winners.select(F.year("observation_date")).distinct().collect()]
-        if years:
-            obs_path = self.path("observations")
-            current = spark.read.parquet(obs_path).filter(F.col("year").isin(years)).drop("year")
-            merged = stage(merge_with_provenance(current, winners)
-                           .withColumn("year", F.year("observation_date")), "stream-merged")
-            replace_partitions(merged, obs_path, "year", ("series_id", "observation_date"))
-            write_daily_rollup(merged, series, self.path("daily_rollup"))
-            lo, hi = winners.agg(F.min("observation_date"), F.max("observation_date")).first()
-            obs = spark.read.parquet(obs_path).select(*ops.OBSERVATION_COLUMNS)
-            refresh_monthly_rollup(obs, self.path("monthly_rollup"), lo, hi)
+
+        registry = spark.read.parquet(self.path("series_meta"))
+        new_series = self.new_series(fresh, registry)
+        series = registry if new_series is None else registry.unionByName(new_series)
+        winners = stage(ops.latest_per_key(self.known_items(parsed, series, new_series, batch_id)), "stream-winners")
+        self.merge(winners, series)
+
+        if new_series is not None:
+            new_series.write.mode("append").parquet(self.path("series_meta"))
         fresh.select("payload_id", F.lit(batch_id).alias("batch_id")) \
             .write.mode("append").parquet(self.path("applied_payloads"))
 
+    def new_series(self, fresh: DataFrame, registry: DataFrame) -> DataFrame | None:
+        """Registry rows for series whose first usable metadata is in ``fresh``; None if there are none."""
+        keys = ["source_id", "source_series_id"]
+        unknown = stage(ops.incoming_series(fresh, self.providers).join(registry.select(*keys), keys, "left_anti"), "stream-metadata")
+        if unknown.isEmpty():
+            return None
+        _, rows = ops.register_series(registry, unknown)
+        return stage(rows, "stream-series")
+
+    def known_items(self, parsed: DataFrame, series: DataFrame, new_series: DataFrame | None, batch_id: int) -> DataFrame:
+        """Items of known series, those that waited for the new ones included; the others are put to wait."""
+        keys = ["source_id", "source_series_id"]
+        items = (P.valid_items(parsed).join(ops.provider_ids(self.providers), "provider").select(*keys, *(
+            c for c in P.PARSED_COLUMNS if c not in keys)))
+        early = items.join(series.select(*keys), keys, "left_anti")
+        if not early.isEmpty():
+            early.write.mode("overwrite").parquet(self.path(f"waiting/batch_id={batch_id}"))
+        if new_series is not None:
+            waited = waiting_items(parsed.sparkSession, self.root).filter(F.col("batch_id") != batch_id)
+            items = items.unionByName(waited.drop("batch_id").join(new_series.select(*keys), keys, "left_semi"))
+        return items.join(series.select("series_id", *keys), keys)
+
+    def merge(self, winners: DataFrame, series: DataFrame) -> None:
+        """Bring observations and rollups up to date with the winning items."""
+        spark = winners.sparkSession
+        years = [r[0] for r in winners.select(F.year("observation_date")).distinct().collect()]
+        if not years:
+            return
+        obs_path = self.path("observations")
+        current = observations(spark, self.root).filter(F.col("year").isin(years)).drop("year")
+        merged = stage(merge_with_provenance(current, winners)
+                       .withColumn("year", F.year("observation_date")), "stream-merged")
+        replace_partitions(merged, obs_path, "year", ("series_id", "observation_date"))
+        write_daily_rollup(merged, series, self.path("daily_rollup"))
+        lo, hi = winners.agg(F.min("observation_date"), F.max("observation_date")).first()
+        obs = spark.read.parquet(obs_path).select(*ops.OBSERVATION_COLUMNS)
+        refresh_monthly_rollup(obs, self.path("monthly_rollup"), lo, hi)
+
+
+def stored_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``, or no rows if nothing was written there yet."""
+    return spark.read.schema(schema).parquet(path) if table_exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def observations(spark: SparkSession, root: str) -> DataFrame:
+    return stored_or_empty(spark, f"{root.rstrip('/')}/observations", OBSERVATIONS_SCHEMA)
+
+
+def waiting_items(spark: SparkSession, root: str) -> DataFrame:
+    """Every item that had to wait for its series, released or not."""
+    return stored_or_empty(spark, f"{root.rstrip('/')}/waiting", WAITING_SCHEMA)
+
+
+def awaited_series(spark: SparkSession, root: str) -> DataFrame:
+    """Series that items still wait for: ``source_id, source_series_id, n_items, waiting_since``."""
+    keys = ["source_id", "source_series_id"]
+    known = spark.read.parquet(f"{root.rstrip('/')}/series_meta").select(*keys)
+    return (waiting_items(spark, root).join(known, keys, "left_anti").groupBy(*keys)
+            .agg(F.count("*").alias("n_items"), F.min("fetched_at").alias("waiting_since")))
+
+
+def create_stream_tables(spark: SparkSession, root: str) -> None:
+    """An empty registry at ``root``; the stream creates the other tables when it first has rows for them."""
+    spark.createDataFrame([], SERIES_SCHEMA).write.mode("overwrite").parquet(f"{root.rstrip('/')}/series_meta")
+
 
 def seed_stream_tables(spark: SparkSession, root: str, series: DataFrame, observations: DataFrame) -> None:
     """Create the tables the streaming ingest maintains, from a warehouse snapshot."""
