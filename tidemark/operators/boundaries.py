@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.geometry import close_rings_sql
-from tidemark.functions.projection import to_lonlat_sql
+from tidemark.functions.projection import PROJECTIONS, to_lonlat_sql
 
 GEOM_TYPE = T.ArrayType(T.ArrayType(T.ArrayType(T.StructType([
     T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())]))))
@@ -112,3 +112,24 @@ def prepare_boundaries(counties: DataFrame, states: DataFrame, tolerance: float
         count("simple").alias("n_vertices_simplified"),
         geojson_feature({"GEOID": "geoid", "STATEFP": "statefp", "NAME": "name", "NAMELSAD": "namelsad"},
                         "simple").alias("geojson"))
+
+
+def usable_features(features: DataFrame, layer: str, code: str, name: str) -> DataFrame:
+    """Features read from shapefiles as rows of the boundary table, in longitude/latitude.
+
+    ``features`` are those of :func:`tidemark.sources.shapefiles.read_shapefiles`; ``code`` and
+    ``name`` are the attributes that identify and name a region.
+    """
+    projected = F.lit(None)
+    for crs in PROJECTIONS:
+        projected = F.when(F.col("crs") == crs, F.expr(to_lonlat_sql("geom", crs))).otherwise(projected)
+    geom = F.coalesce(projected, F.col("geom"))
+    good = features.filter("problem is null").select(
+        F.lit(layer).alias("layer"), F.col("attributes")[code].alias("region_code"), F.col("attributes")[name].alias("region_name"),
+        geom.alias("geom"))
+    rings = F.flatten("geom")
+    counted = good.withColumn("points", F.flatten(rings)).select(
+        "*", F.size("geom").alias("n_polygons"), (F.size(rings) - F.size("geom")).alias("n_holes"), F.size("points").alias("n_points"),
+        *[edge(f"points.{axis}").alias(f"{label}_{axis}")
+          for axis in "xy" for label, edge in (("min", F.array_min), ("max", F.array_max))])
+    return counted.drop("points")

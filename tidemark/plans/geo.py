@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +12,9 @@ from pyspark.sql import functions as F
 from tidemark.functions import geometry as G
 from tidemark.operators import boundaries
 from tidemark.operators import geo as ops
+from tidemark.operators.storage import stage
 from tidemark.session import shared_dir
+from tidemark.sources.shapefiles import read_shapefiles
 from tidemark.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
@@ -159,6 +163,47 @@ def prepare_boundaries(spark: SparkSession, base_dir: str, target: str | None =
     return out
 
 
+@dataclass(frozen=True)
+class ShapefileLayer:
+    """A boundary layer as the agency ships it: a folder of zipped shapefiles.
+
+    ``code`` and ``name`` are attributes in lower case.  ``archives`` names the files that
+    should be there, so that a missing one is reported.
+    """
+
+    layer: str
+    folder: str
+    code: str
+    name: str
+    archives: tuple[str, ...] = ()
+
+
+def load_shapefiles(spark: SparkSession, layers: list[ShapefileLayer], target: str | None = None) -> DataFrame:
+    """Load all archives of all layers into one boundary table, replacing what ``target`` held.
+
+    Unusable features and archives are left out and a missing archive doesn't stop the rest.
+    The table ``<target>_report`` says for each archive how many features were loaded and what
+    was wrong with the others.
+    """
+    target = target or f"{shared_dir(spark, 'boundaries')}/regions"
+    loaded, reports = [], []
+    for layer in layers:
+        features = stage(read_shapefiles(spark, layer.folder), "features")
+        loaded.append(boundaries.usable_features(features, layer.layer, layer.code, layer.name))
+        found = features.groupBy("archive").agg(F.count_if(F.isnull("problem")).alias("n_loaded"), F.count("problem").alias("n_bad"),
+                                                F.array_sort(F.collect_set("problem")).alias("problems"))
+        expected = spark.createDataFrame([(a,) for a in layer.archives], "archive string")
+        missing = expected.join(found, "archive", "left_anti").select(
+            "archive", F.lit(0).alias("n_loaded"), F.lit(0).alias("n_bad"), F.array(F.lit("missing archive")).alias("problems"))
+        reports.append(found.unionByName(missing).withColumn("layer", F.lit(layer.layer)))
+    stage(reduce(DataFrame.unionByName, loaded), "regions").write.mode("overwrite").partitionBy("layer").parquet(target)
+    reduce(DataFrame.unionByName, reports).write.mode("overwrite").parquet(f"{target}_report")
+    for row in spark.read.parquet(f"{target}_report").filter("size(problems) > 0").groupBy("layer").agg(
+            F.count("*").alias("n"), F.sum("n_bad").alias("bad")).collect():  # one row per layer
+        log.warning("layer %s: %d archive(s) with problems, %d feature(s) left out", row["layer"], row["n"], row["bad"])
+    return spark.read.parquet(target).select(*loaded[0].columns)
+
+
 # Expected-result SQL (DuckDB dialect) used by the tests to check the jobs above.
 
 SERIES_BY_GEOGRAPHY_SQL = """
