@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.files import open_input
+from tidemark.sources.files import open_input
 
 BLOCK_BYTES = 1 << 23
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.files import open_input, open_output
+from tidemark.sources.files import open_input, open_output
 from tidemark.operators.storage import stage
 
 FILE_BYTES = 1 << 27       # an archive is closed once it is larger
