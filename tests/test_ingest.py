@@ -8,8 +8,12 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 
 from tidemark.operators import ingest as ops
+from tidemark.operators.custom import json_array_adapter
+from tidemark.operators.store import WarehouseStore
+from tidemark.plans import ingest
 from tidemark.sources import payloads as P
 
 PAYLOAD_SCHEMA = ("payload_id bigint, source_name string, source_series_id string, kind string, "
@@ -204,17 +208,48 @@ def test_parsers_match_plain_python_on_landed_payloads(spark, sf_dir):
 
 
 def test_daily_run_replay_leaves_warehouse_unchanged(spark, small_dir):
-    from tidemark.operators.store import WarehouseStore
-    from tidemark.plans import ingest as plans
     store = WarehouseStore.seeded(spark, small_dir)
-    first = {r.series_id: r for r in plans.daily_ingest_run(spark, small_dir, store=store).collect()}
+    first = {r.series_id: r for r in ingest.daily_ingest_run(spark, small_dir, store=store).collect()}
     after_first = sorted(tuple(r) for r in store.observations().collect())
     series_after_first = store.series().count()
-    second = {r.series_id: r for r in plans.daily_ingest_run(spark, small_dir, store=store).collect()}
+    second = {r.series_id: r for r in ingest.daily_ingest_run(spark, small_dir, store=store).collect()}
     assert sorted(tuple(r) for r in store.observations().collect()) == after_first
     assert store.series().count() == series_after_first
     assert all(r.records_inserted == 0 for r in second.values())
     assert {k: (v.records_fetched, v.status) for k, v in first.items()} == \
         {k: (v.records_fetched, v.status) for k, v in second.items()}
     assert store.quarantined().count() > 0
-    assert store.ingestion_log().count() >= 2 * len(first)
+    assert store.ingestion_log().filter("status <> 'running'").count() >= 2 * len(first)
+
+
+def test_a_stopped_run_stays_open_in_the_log(spark, small_dir, monkeypatch):
+    store = WarehouseStore.seeded(spark, small_dir)
+    before = store.ingestion_log().count()
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
+        m.setattr(WarehouseStore, "upsert", stop)
+        ingest.daily_ingest_run(spark, small_dir, store=store)
+    log = store.ingestion_log()
+    opened = log.filter("ingestion_end is null and ingestion_start > timestamp'2026-12-01'")
+    assert {r.status for r in opened.collect()} == {"running"}
+    alerts = ops.failing_series(log, store.series())
+    assert alerts.join(opened.select("log_id"), "log_id").count() == opened.count() == log.count() - before > 0
+
+    n_open = opened.count()
+    run = ingest.daily_ingest_run(spark, small_dir, store=store)
+    closed = store.ingestion_log().filter("ingestion_end is not null and ingestion_start > timestamp'2026-12-01'")
+    assert closed.count() == run.count() == n_open
+    assert store.ingestion_log().count() == before + 2 * n_open
+
+
+def test_custom_provider_keeps_good_items_beside_odd_ones(spark):
+    # A provider reply made up for this test.
+    body = '{"rows": [{"day": "2025-01-01", "x": "1.5"}, 5, null, {"day": "2025-01-02", "x": "n/a"}, {"day": "2025-01-03", "x": 2}]}'
+    payloads = spark.createDataFrame([(1, " new", "A", "observations", None, None, dt.datetime(2025, 1, 4), 200, body)],
+                                     "payload_id long, source_name string, source_series_id string, kind string, range_start date, "
+                                     "range_end date, fetched_at timestamp, http_status int, body string")
+    items = json_array_adapter("New", "rows", "day", "x").observations(payloads).collect()
+    assert [(r.item_index, r.observation_date.day, float(r.value)) for r in items] == [(0, 1, 1.5), (4, 3, 2.0)]

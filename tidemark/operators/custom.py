@@ -46,7 +46,7 @@ def json_array_adapter(provider: str, array_field: str, date_field: str, value_f
                         & (F.col("http_status") == 200) & P.is_json_object(F.col("body"))))
 
     def observations(payloads: DataFrame) -> DataFrame:
-        arr = F.from_json("body", schema)[array_field]
+        arr = F.coalesce(F.from_json("body", schema)[array_field], P.items_one_by_one(F.col("body"), array_field))
         items = _own(payloads, "observations").select("payload_id", "source_series_id", "fetched_at",
                                                       "range_start", "range_end",
                                                       F.posexplode(arr).alias("item_index", "item"))

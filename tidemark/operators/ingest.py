@@ -205,8 +205,20 @@ def run_log(payloads: DataFrame, providers: DataFrame, series: DataFrame, items:
                        rejected.alias("records_rejected"))
 
 
-def log_rows(run: DataFrame, started: dt.datetime, ended: dt.datetime, log_schema) -> DataFrame:
-    """Run rows in the ingestion_log schema (one row per series, series_count 1)."""
+def opened_runs(payloads: DataFrame, providers: DataFrame, series: DataFrame) -> DataFrame:
+    """A run that has just begun for each registered series that ``payloads`` name, without counts."""
+    named = (payloads.select(P.provider_name().alias("provider"), "source_series_id").distinct()
+             .join(provider_ids(providers), "provider").drop("provider"))
+    counts = [F.lit(None).cast("bigint").alias(f"records_{what}") for what in ("fetched", "inserted", "updated")]
+    return (series.select("series_id", "source_id", "source_series_id").join(named, ["source_id", "source_series_id"])
+            .select("series_id", "source_id", F.lit("running").alias("status"), *counts))
+
+
+def log_rows(run: DataFrame, started: dt.datetime, ended: dt.datetime | None, log_schema) -> DataFrame:
+    """Run rows in the ingestion_log schema (one row per series, series_count 1); ``ended`` is None while they run.
+
+    The id follows from series and start, so a run has the same one when it is closed.
+    """
     log_id = F.pmod(F.xxhash64(F.lit(started.isoformat()), F.col("series_id")), F.lit(10 ** 15))
     values = {
         "log_id": log_id, "source_id": F.col("source_id"), "series_id": F.col("series_id"),
@@ -215,7 +227,7 @@ def log_rows(run: DataFrame, started: dt.datetime, ended: dt.datetime, log_schem
         "records_inserted": F.col("records_inserted"), "records_updated": F.col("records_updated"),
         "status": F.col("status"),
         "error_message": F.when(F.col("status") == "failed", F.lit("no usable metadata or observations")),
-        "created_at": F.lit(ended),
+        "created_at": F.lit(started),
     }
     return run.select(*[values[f.name].cast(f.dataType).alias(f.name) for f in log_schema.fields])
 

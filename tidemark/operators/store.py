@@ -67,13 +67,17 @@ class WarehouseStore:
         return df.select(*OBSERVATION_COLUMNS)
 
     def ingestion_log(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("ingestion_log"))
+        """One row per run: how it ended, or as it began if it is still running or was stopped."""
+        rows = self.spark.read.parquet(self.path("ingestion_log"))
+        ended = F.coalesce("ingestion_end", F.lit("0001-01-01").cast("timestamp"))
+        return rows.groupBy("log_id").agg(F.max_by(F.struct(*rows.columns), ended).alias("run")).select("run.*")
 
     # Writes ----------------------------------------------------------------
     def append_series(self, new_rows: DataFrame) -> None:
         new_rows.select(*self.series().columns).write.mode("append").parquet(self.path("series_meta"))
 
     def append_log(self, rows: DataFrame) -> None:
+        """Add runs; a run that is added again, with an end, is closed by that."""
         rows.select(*self.ingestion_log().columns).write.mode("append").parquet(self.path("ingestion_log"))
 
     def quarantine(self, rejects: DataFrame, run_ts) -> None:

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import ingest as ops
 from tidemark.operators import quality
+from tidemark.operators.custom import ProviderAdapter
+from tidemark.operators.custom import ingest_custom_source as register_and_upsert
 from tidemark.operators.storage import export_series as export_op
 from tidemark.operators.revisions import observation_versions, warehouse_disagreements
 from tidemark.operators.storage import stage, write_partitioned
@@ -93,10 +95,10 @@ def daily_ingest_run(spark: SparkSession, base_dir: str, store: WarehouseStore |
                      payloads: DataFrame | None = None) -> DataFrame:
     """The daily update job; returns the per-series run log.
 
-    Steps: drop re-landed payload copies; quarantine rejected payloads and items;
-    register unknown series; merge the latest item per key into the observation
-    table (rewriting only touched years); append one run row per series to the
-    ingestion log.  Changed rows are stamped with their item's fetch time, so a
+    Steps: register unknown series; log a run per series as running; drop re-landed
+    payload copies; quarantine rejected payloads and items; merge the latest item per key
+    into the observation table (rewriting only touched years); close the runs with their
+    end, status and counts.  A job that is stopped leaves its runs open.  Changed rows are stamped with their item's fetch time, so a
     replay of the same payloads leaves the warehouse as it was.
     """
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -105,15 +107,17 @@ def daily_ingest_run(spark: SparkSession, base_dir: str, store: WarehouseStore |
     landed = payloads if payloads is not None else wh.payloads
     providers = wh.providers
 
-    # One parse of every observation payload, staged: rejects, run counts and the
-    # upsert all read it.
-    parsed = stage(P.observation_items(landed), "parsed-items")
-    store.quarantine(P.rejects_of(parsed), started)
-
     incoming = ops.incoming_series(landed, providers)
     _, new_rows = ops.register_series(store.series(), incoming)
     store.append_series(stage(new_rows, "new-series"))
     series = store.series()
+    log_schema = store.ingestion_log().schema
+    store.append_log(ops.log_rows(ops.opened_runs(landed, providers, series), started, None, log_schema))
+
+    # One parse of every observation payload, staged: rejects, run counts and the
+    # upsert all read it.
+    parsed = stage(P.observation_items(landed), "parsed-items")
+    store.quarantine(P.rejects_of(parsed), started)
 
     items = ops.batch_items(parsed, providers, series)
     # Only the years the batch touches can hold its keys: read just those partitions.
@@ -124,7 +128,7 @@ def daily_ingest_run(spark: SparkSession, base_dir: str, store: WarehouseStore |
 
     ended = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     with_source = run.join(series.select("series_id", "source_id"), "series_id")
-    store.append_log(ops.log_rows(with_source, started, ended, store.ingestion_log().schema))
+    store.append_log(ops.log_rows(with_source, started, ended, log_schema))
     return run
 
 
@@ -167,21 +171,16 @@ def fetch_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     return stage(landed, "landed-payloads")
 
 
-def ingest_custom_source(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Ingest a provider described only by configuration (array, date and value field names).
+def ingest_custom_source(spark: SparkSession, base_dir: str, adapter: ProviderAdapter, payloads: DataFrame,
+                         store: WarehouseStore | None = None) -> DataFrame:
+    """Ingest ``payloads`` of a provider that only ``adapter`` knows; returns its observations in the warehouse.
 
-    The FRED observation layout is declared through the generic adapter, as a new
-    provider would be; registration and the upsert are the shared ones.  Returns
-    the provider's observations in the merged warehouse.
+    The provider and its series are registered if they are new; the upsert is that of all providers.
     """
-    from tidemark.operators import custom
-    wh = Warehouse(spark, base_dir)
-    store = WarehouseStore.seeded(spark, base_dir)
-    adapter = custom.json_array_adapter("FRED", "observations", "date", "value", missing_marker=".",
-                                        geography="USA")
+    store = store or WarehouseStore.seeded(spark, base_dir)
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    registry = custom.ingest_custom_source(store, wh.payloads, wh.providers, adapter, now)
-    src = registry.filter(F.upper(F.trim(F.col("source_name"))) == adapter.provider).select("source_id")
+    registry = register_and_upsert(store, payloads, Warehouse(spark, base_dir).providers, adapter, now)
+    src = registry.filter(P.provider_name() == adapter.provider).select("source_id")
     ids = store.series().join(src, "source_id", "left_semi").select("series_id")
     return store.observations().join(ids, "series_id", "left_semi")
 

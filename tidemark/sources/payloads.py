@@ -69,6 +69,15 @@ ITEM_COLUMNS = ("payload_id", "item_index", "provider", "source_series_id", "fet
                 "observation_date", "value", "reason", "payload_failed", "parse_task")
 
 
+def items_one_by_one(body: Column, field: str) -> Column:
+    """The objects in an array of a JSON body as string maps; null for whatever is no object.
+
+    One such item voids the array when it is read as a whole.
+    """
+    loose = F.from_json(body, f"struct<`{field}`: array<string>>")[field]
+    return F.transform(loose, lambda item: F.from_json(item, "map<string, string>"))
+
+
 def observation_items(payloads: DataFrame) -> DataFrame:
     """Every observation item of every observation payload, with its rejection reason.
 
@@ -81,9 +90,7 @@ def observation_items(payloads: DataFrame) -> DataFrame:
     j = F.from_json(F.col("body"), OBS_JSON_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
     parsed = base.select("payload_id", "provider", "source_series_id", "fetched_at", "range_start", "range_end",
                          "http_status", "body", j.alias("j"))
-    # One item that is no object voids the typed array; then each item is read by itself.
-    loose = F.from_json(F.col("body"), "struct<observations: array<string>>")["observations"]
-    arr = F.coalesce(F.col("j.observations"), F.transform(loose, lambda x: F.from_json(x, "map<string, string>")))
+    arr = F.coalesce(F.col("j.observations"), items_one_by_one(F.col("body"), "observations"))
     payload_reason = (F.when(F.col("http_status") != 200, F.lit("http_error"))
                       .when(F.col("body").isNull(), F.lit("bad_json"))
                       .when((F.col("j").isNull() | F.col("j._corrupt_record").isNotNull())
