@@ -2,8 +2,10 @@
 
 Two lines within ``max_edits`` edits share at least one of max_edits + 1 segments, up to a
 small shift.  Lines are therefore indexed by their segments and looked up by the
-substrings that could match one, given both lengths.  Pairs found that way that also have
-about the same letters are compared, with a bit-parallel edit distance that follows a
+substrings that could match one, given both lengths.  Lines with about the same letters as
+one that they meet there are few, but copies of one line that differ in a word or two still
+meet each other; they are told apart by their pairs of neighbouring characters, before any
+pair is stored.  What is left is compared, with a bit-parallel edit distance that follows a
 narrow band of diagonals.
 Everything runs as DataFrame expressions.
 """
@@ -21,7 +23,6 @@ from tidemark.operators.storage import stage
 MAX_EDITS = 2
 MIN_CHARS = 20    # in shorter lines a few edits make another meaning, so only equal ones are repeats
 COMMON = "etaoinsrhldu"   # letters counted to tell lines apart that share a segment
-OTHERS = "cmfpgwybvkjxqz .,-01"
 FILTER_SLOTS = 1 << 18    # rows of 64 bits in the filter of wanted lines, whatever their number
 
 
@@ -53,9 +54,22 @@ def letter_marks(line: Column, letters: str) -> Column:
     return reduce(Column.bitwiseOR, [F.shiftleft(bits(letter).cast("long"), 2 * i) for i, letter in enumerate(letters)])
 
 
-def alike(a: Column, b: Column, max_edits: int) -> Column:
-    """Whether the letter marks of two lines allow them to be within ``max_edits`` edits."""
-    return F.bit_count(a.bitwiseXOR(b)) <= 2 * max_edits
+def pair_marks(line: Column) -> Column:
+    """64 bits: whether the pairs of neighbouring characters that share a bit are odd in number.
+
+    An edit takes away two pairs at most and adds as many, and so changes at most four bits.
+    """
+    def bit(a: Column, b: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), F.xxhash64(a, b).bitwiseAND(63).cast("int"))
+
+    return once(F.split(line, ""), lambda chars: F.aggregate(
+        F.zip_with(F.slice(chars, F.lit(1), F.size(chars) - 1), F.slice(chars, F.lit(2), F.size(chars)), bit),
+        F.lit(0).cast("long"), Column.bitwiseXOR))
+
+
+def alike(a: str, b: str, bits: int) -> Column:
+    """Whether at most ``bits`` bits of two columns differ."""
+    return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= bits
 
 
 def line_keys(lines: DataFrame, places: list[tuple[int, int, int]]) -> DataFrame:
@@ -124,24 +138,28 @@ def similar_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """Links ``src, dst`` between the hashes of different ``lines(line, code)`` within ``max_edits`` edits.
 
     ``code`` is the line's 64-bit hash.  Repeated lines are merged before anything is
-    looked up, so a line costs the same however often it occurs.  Lines that share a
-    segment but differ in more letters than the edits allow are never paired.
+    looked up, so a line costs the same however often it occurs.  What is stored on the way
+    grows with the number of lines and of links, not with that of lines sharing a segment.
     """
-    different = lines.select("line", "code").distinct().withColumn("marks", letter_marks(F.col("line"), COMMON))
+    different = lines.select("line", "code", letter_marks(F.col("line"), COMMON).alias("marks")).distinct()
     held = line_keys(different, [(0, segment, 0) for segment in range(max_edits + 1)]).toDF("key", "src", "src_marks")
     asked = line_keys(different, looked_up(max_edits)).toDF("key", "dst", "dst_marks")
-    found = held.join(asked, "key").filter(alike(F.col("src_marks"), F.col("dst_marks"), max_edits) & (F.col("src") != F.col("dst")))
+    meets = (asked["key"] == held["key"]) & (F.col("src") != F.col("dst")) & alike("src_marks", "dst_marks", 2 * max_edits)
+    asking = stage(asked.join(held, meets, "left_semi").select("key", "dst").distinct(), "lines-asking")
+    asked_for = stage(held.join(asking.select("key").distinct(), "key", "left_semi").select("key", "src"), "lines-asked-for")
+
+    wanted = stage(asking.select(F.col("dst").alias("code")).union(asked_for.select("src")).distinct(), "line-codes")
+    texts = stage(probably_in(lines, wanted).join(wanted, "code", "left_semi").select("code", "line").distinct()
+                  .withColumn("pairs", pair_marks(F.col("line"))), "line-texts")
+    marks = texts.select("code", "pairs")
+    found = (asked_for.join(marks.toDF("src", "src_pairs"), "src").join(asking.join(marks.toDF("dst", "dst_pairs"), "dst"), "key")
+             .filter((F.col("src") != F.col("dst")) & alike("src_pairs", "dst_pairs", 4 * max_edits)))
     # Comparing takes long for so few bytes, so the pairs are spread over all tasks.
     n_tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pairs = stage(found.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
                   .repartition(n_tasks), "line-pairs")
-    wanted = stage(pairs.select(F.explode(F.array("src", "dst")).alias("code")).distinct(), "line-codes")
-    texts = (probably_in(lines, wanted).join(wanted, "code", "left_semi").select("code", "line").distinct()
-             .withColumn("marks", letter_marks(F.col("line"), COMMON + OTHERS)))
-    texts = stage(texts, "line-texts")
-    return (pairs.join(texts.toDF("src", "a", "a_marks"), "src").join(texts.toDF("dst", "b", "b_marks"), "dst")
-            .filter(F.when(alike(F.col("a_marks"), F.col("b_marks"), max_edits),
-                           within_edits(F.col("a"), F.col("b"), max_edits))).select("src", "dst"))
+    return (pairs.join(texts.select("code", "line").toDF("src", "a"), "src").join(texts.select("code", "line").toDF("dst", "b"), "dst")
+            .filter(within_edits(F.col("a"), F.col("b"), max_edits)).select("src", "dst"))
 
 
 def lines_to_keep(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
