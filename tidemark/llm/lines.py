@@ -142,11 +142,14 @@ def similar_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     grows with the number of lines and of links, not with that of lines sharing a segment.
     """
     different = lines.select("line", "code", letter_marks(F.col("line"), COMMON).alias("marks")).distinct()
-    held = line_keys(different, [(0, segment, 0) for segment in range(max_edits + 1)]).toDF("key", "src", "src_marks")
+    segments = [(0, segment, 0) for segment in range(max_edits + 1)]
+    held = line_keys(different, segments).toDF("key", "src", "src_marks")
     asked = line_keys(different, looked_up(max_edits)).toDF("key", "dst", "dst_marks")
     meets = (asked["key"] == held["key"]) & (F.col("src") != F.col("dst")) & alike("src_marks", "dst_marks", 2 * max_edits)
     asking = stage(asked.join(held, meets, "left_semi").select("key", "dst").distinct(), "lines-asking")
-    asked_for = stage(held.join(asking.select("key").distinct(), "key", "left_semi").select("key", "src"), "lines-asked-for")
+    keys = asking.select(F.col("key").alias("code")).distinct()
+    every_segment = line_keys(lines.withColumn("marks", F.lit(0)), segments).select(F.col("key").alias("code"), F.col("code").alias("src"))
+    asked_for = stage(probably_in(every_segment, keys).join(keys, "code", "left_semi").distinct().toDF("key", "src"), "lines-asked-for")
 
     wanted = stage(asking.select(F.col("dst").alias("code")).union(asked_for.select("src")).distinct(), "line-codes")
     texts = stage(probably_in(lines, wanted).join(wanted, "code", "left_semi").select("code", "line").distinct()
