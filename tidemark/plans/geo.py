@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import geometry as G
-from tidemark.operators import boundaries
+from tidemark.operators import boundaries, topology
 from tidemark.operators import geo as ops
 from tidemark.operators.storage import stage
 from tidemark.session import shared_dir
@@ -163,6 +163,15 @@ def prepare_boundaries(spark: SparkSession, base_dir: str, target: str | None =
     return out
 
 
+def simplify_layers(spark: SparkSession, base_dir: str, target: str | None = None, tolerance: float = 0.01) -> DataFrame:
+    """All boundary layers for maps, simplified so that neighbours still fit together, also as GeoJSON by layer."""
+    out = stage(topology.simplify_layers(regions(spark, base_dir), tolerance), "simple-layers")
+    path = target or f"{shared_dir(spark, 'geojson')}/layers"
+    feature = boundaries.geojson_feature({"region_code": "region_code"})
+    out.select("layer", feature.alias("geojson")).write.mode("overwrite").partitionBy("layer").text(path)
+    return out
+
+
 @dataclass(frozen=True)
 class ShapefileLayer:
     """A boundary layer as the agency ships it: a folder of zipped shapefiles.
