@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.text import WORD_SPLIT, jaccard, kv_pairs, trigram_set
+from tidemark.functions.text import WORD_SPLIT, jaccard, kv_pairs, plain_words, sound, trigram_set
 
 
 def trigram_join(left: DataFrame, right: DataFrame, threshold: float = 0.3) -> DataFrame:
@@ -119,3 +119,24 @@ def series_attributes(series: DataFrame) -> DataFrame:
     # A key repeated within one text keeps its first value.
     return (pairs.groupBy("series_id", "key")
             .agg(F.min_by("value", "pos").alias("value")))
+
+
+def names_by_sound(asked: DataFrame, places: DataFrame) -> DataFrame:
+    """Places that a typed name may mean: each of its words sounds like some word of the place's name.
+
+    ``asked(typed_name)`` and ``places(place_name, ...)``; adds ``same_spelling``, true if both
+    have the same words in order, accents and case aside.  A typed name looks up places by
+    the one of its sounds that the fewest places have, so a common word brings no candidates
+    unless a name has no other.  Names without words match nothing.
+    """
+    def with_sounds(df: DataFrame, name: str, prefix: str) -> DataFrame:
+        words = df.withColumn(f"{prefix}_words", plain_words(F.col(name))).filter(F.size(f"{prefix}_words") > 0)
+        return words.withColumn(f"{prefix}_sounds", F.array_distinct(F.transform(f"{prefix}_words", sound)))
+
+    typed = with_sounds(asked.distinct(), "typed_name", "typed")
+    held = with_sounds(places, "place_name", "place").withColumn("key", F.explode("place_sounds"))
+    common = held.groupBy("key").agg(F.count("*").alias("n"))
+    every = typed.select("typed_name", F.explode("typed_sounds").alias("key")).join(common, "key", "left")
+    rarest = every.groupBy("typed_name").agg(F.min(F.struct(F.coalesce("n", F.lit(0)), "key"))["key"].alias("key"))
+    return (typed.join(rarest, "typed_name").join(held, "key").filter(F.size(F.array_except("typed_sounds", "place_sounds")) == 0)
+            .select("typed_name", *places.columns, (F.col("typed_words") == F.col("place_words")).alias("same_spelling")))

@@ -9,8 +9,8 @@ from tidemark.plans import fx, quality, timeseries
 from tidemark.sources.tables import WAREHOUSE_TABLES, Warehouse
 
 # SQL table functions over the registered views (Spark SQL user-defined table functions).
-# Window frames must be literals in Spark SQL, so the moving average has a fixed 30-day frame;
-# the DataFrame job takes any window length.
+# Window frames must be literals in Spark SQL.  The moving average therefore lets each value
+# enter a running total on its date and leave it when the window has passed.
 TABLE_FUNCTIONS = {
     "yoy_growth_at": """
 CREATE OR REPLACE TEMPORARY FUNCTION yoy_growth_at(p_series_id BIGINT, p_date DATE)
@@ -28,13 +28,22 @@ RETURN SELECT series_id, observation_date, value, rank_desc, datediff(p_as_of, o
          SELECT series_id, observation_date, value,
                 CAST(row_number() OVER (PARTITION BY series_id ORDER BY observation_date DESC) AS INT) AS rank_desc
          FROM observations) WHERE rank_desc <= p_n""",
+    "moving_avg": """
+CREATE OR REPLACE TEMPORARY FUNCTION moving_avg(p_days INT)
+RETURNS TABLE (series_id BIGINT, observation_date DATE, value DECIMAL(20,6), moving_avg DOUBLE, n_in_window BIGINT)
+RETURN SELECT series_id, day, value, CASE WHEN n > 0 THEN CAST(total AS DOUBLE) / n END, n
+       FROM (SELECT series_id, day, value, observed, sum(change) OVER so_far AS total, sum(step) OVER so_far AS n
+             FROM (SELECT series_id, observation_date AS day, value, true AS observed, value AS change,
+                          CAST(value IS NOT NULL AS INT) AS step FROM observations
+                   UNION ALL
+                   SELECT series_id, date_add(observation_date, p_days), NULL, false, -value, -1 FROM observations
+                   WHERE value IS NOT NULL)
+             WINDOW so_far AS (PARTITION BY series_id ORDER BY day RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+       WHERE observed""",
     "moving_avg_30d": """
 CREATE OR REPLACE TEMPORARY FUNCTION moving_avg_30d()
 RETURNS TABLE (series_id BIGINT, observation_date DATE, value DECIMAL(20,6), moving_avg DOUBLE)
-RETURN SELECT series_id, observation_date, value,
-         avg(CAST(value AS DOUBLE)) OVER (PARTITION BY series_id ORDER BY unix_date(observation_date)
-                                          RANGE BETWEEN 29 PRECEDING AND CURRENT ROW)
-       FROM observations""",
+RETURN SELECT series_id, observation_date, value, moving_avg FROM moving_avg(30)""",
     "staleness": """
 CREATE OR REPLACE TEMPORARY FUNCTION staleness(p_as_of DATE)
 RETURNS TABLE (series_id BIGINT, frequency STRING, latest_date DATE, days_old INT, status STRING)
@@ -74,6 +83,7 @@ def register_sql(spark: SparkSession, base_dir: str) -> DataFrame:
     probes = {
         "yoy_growth_at": "SELECT count(*) FROM observations o, LATERAL yoy_growth_at(o.series_id, o.observation_date)",
         "latest_n": "SELECT count(*) FROM latest_n(10, DATE'2026-11-05')",
+        "moving_avg": "SELECT count(*) FROM moving_avg(90)",
         "moving_avg_30d": "SELECT count(*) FROM moving_avg_30d()",
         "staleness": "SELECT count(*) FROM staleness(DATE'2026-11-05')",
     }
