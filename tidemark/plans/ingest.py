@@ -513,15 +513,6 @@ LEFT JOIN rstat r ON r.prov = ser.prov AND r.source_series_id = ser.source_serie
 LEFT JOIN fetched f ON f.series_id = ser.series_id
 LEFT JOIN kstat k ON k.series_id = ser.series_id""")
 
-_FRED_ONLY_UPSERT = UPSERT_OBSERVATIONS_SQL.replace(
-    "q AS (SELECT *, upper(trim(source_name)) AS prov FROM p\n      WHERE http_status = 200",
-    "q AS (SELECT *, upper(trim(source_name)) AS prov FROM p\n      WHERE upper(trim(source_name)) = 'FRED' AND http_status = 200")
-
-INGEST_CUSTOM_SOURCE_SQL = """
-SELECT m.* FROM (""" + _FRED_ONLY_UPSERT + """) m
-WHERE m.series_id IN (SELECT s.series_id FROM series_meta s JOIN providers p ON p.source_id = s.source_id
-                      WHERE upper(trim(p.source_name)) = 'FRED')"""
-
 INGESTION_ALERTS_SQL = """
 WITH r AS (SELECT *, regexp_full_match(status, '(?i)\\s*success\\s*') AS ok FROM ingestion_log WHERE series_id IS NOT NULL),
 n AS (SELECT *, row_number() OVER w AS back, sum(CAST(ok AS INT)) OVER w AS successes,
