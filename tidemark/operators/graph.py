@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.storage import stage
 
+ROUNDS_PER_STAGE = 4   # of the centrality scores, between two stored tables
 EDGE_COLUMNS = ("src_label", "src_id", "edge_type", "dst_label", "dst_id", "strength", "lag_months", "correlation")
 
 
@@ -103,6 +104,38 @@ def strongest_paths(sources: DataFrame, links: DataFrame) -> DataFrame:
             return best.drop("better")
 
 
+def centrality(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+    """How much each series on ``links(src_series_id, dst_series_id, strength)`` drives the others.
+
+    A series hands its score back to its drivers in proportion to their strength, and a share
+    of ``1 - damping`` is spread evenly, as is the score of series that nothing drives.  Both
+    even parts are the same for all, so they are 1 while the rounds run and the scores are
+    scaled to a total of 1 in the end.  Returns ``series_id, score, drives``.
+    """
+    pairs = (links.filter((F.col("strength") > 0) & (F.col("strength") <= 1) & (F.col("src_series_id") != F.col("dst_series_id")))
+             .groupBy("src_series_id", "dst_series_id").agg(F.sum("strength").alias("strength")))
+    totals = pairs.groupBy("dst_series_id").agg(F.sum("strength").alias("total"))
+    shares = stage(pairs.join(totals, "dst_series_id")
+                   .select("src_series_id", "dst_series_id", (F.col("strength") / F.col("total")).alias("share")), "driver-shares")
+    drives = shares.groupBy(F.col("src_series_id").alias("series_id")).agg(F.count("*").alias("drives"))
+    driven = shares.select(F.col("dst_series_id").alias("series_id")).distinct()
+    nodes = stage(drives.join(driven, "series_id", "full").select("series_id", F.coalesce("drives", F.lit(0)).alias("drives")), "drivers")
+    scores = nodes.select("series_id", F.lit(1.0).alias("score"))
+    while True:
+        following = scores
+        for _ in range(ROUNDS_PER_STAGE):
+            handed = (shares.join(following.withColumnRenamed("series_id", "dst_series_id"), "dst_series_id")
+                      .groupBy(F.col("src_series_id").alias("series_id")).agg(F.sum(F.col("share") * F.col("score")).alias("handed")))
+            following = (nodes.join(handed, "series_id", "left")
+                         .select("series_id", (1 + damping * F.coalesce("handed", F.lit(0.0))).alias("score")))
+        before = scores.select("series_id", F.col("score").alias("before"))
+        stored = stage(following.join(before, "series_id"), "driver-scores")
+        scores = stored.drop("before")
+        if stored.filter(F.abs(F.col("score") - F.col("before")) > tolerance * F.col("score")).isEmpty():
+            total = scores.agg(F.sum("score")).first()[0]
+            return nodes.join(scores, "series_id").select("series_id", (F.col("score") / F.lit(total)).alias("score"), "drives")
+
+
 def co_movement(obs: DataFrame, left: DataFrame, right: DataFrame, max_lag: int = 12, min_months: int = 24) -> DataFrame:
     """How closely the monthly changes of series in ``left(series_id)`` and ``right(series_id)`` move together.
 

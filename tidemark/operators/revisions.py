@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,31 @@ def observation_versions(items: DataFrame) -> DataFrame:
                           F.col("fetched_at").alias("valid_from"), F.lead("fetched_at").over(history).alias("valid_to"))
 
 
+def known_at_month_ends(versions: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """What a reader knew of each series at the end of every month from ``first`` to ``last``.
+
+    ``versions`` are those of :func:`observation_versions`.  One row per month end and series
+    with anything known by then: the newest date, its value and that of a year before as they
+    stood, and what the newest date's value has become since.  A date stays known from its
+    first fetch on, so only first fetches are spread over the months, never every version.
+    """
+    fetched_by = F.greatest(F.last_day(F.col("valid_from").cast("date")), F.last_day(F.lit(first)))
+    newest = (versions.filter("version = 1").groupBy("series_id", fetched_by.alias("since"))
+              .agg(F.max("observation_date").alias("newest")).filter(F.col("since") <= F.last_day(F.lit(last))))
+    months = F.sequence(F.trunc("since", "month"), F.lit(last), F.expr("interval 1 month"))
+    known = (newest.select("series_id", "newest", F.explode(months).alias("month"))
+             .groupBy(F.last_day("month").alias("month_end"), "series_id").agg(F.max("newest").alias("newest")))
+    asked = known.select("*", F.explode(F.array("newest", F.add_months("newest", -12))).alias("observation_date"))
+    midnight = F.date_add("month_end", 1).cast("timestamp")
+    stood = (F.col("valid_from") < midnight) & (F.col("valid_to").isNull() | (F.col("valid_to") >= midnight))
+    now = F.col("observation_date") == F.col("newest")
+    return (asked.join(versions, ["series_id", "observation_date"]).groupBy("month_end", "series_id", "newest")
+            .agg(F.max(F.when(now & stood, F.col("value"))).alias("known_value"),
+                 F.max(F.when(~now & stood, F.col("value"))).alias("year_ago_value"),
+                 F.max(F.when(now & F.col("valid_to").isNull(), F.col("value"))).alias("latest_value"))
+            .withColumnRenamed("newest", "observation_date"))
+
+
 def deciding_deliveries(dates: DataFrame, deliveries: DataFrame) -> DataFrame:
     """``dates(series_id, observation_date)`` with the latest delivery that covers each, where there is one.
 

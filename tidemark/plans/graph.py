@@ -38,11 +38,21 @@ def influences_by_type(spark: SparkSession, base_dir: str, series_type: str = "F
     return ops.influences(wh.series_meta, wh.graph_links, series_type)
 
 
+def _driving_links(wh: Warehouse) -> DataFrame:
+    return wh.graph_links.filter(F.upper(F.trim("link_type")).isin("INFLUENCES", "LEADS"))
+
+
+def central_indicators(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every indicator on a driving link with its rank in the network: it counts for much if what it drives does."""
+    wh = Warehouse(spark, base_dir)
+    return (ops.centrality(_driving_links(wh)).join(wh.series_meta.select("series_id", "series_name"), "series_id", "left")
+            .select("series_id", "series_name", "score", "drives"))
+
+
 def policy_transmission(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every indicator that a change of an interest rate reaches, with its strongest effect and shortest way."""
     wh = Warehouse(spark, base_dir)
-    links = wh.graph_links.filter(F.upper(F.trim("link_type")).isin("INFLUENCES", "LEADS"))
-    paths = ops.strongest_paths(wh.series_meta.filter(F.col("series_type") == "Interest Rate"), links)
+    paths = ops.strongest_paths(wh.series_meta.filter(F.col("series_type") == "Interest Rate"), _driving_links(wh))
     names = wh.series_meta.select(F.col("series_id").alias("at"), F.col("series_name").alias("target_name"))
     return (paths.join(names, "at", "left")
             .select(F.col("source").alias("source_series_id"), F.col("at").alias("target_series_id"), "target_name", "effect", "hops"))

@@ -14,7 +14,7 @@ from tidemark.operators import quality
 from tidemark.operators.custom import ProviderAdapter
 from tidemark.operators.custom import ingest_custom_source as register_and_upsert
 from tidemark.operators.storage import export_series as export_op
-from tidemark.operators.revisions import observation_versions, warehouse_disagreements
+from tidemark.operators.revisions import known_at_month_ends, observation_versions, warehouse_disagreements
 from tidemark.operators.storage import stage, write_partitioned
 from tidemark.operators.storage import write_observations as write_op
 from tidemark.operators.store import WarehouseStore
@@ -223,6 +223,12 @@ def observation_vintages(spark: SparkSession, base_dir: str, target: str | None
     return spark.read.parquet(path).select(*versions.columns)
 
 
+def real_time_panel(spark: SparkSession, base_dir: str, first: dt.date = dt.date(2025, 1, 1),
+                    last: dt.date = dt.date(2026, 10, 31)) -> DataFrame:
+    """The newest value of every series as an analyst knew it at each month's end, free of later revisions."""
+    return known_at_month_ends(observation_vintages(spark, base_dir), first, last)
+
+
 def reconcile_source(spark: SparkSession, base_dir: str) -> DataFrame:
     """Observations that are missing, different or withdrawn, going by what the providers last delivered."""
     wh = Warehouse(spark, base_dir)
@@ -535,6 +541,15 @@ SELECT series_id, observation_date, CAST(row_number() OVER w AS INTEGER) AS vers
 FROM c WHERE before IS NULL OR before <> value
 WINDOW w AS (PARTITION BY series_id, observation_date ORDER BY fetched_at)"""
 
+REAL_TIME_PANEL_SQL = "WITH v AS (" + OBSERVATION_VINTAGES_SQL + """),
+t AS (SELECT last_day(month) AS month_end FROM range(DATE '2025-01-01', DATE '2026-11-01', INTERVAL 1 MONTH) r(month)),
+k AS (SELECT t.month_end, v.* FROM t JOIN v ON v.valid_from < t.month_end + 1 AND coalesce(v.valid_to >= t.month_end + 1, true)),
+n AS (SELECT month_end, series_id, max(observation_date) AS observation_date, arg_max(value, observation_date) AS known_value
+      FROM k GROUP BY ALL)
+SELECT n.*, y.value AS year_ago_value, l.value AS latest_value
+FROM n JOIN v l ON l.series_id = n.series_id AND l.observation_date = n.observation_date AND l.valid_to IS NULL
+LEFT JOIN k y ON y.month_end = n.month_end AND y.series_id = n.series_id AND y.observation_date = n.observation_date - INTERVAL 1 YEAR"""
+
 RECONCILE_SOURCE_SQL = """
 WITH i AS (SELECT 'FRED' AS provider, * FROM (""" + PARSE_FRED_OBSERVATIONS_SQL + """)
            UNION ALL SELECT 'VALET', * FROM (""" + PARSE_VALET_OBSERVATIONS_SQL + """)),

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.operators import forecast
 from tidemark.operators import timeseries as ops
+from tidemark.operators.storage import stage
 from tidemark.plans.common import REPORT_AS_OF
 from tidemark.sources.tables import Warehouse
 
@@ -67,6 +69,20 @@ def seasonal_adjustment(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.seasonally_adjusted(wh.observations, wh.series_meta)
 
 
+def forecast_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store and return a year of forecasts for every monthly series, and those made a year ago for comparison."""
+    wh = Warehouse(spark, base_dir)
+    return stage(forecast.forecast_monthly(wh.observations, wh.series_meta), "forecasts")
+
+
+def economic_regimes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store and return each country's quarters, labelled as expansion or contraction by growth, prices and employment."""
+    wh = Warehouse(spark, base_dir)
+    growth = forecast.quarterly_growth(wh.observations, wh.series_meta, {
+        "gdp_growth": "GDP", "price_growth": "Price Index", "employment_growth": "Employment"})
+    return stage(forecast.regimes(growth, "gdp_growth"), "regimes")
+
+
 # Expected-result SQL (DuckDB dialect) used by the tests to check the jobs above.
 
 MACRO_INDICATORS_LATEST_SQL = """
