@@ -205,6 +205,28 @@ def run_log(payloads: DataFrame, providers: DataFrame, series: DataFrame, items:
                        rejected.alias("records_rejected"))
 
 
+def bulk_report(answers: DataFrame, usable: DataFrame, items: DataFrame, existing: DataFrame) -> DataFrame:
+    """How loading went for every requested series: ``provider, source_series_id``, status, attempts and record counts.
+
+    ``answers(provider, source_series_id, attempts, succeeded)`` has a row per request,
+    ``usable(provider, source_series_id)`` the series with usable metadata, ``items`` what is
+    to be stored, as :func:`batch_items` returns it, and ``existing`` the keys stored before.
+    """
+    key, date = ["provider", "source_series_id"], ["series_id", "observation_date"]
+    asked = answers.groupBy(*key).agg(F.sum("attempts").alias("attempts"), F.count_if(~F.col("succeeded")).alias("failed_requests"))
+    stored = latest_per_key(items).join(existing.select(*date, F.lit(True).alias("known")), date, "left")
+    counts = stored.groupBy("series_id").agg(
+        F.sum("n_items").alias("records_fetched"), F.count_if(F.col("known").isNull()).alias("records_inserted"),
+        F.count_if("known").alias("records_updated"), F.max("observation_date").alias("last_date"),
+        F.max_by("value", "observation_date").alias("last_value"))
+    counts = counts.join(items.select("series_id", *key).distinct(), "series_id").drop("series_id")
+    status = F.when(F.col("usable").isNull(), "failed").when(F.col("failed_requests") > 0, "partial").otherwise("success")
+    return (asked.join(usable.select(*key, F.lit(True).alias("usable")).distinct(), key, "left").join(counts, key, "left")
+            .select(*key, status.alias("status"), "attempts", "failed_requests",
+                    *[F.coalesce(c, F.lit(0)).alias(c) for c in ("records_fetched", "records_inserted", "records_updated")],
+                    "last_date", "last_value"))
+
+
 def opened_runs(payloads: DataFrame, providers: DataFrame, series: DataFrame) -> DataFrame:
     """A run that has just begun for each registered series that ``payloads`` name, without counts."""
     named = (payloads.select(P.provider_name().alias("provider"), "source_series_id").distinct()

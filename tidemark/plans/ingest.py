@@ -159,16 +159,58 @@ def fetch_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     providers' recorded replies.  Pass requests to :func:`tidemark.sources.fetch.fetch_payloads`
     without ``recorded_at`` to call the APIs.
     """
-    wh = Warehouse(spark, base_dir)
+    return stage(_fetched(Warehouse(spark, base_dir)), "landed-payloads")
+
+
+def _fetched(wh: Warehouse, **options) -> DataFrame:
     known = wh.providers.select(P.provider_name().alias("provider"), "base_url")
     requests = wh.fetch_requests.withColumn("provider", P.provider_name()).join(known, "provider", "left")
     requests = requests.withColumn("url", fetch.request_url(*[F.col(c) for c in (
         "source_name", "base_url", "source_series_id", "kind", "range_start", "range_end")]))
     limits = {r.provider: r.rate_limit_per_minute for r in wh.providers.select(
         P.provider_name().alias("provider"), "rate_limit_per_minute").collect() if r.rate_limit_per_minute}  # one row per provider
-    landed = fetch.fetch_payloads(fetch.with_replies(requests, wh.api_replies), rate_limits=limits,
-                                  recorded_at=dt.datetime.combine(REPORT_AS_OF, dt.time()))
-    return stage(landed, "landed-payloads")
+    return fetch.fetch_payloads(fetch.with_replies(requests, wh.api_replies), rate_limits=limits,
+                                recorded_at=dt.datetime.combine(REPORT_AS_OF, dt.time()), **options)
+
+
+def bulk_ingest(spark: SparkSession, base_dir: str, store: WarehouseStore | None = None) -> DataFrame:
+    """Load all requested series in one go; returns how it went for each.
+
+    Every answer lands before any is parsed.  Series with usable metadata are registered if
+    they are new, and their observations merged: on equal dates the request with the greater
+    id wins.  Runs are logged when they start, those of new series once they have an id, and
+    closed at the end.  Series that stay unknown have no id to log a run under.
+    """
+    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    wh = Warehouse(spark, base_dir)
+    store = store or WarehouseStore.seeded(spark, base_dir)
+    log_schema = store.ingestion_log().schema
+    asked = ops.opened_runs(wh.fetch_requests, wh.providers, store.series())
+    store.append_log(ops.log_rows(stage(asked, "runs"), started, None, log_schema))
+
+    landed = stage(_fetched(wh, with_attempts=True), "landed-payloads")
+    # From here on answers are told apart, and ordered, by their requests.
+    answers = landed.withColumn("payload_id", F.col("request_id")).withColumn("fetched_at", F.lit(started))
+    incoming = stage(ops.incoming_series(answers, wh.providers), "incoming-series")
+    _, new_rows = ops.register_series(store.series(), incoming)
+    new_rows = stage(new_rows, "new-series")
+    store.append_series(new_rows)
+    store.append_log(ops.log_rows(ops.opened_runs(wh.fetch_requests, wh.providers, new_rows), started, None, log_schema))
+
+    series = store.series()
+    usable = series.join(incoming.select("source_id", "source_series_id"), ["source_id", "source_series_id"], "left_semi")
+    items = stage(ops.batch_items(P.observation_items(answers), wh.providers, usable), "parsed-items")
+    requests = answers.select(P.provider_name().alias("provider"), "source_series_id", "attempts",
+                              ((F.col("http_status") == 200) & P.is_json_object(F.col("body"))).alias("succeeded"))
+    named = incoming.join(ops.provider_ids(wh.providers), "source_id")
+    report = stage(ops.bulk_report(requests.withColumn("succeeded", F.coalesce("succeeded", F.lit(False))), named, items,
+                                   store.observations().select("series_id", "observation_date")), "bulk-report")
+    store.upsert(ops.latest_per_key(items))
+
+    ended = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    ids = series.join(ops.provider_ids(wh.providers), "source_id").select("provider", "source_series_id", "series_id", "source_id")
+    store.append_log(ops.log_rows(report.join(ids, ["provider", "source_series_id"]), started, ended, log_schema))
+    return report.withColumnRenamed("provider", "source_name")
 
 
 def ingest_custom_source(spark: SparkSession, base_dir: str, adapter: ProviderAdapter, payloads: DataFrame,

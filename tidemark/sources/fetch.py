@@ -128,7 +128,7 @@ def with_replies(requests: DataFrame, replies: DataFrame, attempts: int = MAX_AT
 
 
 def fetch_payloads(requests: DataFrame, transport=None, rate_limits: dict[str, int] | None = None,
-                   tasks_per_provider: int = 4, recorded_at=None) -> DataFrame:
+                   tasks_per_provider: int = 4, recorded_at=None, with_attempts: bool = False) -> DataFrame:
     """Fetch every request and return landed payload rows.
 
     Requests are repartitioned so each provider's rows spread over
@@ -137,7 +137,8 @@ def fetch_payloads(requests: DataFrame, transport=None, rate_limits: dict[str, i
 
     With ``recorded_at`` the answers come from the columns of :func:`with_replies`.  Waits
     then only advance a clock that starts at that time, so ``fetched_at`` is when each
-    answer would have come and a rerun lands the same rows.
+    answer would have come and a rerun lands the same rows.  ``with_attempts`` adds each
+    request's ``request_id`` and the number of attempts made.
     """
     limits = {k.upper(): v for k, v in (rate_limits or DEFAULT_RATE_LIMITS).items()}
     fetch_one = retrying(transport or http_transport())
@@ -157,8 +158,10 @@ def fetch_payloads(requests: DataFrame, transport=None, rate_limits: dict[str, i
             out = []
             for row in pdf.itertuples(index=False):
                 prov = str(row.source_name).strip().upper()
+                turns = []
 
-                def wait_turn(prov=prov):
+                def wait_turn(prov=prov, turns=turns):
+                    turns.append(prov)
                     gap = 60.0 * n / max(limits.get(prov, 60), 1)
                     wait = last_call.get(prov, -gap) + gap - now()
                     if wait > 0:
@@ -173,22 +176,23 @@ def fetch_payloads(requests: DataFrame, transport=None, rate_limits: dict[str, i
                     status, body = fetch_one(row.url, wait_turn, lambda url: next(answers, (no_answer, None)), pause)
                     fetched = recorded_at + _dt.timedelta(seconds=clock[0])
                 out.append((row.source_name, row.source_series_id, row.kind, row.range_start, row.range_end,
-                            fetched, int(status), body))
-            yield pd.DataFrame(out, columns=["source_name", "source_series_id", "kind", "range_start",
-                                             "range_end", "fetched_at", "http_status", "body"])
+                            fetched, int(status), body, row.request_id if with_attempts else 0, len(turns)))
+            yield pd.DataFrame(out, columns=["source_name", "source_series_id", "kind", "range_start", "range_end",
+                                             "fetched_at", "http_status", "body", "request_id", "attempts"])
 
     schema = ("source_name string, source_series_id string, kind string, range_start date, range_end date, "
-              "fetched_at timestamp, http_status int, body string")
+              "fetched_at timestamp, http_status int, body string, request_id long, attempts int")
     order = ["source_name", "source_series_id", "kind", "range_start", "range_end"]
     # A busy series is spread like any other: its ranges go to different tasks.
     task = F.pmod(F.xxhash64(*order[1:]), F.lit(n))
     spread = requests.repartition(n * max(len(limits), 1), provider_name(), task).sortWithinPartitions(*order)
     answers = [] if recorded_at is None else ["statuses", "bodies"]
-    fetched = spread.select(*order, "url", *answers).mapInPandas(run, schema)
-    return _with_payload_id(fetched)
+    known = ["request_id"] if with_attempts else []
+    fetched = spread.select(*order, "url", *answers, *known).mapInPandas(run, schema)
+    return _with_payload_id(fetched, ["request_id", "attempts"] if with_attempts else [])
 
 
-def _with_payload_id(df: DataFrame) -> DataFrame:
+def _with_payload_id(df: DataFrame, more: list[str]) -> DataFrame:
     pid = F.pmod(F.xxhash64("source_name", "source_series_id", "kind", "range_start", "range_end", "fetched_at"),
                  F.lit(2 ** 62))
-    return df.select(pid.alias("payload_id"), *[f.name for f in LANDED_SCHEMA.fields if f.name != "payload_id"])
+    return df.select(pid.alias("payload_id"), *[f.name for f in LANDED_SCHEMA.fields if f.name != "payload_id"], *more)
