@@ -14,6 +14,7 @@ from tidemark.session import shared_dir
 from tidemark.sources import payloads as P
 from tidemark.sources.tables import Warehouse
 from tidemark.streaming import ingest as S
+from tidemark.streaming import vectors as V
 
 log = logging.getLogger(__name__)
 
@@ -82,6 +83,26 @@ def stream_new_series(spark: SparkSession, base_dir: str, landing: str | None =
     return S.observations(spark, root).join(names, "series_id").select("source_name", "source_series_id", "observation_date", "value")
 
 
+def stream_vector_index(spark: SparkSession, base_dir: str, landing: str | None = None, root: str | None = None,
+                        max_files_per_trigger: int = 1, exact: bool = False) -> DataFrame:
+    """Ten nearest other series of every series, from an index that is kept current while series arrive.
+
+    ``landing`` is a folder of series files; without one, the registry is landed in four.
+    Passing the same ``root`` again takes in only what is new.
+    """
+    root = root or shared_dir(spark, "vector-index")
+    columns = "series_id long, description_embedding array<double>"
+    if landing is None:
+        landing = f"{root}/_landing"
+        series = Warehouse(spark, base_dir).series_meta.select("series_id", F.col("description_embedding").cast("array<double>"))
+        series.repartition(4, "series_id").write.mode("overwrite").parquet(landing)
+    arriving = spark.readStream.schema(columns).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing)
+    V.run_index_stream(arriving, root, f"{root}/_checkpoint")
+    found = V.search(spark, root, k=10, probes=10, exact=exact)
+    return found.select(F.col("qid").alias("query_series_id"), F.col("rank").cast("int").alias("rank"),
+                        F.col("match_id").alias("match_series_id"), "similarity")
+
+
 # Expected-result SQL (DuckDB dialect): after every payload is applied the
 # warehouse equals the batch upsert of the whole landing zone.
 STREAM_INGEST_PAYLOADS_SQL = UPSERT_OBSERVATIONS_SQL
