@@ -51,19 +51,9 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
     if not base:
         if not re.match(r"local(\[|$)", spark.sparkContext.master):
             raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder")
-        base = tempfile.mkdtemp(prefix="tidemark-")
-        spark.conf.set("spark.checkpoint.dir", base)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
+        base = spark.sparkContext.getCheckpointDir()
     path = f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
     if "://" not in path and not path.startswith("file:"):
         os.makedirs(path, exist_ok=True)
     return path
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point RDD/DataFrame checkpointing at ``spark.checkpoint.dir``."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set")
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(base)
-    return base
