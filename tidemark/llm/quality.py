@@ -7,6 +7,7 @@ probability of being good, and a document's quality is their mean weighted by le
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TRAIN_DOCS = 4000          # labelled documents the model is fitted on, chosen by hash
-TRAIN_LINES = 1000         # longer documents are left out of the fit, never out of the scoring
-BLOCK_BYTES = 8 << 20      # text turned into features at once
+TRAIN_LINES = 1000         # of a longer document the fit sees this many lines from its middle; scoring sees all
+BLOCK_BYTES = 8 << 20      # text scored at once
+FEATURE_LINES = 1 << 17    # lines turned into features at once
 
 #: Byte classes whose share of a line is a feature.
 CLASSES = {"upper": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", "lower": b"abcdefghijklmnopqrstuvwxyz", "digit": b"0123456789",
@@ -25,13 +27,17 @@ CLASSES = {"upper": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", "lower": b"abcdefghijklmnopqr
 OWN_FEATURES = len(CLASSES) + 3
 
 
-def line_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Features of every line, its length in bytes, and the number of lines of each text."""
+def lines_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All texts as one array of bytes, where each line begins and past the last one, and the number of lines per text."""
     data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
-    ends = np.flatnonzero(data == 10)
-    starts = np.concatenate(([0], ends[:-1] + 1))
-    lengths = ends - starts
-    n_lines = np.array([t.count(b"\n") + 1 for t in texts], np.int64)
+    bounds = np.concatenate(([0], np.flatnonzero(data == 10) + 1))
+    return data, bounds, np.array([t.count(b"\n") + 1 for t in texts], np.int64)
+
+
+def own_features(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The make-up of each line between ``bounds``."""
+    data, starts = data[bounds[0]:bounds[-1]], bounds[:-1] - bounds[0]
+    lengths = np.diff(bounds) - 1
     own = np.empty((len(starts), OWN_FEATURES), np.float32)
     size = np.maximum(lengths, 1)
     for k, members in enumerate(CLASSES.values()):
@@ -42,11 +48,30 @@ def line_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     own[:, -3] = np.log1p(lengths) / 8
     own[:, -2] = lengths < 20
     own[:, -1] = repeated_words(data, starts)
-    before, after = np.zeros_like(own), np.zeros_like(own)
-    before[1:], after[:-1] = own[:-1], own[1:]
-    first = np.cumsum(n_lines) - n_lines
-    before[first], after[first + n_lines - 1] = 0, 0
-    return np.hstack([own, before, after, np.ones((len(own), 1), np.float32)]), lengths, n_lines
+    return own
+
+
+def beside(rows: np.ndarray, n_lines: np.ndarray, step: int) -> np.ndarray:
+    """The row of the line before (``step`` 1) or after (-1) each line of the same text; zeros where there is none."""
+    out = np.roll(rows, step, axis=0)
+    ends = np.cumsum(n_lines)
+    out[ends - n_lines if step == 1 else ends - 1] = 0
+    return out
+
+
+def line_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Features of every line, with those of the lines next to it, and the number of lines of each text."""
+    data, bounds, n_lines = lines_of(texts)
+    own = own_features(data, bounds)
+    return np.hstack([own, beside(own, n_lines, 1), beside(own, n_lines, -1), np.ones((len(own), 1), np.float32)]), n_lines
+
+
+def line_evidence(data: np.ndarray, bounds: np.ndarray, n_lines: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """``line_features @ weights``, without holding the features of all lines at once."""
+    by_place = weights[:-1].reshape(3, OWN_FEATURES).T
+    parts = [own_features(data, bounds[a:a + FEATURE_LINES + 1]) @ by_place for a in range(0, len(bounds) - 1, FEATURE_LINES)]
+    own, before, after = np.concatenate(parts).T
+    return own + beside(before, n_lines, 1) + beside(after, n_lines, -1) + weights[-1]
 
 
 def repeated_words(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -71,29 +96,53 @@ class LineModel:
     agree: float
 
     def messages(self, evidence: np.ndarray, n_lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Log-odds of each line given the lines up to it, and what the lines after it add.
+        """Log-odds of each line given the lines up to it, and what the lines after it add."""
+        backward = self.forward(evidence[::-1], n_lines[::-1])[::-1] - evidence
+        return self.forward(evidence, n_lines), backward
 
-        Steps through all documents at once, longest first, so each step works on a prefix.
+    def forward(self, evidence: np.ndarray, n_lines: np.ndarray) -> np.ndarray:
+        """Log-odds of each line given the lines up to it.
+
+        Documents are cut into pieces as long as the root of the longest, which advance
+        together.  What a piece makes of any message is worked out first, then messages go
+        from piece to piece, and then along the lines.  So the steps grow with that root.
         """
-        order = np.argsort(-n_lines, kind="stable")
-        first, lengths = (np.cumsum(n_lines) - n_lines)[order], n_lines[order]
-        active = np.searchsorted(-lengths, -np.arange(1, lengths[0] + 1), "right") if len(lengths) else []
-        forward, backward = evidence.astype(np.float64), np.zeros(len(evidence))
+        odds = evidence.astype(np.float64)
+        if not len(odds):
+            return odds
+        size = max(64, math.isqrt(int(n_lines.max())))
+        pieces = -(-n_lines // size)
+        doc = np.repeat(np.arange(len(n_lines)), pieces)
+        place = np.arange(len(doc)) - (np.cumsum(pieces) - pieces)[doc]
+        first = (np.cumsum(n_lines) - n_lines)[doc] + place * size
+        lengths = np.minimum(size, n_lines[doc] - place * size)
+
+        passing = np.flatnonzero(place + 1 < pieces[doc])  # whole pieces that others follow
+        if len(passing):
+            # Log weights of a good and a bad last line, if the first line is good (row 0) or bad (row 1).
+            start = odds[first[passing]]
+            good, bad = np.stack([start, np.full_like(start, -np.inf)]), np.stack([np.full_like(start, -np.inf), np.zeros_like(start)])
+            for t in range(1, size):
+                good, bad = (odds[first[passing] + t] + np.logaddexp(good + self.agree, bad), np.logaddexp(good, bad + self.agree))
+            by_place = np.argsort(place[passing], kind="stable")
+            for at in np.split(by_place, np.flatnonzero(np.diff(place[passing][by_place])) + 1):
+                message = np.where(place[passing[at]] > 0, odds[first[passing[at]]] - evidence[first[passing[at]]], 0)
+                end = np.logaddexp(good[0, at] + message, good[1, at]) - np.logaddexp(bad[0, at] + message, bad[1, at])
+                odds[first[passing[at] + 1]] += self.passed_on(end)
+        order = np.argsort(-lengths, kind="stable")  # longest first, so each step works on the first ones
+        first, lengths = first[order], lengths[order]
+        active = np.searchsorted(-lengths, -np.arange(1, lengths[0] + 1), "right")
         for t, k in enumerate(active[1:], 1):
             at = first[:k] + t
-            forward[at] += self.passed_on(forward[at - 1])
-        last = first + lengths - 1
-        for t, k in enumerate(active[1:], 1):
-            at = last[:k] - t
-            backward[at] = self.passed_on(backward[at + 1] + evidence[at + 1])
-        return forward, backward
+            odds[at] += self.passed_on(odds[at - 1])
+        return odds
 
     def passed_on(self, odds: np.ndarray) -> np.ndarray:
         return np.logaddexp(odds + self.agree, 0) - np.logaddexp(odds, self.agree)
 
-    def line_scores(self, features: np.ndarray, n_lines: np.ndarray) -> np.ndarray:
+    def line_scores(self, evidence: np.ndarray, n_lines: np.ndarray) -> np.ndarray:
         """Probability that each line is good."""
-        forward, backward = self.messages(features @ self.weights, n_lines)
+        forward, backward = self.messages(evidence, n_lines)
         return sigmoid(forward + backward)
 
 
@@ -139,8 +188,8 @@ def blocks_of_texts(texts: pa.Array) -> Iterator[list[bytes]]:
         yield block
 
 
-def train(docs: DataFrame, labels: DataFrame, max_docs: int = TRAIN_DOCS) -> LineModel:
-    """Fit the model on at most ``max_docs`` labelled documents of at most TRAIN_LINES lines.
+def train(docs: DataFrame, labels: DataFrame, max_docs: int = TRAIN_DOCS, max_lines: int = TRAIN_LINES) -> LineModel:
+    """Fit the model on at most ``max_docs`` labelled documents, and at most ``max_lines`` lines in a row of each.
 
     Takes ``docs(doc_id, text)`` and ``labels(doc_id, quality)``, quality 0 or 1; other
     labels are ignored.  The sample follows from a hash of doc_id; only its features,
@@ -153,10 +202,12 @@ def train(docs: DataFrame, labels: DataFrame, max_docs: int = TRAIN_DOCS) -> Lin
         for batch in batches:
             goods = batch.column(1).to_pylist()
             for text, good in zip(batch.column(0).cast(pa.large_binary()), goods):
-                features, _, n_lines = line_features([text.as_py() or b""])
-                if n_lines[0] <= TRAIN_LINES:
-                    yield pa.RecordBatch.from_arrays([pa.array([good], pa.int32()), pa.array([features.tobytes()])],
-                                                     ["good", "features"])
+                text = text.as_py() or b""
+                _, bounds, n_lines = lines_of([text])
+                skipped = max(0, int(n_lines[0]) - max_lines) // 2
+                last = min(skipped + max_lines, int(n_lines[0]))
+                features, _ = line_features([text[bounds[skipped]:bounds[last] - 1]])
+                yield pa.RecordBatch.from_arrays([pa.array([good], pa.int32()), pa.array([features.tobytes()])], ["good", "features"])
 
     rows = (docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(chosen), "doc_id")
             .select("text", F.col("quality").cast("int")).mapInArrow(run, "good int, features binary").toPandas())
@@ -177,10 +228,10 @@ def score(docs: DataFrame, model: LineModel) -> DataFrame:
         for batch in batches:
             scores, goods, counts = [], [], []
             for block in blocks_of_texts(batch.column(1)):
-                features, lengths, n_lines = line_features(block)
-                good = model.line_scores(features, n_lines)
+                data, bounds, n_lines = lines_of(block)
+                good = model.line_scores(line_evidence(data, bounds, n_lines, model.weights), n_lines)
                 first = np.cumsum(n_lines) - n_lines
-                weight = lengths + 1
+                weight = np.diff(bounds)
                 scores.append(np.add.reduceat(good * weight, first) / np.add.reduceat(weight, first))
                 goods.append(np.add.reduceat((good >= 0.5).astype(np.int64), first))
                 counts.append(n_lines)
