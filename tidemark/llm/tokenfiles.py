@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.storage import stage
 from tidemark.sources.files import open_input
 
 BLOCK_BYTES = 1 << 23
@@ -46,11 +47,14 @@ def token_counts(files: DataFrame, separator: int, width: int = 2) -> DataFrame:
                      pa.array([np.flatnonzero(tokens == separator) + first], pa.list_(pa.int64())),
                      pa.array([row["offset"] + block >= row["length"]])], ["path", "first", "stop", "ends", "last"])
 
-    scanned = (blocks.repartition("path", "offset")
-               .mapInArrow(scan, "path string, first long, stop long, ends array<long>, last boolean"))
-    before = Window.partitionBy("path").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)  # a row per block
-    stitched = (scanned.withColumn("opened", F.coalesce(F.max(F.array_max("ends")).over(before), F.lit(-1)) + 1)
-                .withColumn("index", F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0))))
+    scanned = stage(blocks.repartition("path", "offset")
+                    .mapInArrow(scan, "path string, first long, stop long, ends array<long>, last boolean"), "separators")
+    # A file's blocks meet in one task as their last separator and their number of separators only.
+    before = Window.partitionBy("path").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    sums = scanned.select("path", "first", F.array_max("ends").alias("last_end"), F.size("ends").alias("n"))
+    carried = sums.select("path", "first", (F.coalesce(F.max("last_end").over(before), F.lit(-1)) + 1).alias("opened"),
+                          F.coalesce(F.sum("n").over(before), F.lit(0)).alias("index"))
+    stitched = scanned.join(carried, ["path", "first"])
     tail = F.when(F.col("last") & (F.coalesce(F.array_max("ends") + 1, F.col("opened")) < F.col("stop")),
                   F.array("stop")).otherwise(F.array().cast("array<long>"))
     n_closed = F.size("ends")
