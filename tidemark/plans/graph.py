@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import graph as ops
+from tidemark.operators.comovement import co_movement
 from tidemark.operators.storage import stage
 from tidemark.session import shared_dir
 from tidemark.sources.tables import Warehouse
@@ -65,7 +66,7 @@ def correlation_network(spark: SparkSession, base_dir: str, target: str | None =
     """
     wh = Warehouse(spark, base_dir)
     of = lambda country: wh.series_meta.filter(F.col("geography").startswith(country)).select("series_id")
-    pairs = ops.co_movement(wh.observations, of("USA"), of("CAN"))
+    pairs = co_movement(wh.observations, of("USA"), of("CAN"))
     canada_leads = F.col("lag") < 0
     links = stage(pairs.select(
         F.when(canada_leads, F.col("right_id")).otherwise(F.col("left_id")).alias("src_series_id"),
