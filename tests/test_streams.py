@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark.plans import ingest as ingest_plans
 from tidemark.plans import streams
+from tidemark.sources import payloads as P
 from tidemark.sources.tables import Warehouse
 from tidemark.streaming import ingest as S
 
@@ -117,6 +118,40 @@ def test_items_wait_for_their_series_and_survive_a_replay(spark, tmp_path):
     assert spark.read.parquet(f"{root}/series_meta").count() == 1
 
 
+def test_a_batch_takes_each_new_payload_once_and_leaves_bodies_in_place(spark, tmp_path):
+    # Provider replies made up for this test; the second one landed twice, the third was applied before.
+    body = '{"observations": [{"date": "2025-01-01", "value": "2"}, {"date": "2025-01-02", "value": "none"}]}'
+    rows = [(i, "FRED", "NEW1", "observations", None, None, dt.datetime(2025, 1, 3), 200, body) for i in (1, 2, 2, 3)]
+    batch = spark.createDataFrame(rows, S.PAYLOAD_SCHEMA.simpleString().replace("timestamp_ntz", "timestamp"))
+    fresh, heads = S.new_payloads(batch, spark.createDataFrame([(3,), (9,)], "payload_id long"))
+    assert sorted(r.payload_id for r in fresh.collect()) == [1, 2]
+    assert sorted((r.payload_id, r.body) for r in heads.collect()) == [(1, None), (2, None)]
+    plan = P.observation_items(fresh, unique=True)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1  # of the payload that landed twice
+
+    root = str(tmp_path)
+    S.create_stream_tables(spark, root)
+    S.IngestBatchWriter(root, spark.createDataFrame([(1, "FRED")], "source_id long, source_name string"))(batch, 0)
+    rejects = spark.read.parquet(f"{root}/quarantine").collect()
+    assert sorted((r.payload_id, r.item_index, r.source_name, r.source_series_id, r.reason) for r in rejects) == \
+        [(i, 1, "FRED", "NEW1", "non_numeric") for i in (1, 2, 3)]
+    assert [r.n_items for r in S.awaited_series(spark, root).collect()] == [3]
+
+
+def test_only_full_dates_are_dates(spark):
+    texts = ["2025-01-31", "2025-02-31", "2025-1-031", "2025-01-1 ", " 2025-01-1", "2025-01-1T", "0000-01-01", "0001-01-01",
+             "+2025-01-1", "-202-01-01", "2025/01/01", "20250101", "2025-01-01T00:00:00", "12025-01-1", "", "epoch"]
+    body = '{"observations": [%s]}' % ", ".join('{"date": "%s", "value": "1"}' % t for t in texts)  # made up for this test
+    row = [(1, "FRED", "NEW1", "observations", None, None, dt.datetime(2025, 1, 3), 200, body)]
+    items = P.observation_items(spark.createDataFrame(row, S.PAYLOAD_SCHEMA.simpleString().replace("timestamp_ntz", "timestamp")))
+    valid = {texts[r.item_index] for r in items.filter("reason IS NULL").collect()}
+    assert valid == {"2025-01-31", "0001-01-01", "0000-01-01"}
+    text = F.col("text")
+    by_pattern = spark.createDataFrame([(t,) for t in texts], "text string").filter(
+        (F.length(text) == 10) & F.try_to_date(text, "yyyy-MM-dd").isNotNull())
+    assert valid == {r.text for r in by_pattern.collect()}
+
+
 def stopped_after(merge):
     def run(*args):
         merge(*args)

@@ -115,19 +115,23 @@ def batch_items(items: DataFrame, providers: DataFrame, series: DataFrame) -> Da
                    ["source_id", "source_series_id"])
 
 
-def latest_per_key(items: DataFrame) -> DataFrame:
-    """The winning item per (series_id, observation_date): latest fetch, then payload, then position.
+def latest_per_key(items: DataFrame, *key: str) -> DataFrame:
+    """The winning item per key, (series_id, observation_date) by default: latest fetch, then payload, then position.
 
-    A hash aggregation with map-side partial aggregation, so a heavily polled
+    An aggregation with map-side partial aggregation, so a heavily polled
     series sends one partial winner per task and key rather than every item.
     ``n_items`` counts the items behind each key (their sum is the batch size);
-    ``first_seen`` is the earliest fetch that carried the key.
+    ``first_seen`` is the earliest fetch that carried the key.  Winners of several
+    batches, which have both columns, can be put together in the same way.
     """
+    key = key or ("series_id", "observation_date")
     order = F.struct(*[F.col(c) for c in WINNER_ORDER])
-    return (items.groupBy("series_id", "observation_date")
+    again = "n_items" in items.columns
+    return (items.groupBy(*key)
             .agg(F.max_by(F.struct("value", *WINNER_ORDER), order).alias("w"),
-                 F.count("*").alias("n_items"), F.min("fetched_at").alias("first_seen"))
-            .select("series_id", "observation_date", "w.value",
+                 (F.sum("n_items") if again else F.count("*")).alias("n_items"),
+                 F.min("first_seen" if again else "fetched_at").alias("first_seen"))
+            .select(*key, "w.value",
                     F.col("w.fetched_at").alias("fetched_at"), "w.payload_id", "w.item_index", "n_items",
                     "first_seen"))
 

@@ -19,6 +19,12 @@ from tidemark.streaming import vectors as V
 log = logging.getLogger(__name__)
 
 
+def _land_all(wh: Warehouse, root: str) -> tuple[str, int]:
+    """Land every payload in files that keep all cores busy in each of two batches: the folder, and half their number."""
+    half = max(4, wh.spark.sparkContext.defaultParallelism)
+    return S.land_payloads(wh.payloads, f"{root}/_landing", 2 * half), half
+
+
 def stream_ingest_payloads(spark: SparkSession, base_dir: str, landing: str | None = None,
                            root: str | None = None, checkpoint: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
@@ -34,8 +40,8 @@ def stream_ingest_payloads(spark: SparkSession, base_dir: str, landing: str | No
         S.seed_stream_tables(spark, root, wh.series_meta, wh.observations)
     checkpoint = checkpoint or f"{root}/_checkpoint"
     if landing is None:
-        landing = S.land_payloads(wh.payloads, f"{root}/_landing")
-        max_files_per_trigger = max_files_per_trigger or 4
+        landing, half = _land_all(wh, root)
+        max_files_per_trigger = max_files_per_trigger or half
     S.run_ingest_stream(spark, landing, root, checkpoint, wh.providers, max_files_per_trigger)
     return spark.read.parquet(f"{root}/observations").select(*OBSERVATION_COLUMNS)
 
@@ -55,8 +61,8 @@ def stream_revision_summary(spark: SparkSession, base_dir: str, landing: str | N
     """How often and how far each observation was revised across fetches, kept by a stream."""
     root = root or shared_dir(spark, "revisions")
     if landing is None:
-        landing = S.land_payloads(Warehouse(spark, base_dir).payloads, f"{root}/_landing")
-        max_files_per_trigger = max_files_per_trigger or 4
+        landing, half = _land_all(Warehouse(spark, base_dir), root)
+        max_files_per_trigger = max_files_per_trigger or half
     S.run_revision_stream(spark, landing, root, f"{root}/_checkpoint", max_files_per_trigger)
     return S.revision_summary(S.value_state(spark, root))
 
@@ -74,8 +80,8 @@ def stream_new_series(spark: SparkSession, base_dir: str, landing: str | None =
         root = shared_dir(spark, "new-warehouse")
         S.create_stream_tables(spark, root)
     if landing is None:
-        landing = S.land_payloads(Warehouse(spark, base_dir).payloads, f"{root}/_landing")
-        max_files_per_trigger = max_files_per_trigger or 4
+        landing, half = _land_all(Warehouse(spark, base_dir), root)
+        max_files_per_trigger = max_files_per_trigger or half
     S.run_ingest_stream(spark, landing, root, f"{root}/_checkpoint", providers, max_files_per_trigger)
     n_series, n_items = S.awaited_series(spark, root).agg(F.count("*"), F.coalesce(F.sum("n_items"), F.lit(0))).first()
     log.info("%d item(s) still wait for %d series without metadata", n_items, n_series)

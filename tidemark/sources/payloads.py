@@ -78,15 +78,17 @@ def items_one_by_one(body: Column, field: str) -> Column:
     return F.transform(loose, lambda item: F.from_json(item, "map<string, string>"))
 
 
-def observation_items(payloads: DataFrame) -> DataFrame:
+def observation_items(payloads: DataFrame, unique: bool = False) -> DataFrame:
     """Every observation item of every observation payload, with its rejection reason.
 
     One JSON parse per payload.  Payloads that yield no item at all appear once
     with a NULL item_index and a payload-level reason (http_error, bad_json,
     no_observations).  Item reasons, first that applies: missing_date, bad_date,
-    missing_value, non_numeric, out_of_range.  NULL reason = a valid item.
+    missing_value, non_numeric, out_of_range.  NULL reason = a valid item.  Set ``unique``
+    if no payload_id repeats: bodies are then parsed where they lie, without a shuffle.
     """
-    base = unique_payloads(payloads, "observations").withColumn("provider", provider_name())
+    base = payloads.filter(F.col("kind") == "observations") if unique else unique_payloads(payloads, "observations")
+    base = base.withColumn("provider", provider_name())
     j = F.from_json(F.col("body"), OBS_JSON_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
     parsed = base.select("payload_id", "provider", "source_series_id", "fetched_at", "range_start", "range_end",
                          "http_status", "body", j.alias("j"))
@@ -117,8 +119,10 @@ def observation_items(payloads: DataFrame) -> DataFrame:
     raw, date_text = F.col("raw"), F.col("date_text")
     typed = extracted.select(
         "*", F.col("raw").try_cast("decimal(20,6)").alias("v"),
-        F.when(F.length(date_text) == 10, F.try_to_date(date_text, "yyyy-MM-dd")).alias("d"),
+        F.col("date_text").try_cast("date").alias("any_date"),
         (raw.isNull() | ((F.col("provider") == FRED) & (raw == FRED_MISSING_MARKER))).alias("missing"))
+    # Only yyyy-MM-dd, which is how a date is written back; casting is faster than parsing by a pattern.
+    typed = typed.withColumn("d", F.when(F.col("any_date").cast("string") == date_text, F.col("any_date")))
     d = F.col("d")
     item_reason = (F.when(date_text.isNull(), F.lit("missing_date"))
                    .when(d.isNull(), F.lit("bad_date"))
@@ -161,10 +165,10 @@ def parse_valet_observations(payloads: DataFrame) -> DataFrame:
     return parse_observations(payloads, VALET)
 
 
-def parse_all_observations(payloads: DataFrame) -> DataFrame:
-    """Valid items of both providers, with the provider name."""
+def parse_all_observations(payloads: DataFrame, unique: bool = False) -> DataFrame:
+    """Valid items of both providers, with the provider name; ``unique`` as in :func:`observation_items`."""
     known = payloads.filter(provider_name().isin(FRED, VALET))
-    return valid_items(observation_items(known)).select(*PARSED_COLUMNS, "provider")
+    return valid_items(observation_items(known, unique)).select(*PARSED_COLUMNS, "provider")
 
 
 def rejects_of(items: DataFrame) -> DataFrame:
@@ -173,6 +177,12 @@ def rejects_of(items: DataFrame) -> DataFrame:
                     "reason"))
 
 
+def with_rejection(items: DataFrame) -> DataFrame:
+    """All items with ``rejected``: payload, position and reason of a dropped one, NULL for a valid one."""
+    dropped = F.when(F.col("reason").isNotNull(), F.struct("payload_id", "item_index", "reason"))
+    return items.filter(_kept_apart(items)).withColumn("rejected", dropped)
+
+
 def ingest_rejects(payloads: DataFrame) -> DataFrame:
     """Dropped observation payloads (item_index NULL) and dropped items, with the reason."""
     return rejects_of(observation_items(payloads))

@@ -49,7 +49,7 @@ OBSERVATIONS_SCHEMA = ("series_id long, observation_date date, value decimal(20,
                        "updated_at timestamp, src_fetched_at timestamp, src_payload_id long, src_item_index int, "
                        "created_by_stream boolean, year int")
 WAITING_SCHEMA = ("source_id long, source_series_id string, payload_id long, item_index int, fetched_at timestamp, "
-                  "observation_date date, value decimal(20,6), batch_id long")
+                  "observation_date date, value decimal(20,6), n_items long, first_seen timestamp, batch_id long")
 
 
 def land_payloads(payloads: DataFrame, landing: str, files: int = 8) -> str:
@@ -73,12 +73,28 @@ def payload_stream(spark: SparkSession, landing: str, max_files_per_trigger: int
     return reader.parquet(landing).withColumn("fetched_at", F.col("fetched_at").cast("timestamp"))
 
 
-def _new_payloads(batch: DataFrame, ledger_path: str) -> DataFrame:
-    spark = batch.sparkSession
-    fresh = P.unique_payloads(batch)
-    if table_exists(spark, ledger_path):
-        fresh = fresh.join(spark.read.parquet(ledger_path).select("payload_id"), "payload_id", "left_anti")
-    return fresh
+def ledger(spark: SparkSession, path: str) -> DataFrame:
+    """Payload ids that were applied, with the batch that did it."""
+    return stored_or_empty(spark, path, "payload_id long, batch_id long")
+
+
+def new_payloads(batch: DataFrame, applied: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The payloads of a batch that ``applied(payload_id)`` lacks, each once.
+
+    Returned twice: in full, and as a small stored table without the bodies of observations.
+    Those bodies are nearly all of a batch, so ids alone are compared, and only payloads that
+    the batch holds more than once are shuffled.
+    """
+    heads = stage(batch.withColumn("body", F.when(F.col("kind") == "metadata", F.col("body"))), "stream-batch")
+    special = stage(heads.groupBy("payload_id").agg(F.count("*").alias("copies"))
+                    .join(applied.select("payload_id", F.lit(True).alias("applied")).distinct(), "payload_id", "left")
+                    .filter("applied OR copies > 1"), "stream-repeated")
+
+    def once(rows: DataFrame) -> DataFrame:
+        repeated = rows.join(special.filter("applied IS NULL"), "payload_id", "left_semi")
+        return rows.join(special, "payload_id", "left_anti").unionByName(P.unique_payloads(repeated))
+
+    return once(batch), once(heads)
 
 
 def merge_with_provenance(current: DataFrame, winners: DataFrame) -> DataFrame:
@@ -149,21 +165,23 @@ class IngestBatchWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = stage(_new_payloads(batch, self.path("applied_payloads")), "stream-batch")
-        if fresh.limit(1).count() == 0:
+        fresh, heads = new_payloads(batch, ledger(spark, self.path("applied_payloads")))
+        if heads.isEmpty():
             return
-        parsed = stage(P.observation_items(fresh), "stream-items")
-        P.rejects_of(parsed).write.mode("overwrite").parquet(self.path(f"quarantine/batch_id={batch_id}"))
-
         registry = spark.read.parquet(self.path("series_meta"))
-        new_series = self.new_series(fresh, registry)
+        new_series = self.new_series(heads, registry)
         series = registry if new_series is None else registry.unionByName(new_series)
-        winners = stage(ops.latest_per_key(self.known_items(parsed, series, new_series, batch_id)), "stream-winners")
+        found = stage(self.latest_items(P.with_rejection(P.observation_items(fresh, unique=True)), series), "stream-items")
+        (found.filter("other.rejected IS NOT NULL")
+         .select("other.rejected.payload_id", "other.rejected.item_index", F.col("other.provider").alias("source_name"),
+                 "other.source_series_id", "other.rejected.reason")
+         .write.mode("overwrite").parquet(self.path(f"quarantine/batch_id={batch_id}")))
+        winners = stage(self.known_items(found, new_series, batch_id), "stream-winners")
         self.merge(winners, series)
 
         if new_series is not None:
             new_series.write.mode("append").parquet(self.path("series_meta"))
-        fresh.select("payload_id", F.lit(batch_id).alias("batch_id")) \
+        heads.select("payload_id", F.lit(batch_id).cast("long").alias("batch_id")) \
             .write.mode("append").parquet(self.path("applied_payloads"))
 
     def new_series(self, fresh: DataFrame, registry: DataFrame) -> DataFrame | None:
@@ -175,34 +193,50 @@ class IngestBatchWriter:
         _, rows = ops.register_series(registry, unknown)
         return stage(rows, "stream-series")
 
-    def known_items(self, parsed: DataFrame, series: DataFrame, new_series: DataFrame | None, batch_id: int) -> DataFrame:
-        """Items of known series, those that waited for the new ones included; the others are put to wait."""
-        keys = ["source_id", "source_series_id"]
-        items = (P.valid_items(parsed).join(ops.provider_ids(self.providers), "provider").select(*keys, *(
-            c for c in P.PARSED_COLUMNS if c not in keys)))
-        early = items.join(series.select(*keys), keys, "left_anti")
+    def latest_items(self, parsed: DataFrame, series: DataFrame) -> DataFrame:
+        """The winning item per known series and date, and in ``other`` what is no such item.
+
+        That is a rejected item, or the winner of a date of a series that isn't known yet.
+        """
+        ids = stage(series.join(ops.provider_ids(self.providers), "source_id").select("provider", "source_series_id", "series_id"),
+                    "stream-series-ids")
+        valid = F.col("rejected").isNull()
+        other = F.when(~valid | F.col("series_id").isNull(), F.struct("provider", "source_series_id", "rejected"))
+        items = (parsed.join(ids, ["provider", "source_series_id"], "left")
+                 .select(F.when(valid, F.col("series_id")).alias("series_id"), "observation_date", other.alias("other"),
+                         "value", *ops.WINNER_ORDER))
+        return ops.latest_per_key(items, "series_id", "observation_date", "other")
+
+    def known_items(self, found: DataFrame, new_series: DataFrame | None, batch_id: int) -> DataFrame:
+        """Winning items of known series, those that waited for the new ones included; the others are put to wait."""
+        early = (found.filter("other IS NOT NULL AND other.rejected IS NULL")
+                 .select("*", "other.provider", "other.source_series_id").join(ops.provider_ids(self.providers), "provider")
+                 .drop("series_id", "other", "provider"))
         if not early.isEmpty():
             early.write.mode("overwrite").parquet(self.path(f"waiting/batch_id={batch_id}"))
-        if new_series is not None:
-            waited = waiting_items(parsed.sparkSession, self.root).filter(F.col("batch_id") != batch_id)
-            items = items.unionByName(waited.drop("batch_id").join(new_series.select(*keys), keys, "left_semi"))
-        return items.join(series.select("series_id", *keys), keys)
+        known = found.filter("other IS NULL").drop("other")
+        if new_series is None:
+            return known
+        keys = ["source_id", "source_series_id"]
+        waited = (waiting_items(found.sparkSession, self.root).filter(F.col("batch_id") != batch_id)
+                  .join(new_series.select("series_id", *keys), keys).drop("batch_id", *keys))
+        return ops.latest_per_key(known.unionByName(waited))
 
     def merge(self, winners: DataFrame, series: DataFrame) -> None:
         """Bring observations and rollups up to date with the winning items."""
         spark = winners.sparkSession
-        years = [r[0] for r in winners.select(F.year("observation_date")).distinct().collect()]
-        if not years:
+        touched = (winners.groupBy(F.year("observation_date").alias("year"))
+                   .agg(F.min("observation_date").alias("first"), F.max("observation_date").alias("last")).collect())  # one row per year
+        if not touched:
             return
         obs_path = self.path("observations")
-        current = observations(spark, self.root).filter(F.col("year").isin(years)).drop("year")
+        current = observations(spark, self.root).filter(F.col("year").isin([r["year"] for r in touched])).drop("year")
         merged = stage(merge_with_provenance(current, winners)
                        .withColumn("year", F.year("observation_date")), "stream-merged")
         replace_partitions(merged, obs_path, "year", ("series_id", "observation_date"))
         write_daily_rollup(merged, series, self.path("daily_rollup"))
-        lo, hi = winners.agg(F.min("observation_date"), F.max("observation_date")).first()
         obs = spark.read.parquet(obs_path).select(*ops.OBSERVATION_COLUMNS)
-        refresh_monthly_rollup(obs, self.path("monthly_rollup"), lo, hi)
+        refresh_monthly_rollup(obs, self.path("monthly_rollup"), min(r["first"] for r in touched), max(r["last"] for r in touched))
 
 
 def stored_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -215,8 +249,9 @@ def observations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def waiting_items(spark: SparkSession, root: str) -> DataFrame:
-    """Every item that had to wait for its series, released or not."""
-    return stored_or_empty(spark, f"{root.rstrip('/')}/waiting", WAITING_SCHEMA)
+    """Items that had to wait for their series, released or not: the latest of each batch, series and date."""
+    return (stored_or_empty(spark, f"{root.rstrip('/')}/waiting", WAITING_SCHEMA)
+            .withColumn("n_items", F.coalesce("n_items", F.lit(1))).withColumn("first_seen", F.coalesce("first_seen", "fetched_at")))
 
 
 def awaited_series(spark: SparkSession, root: str) -> DataFrame:
@@ -224,7 +259,7 @@ def awaited_series(spark: SparkSession, root: str) -> DataFrame:
     keys = ["source_id", "source_series_id"]
     known = spark.read.parquet(f"{root.rstrip('/')}/series_meta").select(*keys)
     return (waiting_items(spark, root).join(known, keys, "left_anti").groupBy(*keys)
-            .agg(F.count("*").alias("n_items"), F.min("fetched_at").alias("waiting_since")))
+            .agg(F.sum("n_items").alias("n_items"), F.min("first_seen").alias("waiting_since")))
 
 
 def create_stream_tables(spark: SparkSession, root: str) -> None:
@@ -276,16 +311,13 @@ class RevisionBatchWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = P.unique_payloads(batch)
-        if table_exists(spark, self.path("applied_payloads")):
-            earlier = spark.read.parquet(self.path("applied_payloads")).filter(F.col("batch_id") != batch_id)
-            fresh = fresh.join(earlier.select("payload_id"), "payload_id", "left_anti")
-        fresh = stage(fresh, "revision-batch")
+        earlier = ledger(spark, self.path("applied_payloads")).filter(F.col("batch_id") != batch_id)
+        fresh, heads = new_payloads(batch, earlier)
         key = F.struct("fetched_at", "payload_id", "item_index")
-        values = (P.parse_all_observations(fresh).groupBy("source_series_id", "observation_date", "value")
+        values = (P.parse_all_observations(fresh, unique=True).groupBy("source_series_id", "observation_date", "value")
                   .agg(F.count("*").alias("n"), F.min(key).alias("first_key"), F.max(key).alias("last_key")))
         values.write.mode("overwrite").parquet(self.path(f"values/batch_id={batch_id}"))
-        fresh.select("payload_id").write.mode("overwrite").parquet(self.path(f"applied_payloads/batch_id={batch_id}"))
+        heads.select("payload_id").write.mode("overwrite").parquet(self.path(f"applied_payloads/batch_id={batch_id}"))
 
 
 def value_state(spark: SparkSession, root: str) -> DataFrame:
