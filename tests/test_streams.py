@@ -144,7 +144,7 @@ def test_only_full_dates_are_dates(spark):
     body = '{"observations": [%s]}' % ", ".join('{"date": "%s", "value": "1"}' % t for t in texts)  # made up for this test
     row = [(1, "FRED", "NEW1", "observations", None, None, dt.datetime(2025, 1, 3), 200, body)]
     items = P.observation_items(spark.createDataFrame(row, S.PAYLOAD_SCHEMA.simpleString().replace("timestamp_ntz", "timestamp")))
-    valid = {texts[r.item_index] for r in items.filter("reason IS NULL").collect()}
+    valid = {texts[r.item_index] for r in items.filter("reason IS NULL").select("item_index").collect()}
     assert valid == {"2025-01-31", "0001-01-01", "0000-01-01"}
     text = F.col("text")
     by_pattern = spark.createDataFrame([(t,) for t in texts], "text string").filter(
