@@ -125,10 +125,9 @@ def latest_per_key(items: DataFrame, *key: str) -> DataFrame:
     batches, which have both columns, can be put together in the same way.
     """
     key = key or ("series_id", "observation_date")
-    order = F.struct(*[F.col(c) for c in WINNER_ORDER])
     again = "n_items" in items.columns
     return (items.groupBy(*key)
-            .agg(F.max_by(F.struct("value", *WINNER_ORDER), order).alias("w"),
+            .agg(F.max(F.struct(*WINNER_ORDER, "value")).alias("w"),
                  (F.sum("n_items") if again else F.count("*")).alias("n_items"),
                  F.min("first_seen" if again else "fetched_at").alias("first_seen"))
             .select(*key, "w.value",

@@ -67,7 +67,7 @@ def _monthly_buckets(obs: DataFrame) -> DataFrame:
                  F.count("*").alias("n_values")))
 
 
-def _with_mom(buckets: DataFrame) -> DataFrame:
+def _with_mom(buckets: DataFrame, *extra: str) -> DataFrame:
     w = Window.partitionBy("series_id").orderBy("month")
     prev = F.lag("avg_value").over(w)
     change = F.col("mom_change")
@@ -75,7 +75,7 @@ def _with_mom(buckets: DataFrame) -> DataFrame:
     return (buckets.withColumn("mom_change", F.col("avg_value") - prev)
             .withColumn("mom_pct", F.when(change.isNotNull() & (base != 0),
                                           F.round(F.try_divide(change * 100.0, base), 2)))
-            .select(*MONTHLY_COLUMNS))
+            .select(*MONTHLY_COLUMNS, *extra))
 
 
 def macro_monthly_summary(obs: DataFrame) -> DataFrame:
@@ -171,9 +171,7 @@ def refresh_monthly_rollup(obs: DataFrame, path: str, start=None, end=None) -> D
         combined = combined.unionByName(extra)
     # The previous bucket of each series is carried by the "before" row, so the
     # change columns come from the same rule as the full rollup.
-    updates = stage(_with_mom(combined.drop("role")).join(
-        combined.select("series_id", "month", "role"), ["series_id", "month"])
-        .filter(F.col("role") != "before").drop("role"), "monthly-refresh")
+    updates = stage(_with_mom(combined, "role").filter(F.col("role") != "before").drop("role"), "monthly-refresh")
 
     changed_years = updates.select(F.year("month").alias("year")).distinct()
     kept = (stored.filter(~touched)
