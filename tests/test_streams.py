@@ -138,6 +138,16 @@ def test_a_batch_takes_each_new_payload_once_and_leaves_bodies_in_place(spark, t
     assert [r.n_items for r in S.awaited_series(spark, root).collect()] == [3]
 
 
+def test_a_batch_of_new_payloads_is_read_once(spark, tmp_path):
+    # Provider replies made up for this test.
+    body = '{"observations": [{"date": "2025-01-01", "value": "2"}]}'
+    rows = [(i, "FRED", "NEW1", "observations", None, None, dt.datetime(2025, 1, 3), 200, body) for i in (1, 2, 3)]
+    S.land_payloads(spark.createDataFrame(rows, S.PAYLOAD_SCHEMA.simpleString().replace("timestamp_ntz", "timestamp")), str(tmp_path))
+    fresh, heads = S.new_payloads(spark.read.parquet(str(tmp_path)), spark.createDataFrame([(9,)], "payload_id long"))
+    assert sorted(r.payload_id for r in fresh.collect()) == sorted(r.payload_id for r in heads.collect()) == [1, 2, 3]
+    assert fresh._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+
+
 def test_only_full_dates_are_dates(spark):
     texts = ["2025-01-31", "2025-02-31", "2025-1-031", "2025-01-1 ", " 2025-01-1", "2025-01-1T", "0000-01-01", "0001-01-01",
              "+2025-01-1", "-202-01-01", "2025/01/01", "20250101", "2025-01-01T00:00:00", "12025-01-1", "", "epoch"]

@@ -83,12 +83,14 @@ def new_payloads(batch: DataFrame, applied: DataFrame) -> tuple[DataFrame, DataF
 
     Returned twice: in full, and as a small stored table without the bodies of observations.
     Those bodies are nearly all of a batch, so ids alone are compared, and only payloads that
-    the batch holds more than once are shuffled.
+    the batch holds more than once are shuffled.  A batch of new ids alone is read just once.
     """
     heads = stage(batch.withColumn("body", F.when(F.col("kind") == "metadata", F.col("body"))), "stream-batch")
     special = stage(heads.groupBy("payload_id").agg(F.count("*").alias("copies"))
                     .join(applied.select("payload_id", F.lit(True).alias("applied")).distinct(), "payload_id", "left")
                     .filter("applied OR copies > 1"), "stream-repeated")
+    if special.isEmpty():
+        return batch, heads
 
     def once(rows: DataFrame) -> DataFrame:
         repeated = rows.join(special.filter("applied IS NULL"), "payload_id", "left_semi")
@@ -176,7 +178,7 @@ class IngestBatchWriter:
          .select("other.rejected.payload_id", "other.rejected.item_index", F.col("other.provider").alias("source_name"),
                  "other.source_series_id", "other.rejected.reason")
          .write.mode("overwrite").parquet(self.path(f"quarantine/batch_id={batch_id}")))
-        winners = stage(self.known_items(found, new_series, batch_id), "stream-winners")
+        winners = self.known_items(found, new_series, batch_id)
         self.merge(winners, series)
 
         if new_series is not None:
@@ -220,7 +222,7 @@ class IngestBatchWriter:
         keys = ["source_id", "source_series_id"]
         waited = (waiting_items(found.sparkSession, self.root).filter(F.col("batch_id") != batch_id)
                   .join(new_series.select("series_id", *keys), keys).drop("batch_id", *keys))
-        return ops.latest_per_key(known.unionByName(waited))
+        return stage(ops.latest_per_key(known.unionByName(waited)), "stream-winners")
 
     def merge(self, winners: DataFrame, series: DataFrame) -> None:
         """Bring observations and rollups up to date with the winning items."""
